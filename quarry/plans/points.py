@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.random import keyed_uniform
+from quarry.functions.vectors import vector_problem
 from quarry.operators import clustering, coreset, sampling, vectors
 from quarry.plans.sql import valid_points_sql
 from quarry.session import collect_small, stable
-from quarry.sources.points import classify_points, valid_point_rows, valid_points
+from quarry.sources.points import classify_points, earliest, valid_point_rows, valid_points
 from quarry.sources.tables import read_table
 
 K = 8
@@ -67,9 +68,9 @@ FROM ({_VALID}) p JOIN center_sets c USING (set_id)
 
 
 def _assigned(spark: SparkSession, root: str, *extra: str) -> DataFrame:
-    rows = point_rows(spark, root).select("point_id", "set_id", "vec", *extra)
+    rows = point_rows(spark, root).select("point_id", "set_id", "vec", "ingested_at", *extra)
     a = vectors.assign_nearest(rows, given_centers(spark, root))
-    return a.drop("vec").dropDuplicates(["point_id"])
+    return earliest(a.drop("vec")).drop("ingested_at")
 
 
 def assign_nearest(spark: SparkSession, root: str) -> DataFrame:
@@ -184,9 +185,14 @@ def sampled_kmedian_objective(spark: SparkSession, root: str) -> DataFrame:
 
 
 def embeddings_points(spark: SparkSession, root: str) -> DataFrame:
-    """The shared embeddings as points: point_id = vec_id, coordinates as doubles."""
+    """The shared embeddings as points: point_id = vec_id, coordinates as doubles.
+
+    Rows without a vector, or with a null or non-finite coordinate, cannot be
+    placed and are left out.
+    """
     e = read_table(spark, root, "embeddings")
-    return e.select(F.col("vec_id").alias("point_id"), F.col("embedding").cast("array<double>").alias("vec"))
+    pts = e.select(F.col("vec_id").alias("point_id"), F.col("embedding").cast("array<double>").alias("vec"))
+    return pts.filter(vector_problem("vec", F.size("vec")) == "ok")
 
 
 def embeddings_objective(spark: SparkSession, root: str) -> DataFrame:
@@ -199,7 +205,9 @@ def embeddings_objective(spark: SparkSession, root: str) -> DataFrame:
 
 
 EMBEDDINGS_OBJECTIVE_SQL = """
-WITH p AS (SELECT vec_id, CAST(embedding AS DOUBLE[]) AS v FROM embeddings),
+WITH p AS (SELECT vec_id, CAST(embedding AS DOUBLE[]) AS v FROM embeddings
+           WHERE embedding IS NOT NULL
+             AND list_bool_and(list_transform(embedding, lambda x: x IS NOT NULL AND NOT isnan(x) AND NOT isinf(x)))),
      d AS (SELECT p.vec_id, min(list_distance(p.v, c.v)) AS dist FROM p, p c WHERE c.vec_id < 8 GROUP BY 1)
 SELECT count(*) AS n, sum(dist) AS total_dist, sum(dist) / count(*) AS objective FROM d
 """
@@ -251,7 +259,7 @@ def lloyd_objective_trace(spark: SparkSession, root: str) -> DataFrame:
 
 def assign_parts(spark: SparkSession, root: str) -> DataFrame:
     """Each valid point's part (0..15), a keyed hash of its id and the seed."""
-    p = point_rows(spark, root).select("point_id", "set_id").dropDuplicates(["point_id"])
+    p = earliest(point_rows(spark, root).select("point_id", "set_id", "ingested_at")).drop("ingested_at")
     return sampling.assign_parts(p, "point_id", N_PARTS, SEED)
 
 
@@ -351,8 +359,8 @@ POINT_VALIDATION_SQL = """
 SELECT point_id, arg_min(set_id, ingested_at) AS set_id,
        arg_min(CASE WHEN vec IS NULL THEN 'null'
                     WHEN dim IS NULL OR len(vec) <> dim THEN 'dim'
-                    WHEN list_bool_or(list_transform(vec, x -> x IS NULL)) THEN 'null_value'
-                    WHEN list_bool_or(list_transform(vec, x -> isnan(x) OR isinf(x))) THEN 'non_finite'
+                    WHEN list_bool_or(list_transform(vec, lambda x: x IS NULL)) THEN 'null_value'
+                    WHEN list_bool_or(list_transform(vec, lambda x: isnan(x) OR isinf(x))) THEN 'non_finite'
                     ELSE 'ok' END, ingested_at) AS status,
        CAST(coalesce(arg_min(weight, ingested_at), 1) AS BIGINT) AS weight, count(*) AS copies
 FROM points LEFT JOIN point_sets USING (set_id) GROUP BY point_id

@@ -21,6 +21,6 @@ SELECT DISTINCT ON (p.point_id) p.point_id, p.set_id, p.vec, coalesce(p.weight,
        p.observed_at, p.source
 FROM points p JOIN point_sets s USING (set_id)
 WHERE p.vec IS NOT NULL AND len(p.vec) = s.dim
-  AND list_bool_and(list_transform(p.vec, x -> x IS NOT NULL AND NOT isnan(x) AND NOT isinf(x)))
+  AND list_bool_and(list_transform(p.vec, lambda x: x IS NOT NULL AND NOT isnan(x) AND NOT isinf(x)))
 ORDER BY p.point_id, p.ingested_at
 """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import PLAIN_DECIMAL, parse_plain_decimal
@@ -83,11 +83,21 @@ def with_set_dim(points: DataFrame, point_sets: DataFrame) -> DataFrame:
     return points.join(dims, "set_id", "left")
 
 
+def earliest(df: DataFrame, key: str = "point_id", order: str = "ingested_at") -> DataFrame:
+    """Keep one row per ``key``: the earliest by ``order`` (ties are copies).
+
+    ``row_number() = 1`` is planned with a per-task top-1 before the shuffle,
+    so repeats in the same task are dropped before they move.
+    """
+    w = Window.partitionBy(key).orderBy(F.col(order).asc())
+    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+
 def valid_point_rows(points: DataFrame, point_sets: DataFrame) -> DataFrame:
     """Rows of ``points`` with a valid vector for their set; repeats still present.
 
     ``weight`` is set to 1 where null.  Callers that reduce each point to a few
-    scalars should deduplicate afterwards, on the slim rows.
+    scalars should keep the earliest delivery afterwards, on the slim rows.
     """
     rows = with_set_dim(points, point_sets)
     return rows.filter(vector_problem("vec", "dim") == "ok").withColumn(
@@ -96,8 +106,8 @@ def valid_point_rows(points: DataFrame, point_sets: DataFrame) -> DataFrame:
 
 
 def valid_points(points: DataFrame, point_sets: DataFrame) -> DataFrame:
-    """One row per valid point_id (repeats are identical apart from ingested_at)."""
-    return valid_point_rows(points, point_sets).dropDuplicates(["point_id"])
+    """One row per valid point_id: its earliest valid delivery."""
+    return earliest(valid_point_rows(points, point_sets))
 
 
 def classify_points(points: DataFrame, point_sets: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
 """Weighted Lloyd refinement and seeded weighted clustering.
 
-A refinement step is one pass over the points: each point finds its nearest
-center in a broadcast array, and one hash aggregate per (group, center) sums
-the weight and the weighted coordinates.  The coordinates are summed as one
-column per dimension (``get(vec, i)``), which keeps the aggregation buffer
-fixed-width and inside whole-stage code generation.  Only k rows per group
-come back to the driver between steps.
+A refinement step is one pass over the points: each task labels its points
+with their nearest center and pre-sums weight and weighted coordinates per
+(group, center); one hash aggregate adds those partial rows up, with one
+column per dimension so that the buffer stays fixed-width.  Only k rows per
+group come back to the driver, where the new centers are formed, so every
+step is exactly one Spark job with a constant plan.
 """
 
 from __future__ import annotations
@@ -13,73 +13,123 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.operators.sampling import seed_centers
-from quarry.operators.vectors import assign_nearest, center_keys, cluster_stats
-from quarry.session import collect_small, stable
+from quarry.operators.vectors import CenterSet, as_center_set, center_totals
+from quarry.session import BROADCAST_ROW_LIMIT, stable
 
 
-def _max_dim(centers: DataFrame) -> int:
-    return int(centers.agg(F.max(F.size("center"))).first()[0] or 0)
+@dataclass
+class StepStats:
+    """What one pass measured for each center: served count, weight, distances, sums."""
+
+    n: dict[tuple, int] = field(default_factory=dict)
+    mass: dict[tuple, int] = field(default_factory=dict)
+    sum_dist: dict[tuple, float] = field(default_factory=dict)
+    wdist: dict[tuple, float] = field(default_factory=dict)
+    max_dist: dict[tuple, float] = field(default_factory=dict)
+    sums: dict[tuple, np.ndarray] = field(default_factory=dict)
+
+
+def measure(points: DataFrame, cs: CenterSet, keys: Sequence[str], weight_col: str | None,
+            vec_col: str = "vec", sums: bool = True) -> StepStats:
+    """One pass: per center, the totals of the points nearest it (one Spark job)."""
+    tot = center_totals(points, cs, keys, weight_col, vec_col, sums=sums)
+    rows = tot.limit(BROADCAST_ROW_LIMIT + 1).collect()
+    if len(rows) > BROADCAST_ROW_LIMIT:
+        raise ValueError("too many centers")
+    dim = cs.dim()
+    st = StepStats()
+    for r in rows:
+        key = (tuple(r[k] for k in cs.keys), int(r["center_id"]))
+        st.n[key] = int(r["n"])
+        st.mass[key] = int(r["mass"])
+        st.sum_dist[key] = float(r["sum_dist"])
+        st.wdist[key] = float(r["wdist"])
+        st.max_dist[key] = float(r["max_dist"])
+        if sums:
+            st.sums[key] = np.array([r[f"_s{i}"] if r[f"_s{i}"] is not None else 0.0 for i in range(dim)])
+    return st
+
+
+def move(cs: CenterSet, st: StepStats, carry: bool = False) -> CenterSet:
+    """New centers from one pass: weighted means, or the carried recurrence.
+
+    A center with no points or zero total weight keeps its place.
+    """
+    rows = []
+    for key, cid, center in cs.rows:
+        w = st.mass.get((key, cid), 0)
+        if w > 0:
+            c = np.asarray(center, dtype=np.float64)
+            s = st.sums[(key, cid)][: len(c)]
+            new = (c + s) / w if carry else s / w
+            rows.append((key, cid, new.tolist()))
+        else:
+            rows.append((key, cid, list(center)))
+    return CenterSet(cs.key_fields, rows)
+
+
+def group_objectives(cs: CenterSet, st: StepStats) -> dict[tuple, tuple[int, float]]:
+    """Per group: (points, unweighted mean distance) from one pass."""
+    acc: dict[tuple, list[float]] = {}
+    for key, cid, _ in cs.rows:
+        n = st.n.get((key, cid), 0)
+        a = acc.setdefault(key, [0, 0.0])
+        a[0] += n
+        a[1] += st.sum_dist.get((key, cid), 0.0)
+    return {k: (int(n), d / n) for k, (n, d) in acc.items() if n > 0}
+
+
+def stats_frame(points: DataFrame, cs: CenterSet, st: StepStats) -> DataFrame:
+    """Every center with n, mass, sum_dist, wdist, max_dist and the group objective."""
+    obj = group_objectives(cs, st)
+    data = []
+    for key, cid, center in cs.rows:
+        k = (key, cid)
+        n = st.n.get(k, 0)
+        data.append((*key, cid, center, n, st.mass.get(k, 0), st.sum_dist.get(k, 0.0),
+                     st.wdist.get(k) if n else None, st.max_dist.get(k) if n else None,
+                     obj.get(key, (0, None))[1]))
+    schema = T.StructType(
+        cs.schema().fields
+        + [T.StructField("n", T.LongType()), T.StructField("mass", T.LongType()),
+           T.StructField("sum_dist", T.DoubleType()), T.StructField("wdist", T.DoubleType()),
+           T.StructField("max_dist", T.DoubleType()), T.StructField("objective", T.DoubleType())]
+    )
+    return points.sparkSession.createDataFrame(data, schema=schema)
 
 
-def update_centroids(points: DataFrame, centers: DataFrame, keys: Sequence[str] = ("set_id",),
+def update_centroids(points: DataFrame, centers: "DataFrame | CenterSet", keys: Sequence[str] = ("set_id",),
                      weight_col: str | None = "weight", carry: bool = False, vec_col: str = "vec") -> DataFrame:
     """One step: move each center to the weighted mean of the points nearest it.
 
     With ``carry`` the step adds the previous center to the weighted sum
     before dividing, the recurrence of the original refinement loop.  A
-    center with no points or zero total weight keeps its place.
-
-    Returns the center keys, center_id, center, ``weight`` (total weight
-    served), ``n`` (points served) and ``sum_dist`` (their total distance to
-    the *given* centers, from which the given centers' objective follows).
+    center with no points or zero total weight keeps its place.  Returns the
+    center keys, center_id, center and ``weight`` (total weight served).
     """
-    ckeys = center_keys(centers)
-    dim = _max_dim(centers)
-    w = F.col(weight_col) if weight_col else F.lit(1)
-    assigned = assign_nearest(points, centers, keys, vec_col)
-    sums = [F.sum(w * F.get(F.col(vec_col), i)).alias(f"_s{i}") for i in range(dim)]
-    agg = assigned.groupBy(*ckeys, "center_id").agg(
-        F.sum(w).cast("long").alias("_w"),
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("dist").alias("_d"),
-        *sums,
-    )
-    j = centers.join(agg, [*ckeys, "center_id"], "left")
-    total = F.slice(F.array(*[F.col(f"_s{i}") for i in range(dim)]), 1, F.size("center"))
-    if carry:
-        moved = F.zip_with("center", total, lambda c, s: (c + s) / F.col("_w"))
-    else:
-        moved = F.transform(total, lambda s: s / F.col("_w"))
-    return j.select(
-        *ckeys,
-        "center_id",
-        F.when(F.col("_w") > 0, moved).otherwise(F.col("center")).alias("center"),
-        F.coalesce("_w", F.lit(0)).cast("long").alias("weight"),
-        F.coalesce("_n", F.lit(0)).cast("long").alias("n"),
-        F.coalesce("_d", F.lit(0.0)).alias("sum_dist"),
-    )
+    cs = as_center_set(centers)
+    st = measure(points, cs, keys, weight_col, vec_col)
+    moved = move(cs, st, carry)
+    data = [(*key, cid, c, st.mass.get((key, cid), 0)) for key, cid, c in moved.rows]
+    schema = T.StructType(moved.schema().fields + [T.StructField("weight", T.LongType())])
+    return points.sparkSession.createDataFrame(data, schema=schema)
 
 
 @dataclass
 class LloydResult:
-    """Centers after the last step and, per step t, the objective of the centers after t steps."""
+    """Centers after the last step and, per step t, each group's (n, objective) for the centers after t steps."""
 
-    centers: DataFrame
-    trace: list[DataFrame] = field(default_factory=list)
+    centers: CenterSet
+    trace: list[dict[tuple, tuple[int, float]]] = field(default_factory=list)
 
 
-def _group_objective(stats: DataFrame, group: Sequence[str], step: int | None = None) -> DataFrame:
-    out = stats.groupBy(*group).agg(
-        F.sum("n").alias("n"), (F.sum("sum_dist") / F.sum("n")).alias("objective")
-    ).filter(F.col("n") > 0)
-    return out.withColumn("step", F.lit(step)) if step is not None else out
-
-
-def lloyd(points: DataFrame, centers: DataFrame, iters: int, keys: Sequence[str] = ("set_id",),
+def lloyd(points: DataFrame, centers: "DataFrame | CenterSet", iters: int, keys: Sequence[str] = ("set_id",),
           weight_col: str | None = "weight", carry_previous: bool = False, vec_col: str = "vec",
           checkpoint: bool = True, trace: bool = False) -> LloydResult:
     """Exactly ``iters`` refinement steps, with no convergence test.
@@ -87,40 +137,30 @@ def lloyd(points: DataFrame, centers: DataFrame, iters: int, keys: Sequence[str]
     ``iters = 0`` returns the given centers.  ``carry_previous`` reproduces the
     original recurrence (step 1 is a plain mean; step t > 1 divides the
     previous center plus the weighted sum).  With ``trace`` the result lists,
-    for t = 0..iters, the unweighted mean distance to the centers after t
-    steps; the step that moves the centers measures the previous ones, so the
+    for t = 0..iters, each group's mean distance to the centers after t
+    steps; the pass that moves the centers measures the previous ones, so the
     trace costs one extra pass in all.
     """
     if iters < 0:
         raise ValueError("iters must be at least 0")
     pts = stable(points) if checkpoint and iters > 0 else points
-    ckeys = center_keys(centers)
-    cur = collect_small(centers.select(*ckeys, "center_id", "center"))
+    cur = as_center_set(centers)
     traces = []
     for t in range(1, iters + 1):
-        step = collect_small(update_centroids(pts, cur, keys, weight_col, carry_previous and t > 1, vec_col))
+        st = measure(pts, cur, keys, weight_col, vec_col)
         if trace:
-            traces.append(_group_objective(step, ckeys, t - 1))
-        cur = step.select(*ckeys, "center_id", "center")
+            traces.append(group_objectives(cur, st))
+        cur = move(cur, st, carry_previous and t > 1)
     if trace:
-        final = collect_small(update_centroids(pts, cur, keys, weight_col, False, vec_col))
-        traces.append(_group_objective(final, ckeys, iters))
+        traces.append(group_objectives(cur, measure(pts, cur, keys, weight_col, vec_col, sums=False)))
     return LloydResult(cur, traces)
 
 
-def with_objective(stats: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Add ``objective``: the group's total distance over its point count (small input)."""
-    w = Window.partitionBy(*group)
-    return stats.withColumn(
-        "objective", F.sum("sum_dist").over(w) / F.sum("n").over(w)
-    )
-
-
-def final_stats(points: DataFrame, centers: DataFrame, keys: Sequence[str] = ("set_id",),
+def final_stats(points: DataFrame, centers: "DataFrame | CenterSet", keys: Sequence[str] = ("set_id",),
                 weight_col: str | None = "weight", vec_col: str = "vec") -> DataFrame:
-    """Every center with n, mass, sum_dist, max_dist, wdist and its group's objective."""
-    stats = collect_small(cluster_stats(assign_nearest(points, centers, keys, vec_col), centers, weight_col))
-    return with_objective(stats.withColumn("sum_dist", F.coalesce("sum_dist", F.lit(0.0))), center_keys(centers))
+    """Every center with n, mass, sum_dist, max_dist, wdist and its group's objective (one pass)."""
+    cs = as_center_set(centers)
+    return stats_frame(points, cs, measure(points, cs, keys, weight_col, vec_col, sums=False))
 
 
 def weighted_clustering(points: DataFrame, k: int, iters: int, keys: Sequence[str] = ("set_id",),
@@ -130,15 +170,15 @@ def weighted_clustering(points: DataFrame, k: int, iters: int, keys: Sequence[st
     """Seeding by weight times distance, then ``iters`` weighted Lloyd steps, per group.
 
     Returns, per final center: keys, center_id, center, n (points nearest
-    it), mass (their total weight), sum_dist, max_dist, wdist and the group's
-    unweighted mean distance ``objective``.
+    it), mass (their total weight), sum_dist, wdist, max_dist and the group's
+    unweighted mean distance ``objective``.  About k + iters + 1 passes.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     if iters < 0:
         raise ValueError("iters must be at least 0")
     pts = stable(points) if checkpoint else points
-    seeds = seed_centers(pts, k, keys, weight_col, seed, id_col, vec_col, stream, checkpoint=False)
-    centers = lloyd(pts, seeds.select(*keys, "center_id", "center"), iters, keys, weight_col,
-                    carry_previous, vec_col, checkpoint=False).centers
+    seeds = seed_centers(pts, k, keys, weight_col, seed, id_col, vec_col, stream, checkpoint=False,
+                         as_set=True)
+    centers = lloyd(pts, seeds, iters, keys, weight_col, carry_previous, vec_col, checkpoint=False).centers
     return final_stats(pts, centers, keys, weight_col, vec_col)

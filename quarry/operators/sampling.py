@@ -5,10 +5,8 @@ depends only on the seed and the ids, never on partitioning or row order.
 
 Weighted draws use the exponential race (Efraimidis and Spirakis, 2006): the
 row with the smallest -ln(u) / mass is drawn with probability mass / total
-mass.  A group's winner is a hash aggregate (``min_by`` of the id) with
-partial aggregation, so a group holding a third of all rows still costs one
-row per task in the shuffle.  The winner's vector is then fetched by a
-broadcast join of the winners (one row per group) against the points.
+mass.  Each task keeps its own best row per group, so a group holding a
+third of all rows still costs one row per task in the shuffle.
 """
 
 from __future__ import annotations
@@ -19,8 +17,11 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pyspark.sql.pandas.types import to_arrow_schema
+
 from quarry.functions.random import keyed_uniform
-from quarry.operators.vectors import nearest_of, with_center_array
+from quarry.operators import kernels
+from quarry.operators.vectors import CenterSet, as_center_set
 from quarry.session import stable
 
 
@@ -36,23 +37,29 @@ def _weight(weight_col: str | None) -> Column:
     return F.col(weight_col).cast("double") if weight_col else F.lit(1.0)
 
 
-def pick_rows(points: DataFrame, candidates: DataFrame, keys: Sequence[str], id_col: str, vec_col: str, score: Column) -> list[Row]:
-    """Per group, the row of ``points`` whose ``score`` in ``candidates`` is smallest.
+def pick_rows(points: DataFrame, centers: "DataFrame | CenterSet | None", keys: Sequence[str], id_col: str, vec_col: str,
+              weight_col: str | None, seed: int, stream: str, step: int, k_col: str | None = None) -> list[Row]:
+    """Per group, the winner of one draw: returns Rows of keys, id, vec.
 
-    Rows with a null score do not take part.  Returns at most one Row per
-    group: keys, id, vec.
+    Without ``centers`` the draw is uniform (the smallest keyed uniform).
+    With centers it is the exponential race over w*d, d the distance to the
+    nearest center; groups with no positive mass give no row.  Each task
+    keeps only its own best row per group, so the shuffle is tiny.
     """
-    scored = candidates.select(*keys, id_col, score.alias("_score")).filter(F.col("_score").isNotNull())
-    agg = F.min_by(id_col, "_score").alias(id_col)
-    winners = scored.groupBy(*keys).agg(agg) if keys else scored.agg(agg).filter(F.col(id_col).isNotNull())
-    fetched = points.join(F.broadcast(winners), [*keys, id_col]).select(*keys, id_col, vec_col)
-    return fetched.collect()
-
-
-def race_score(seed: int, stream: str, step: int, id_col: str, mass: Column) -> Column:
-    """Exponential-race key -ln(u)/mass, null where the mass is not positive."""
-    u = keyed_uniform(seed, stream, step, id_col)
-    return F.when(mass > 0, -F.log(u) / mass)
+    cols = list(dict.fromkeys([*keys, id_col, vec_col] + ([weight_col] if weight_col else [])
+                              + ([k_col] if k_col else [])))
+    pts = points.select(*cols, keyed_uniform(seed, stream, step, id_col).alias("_u"))
+    lookup = as_center_set(centers).lookup() if centers is not None else None
+    out_schema = T.StructType(
+        [points.schema[k] for k in keys]
+        + [points.schema[id_col], T.StructField("_key", T.DoubleType()), points.schema[vec_col]]
+    )
+    body = kernels.race_batches(lookup, list(keys), id_col, vec_col, weight_col, "_u", k_col, step,
+                                to_arrow_schema(out_schema))
+    partial = pts.mapInArrow(body, out_schema)
+    best = F.min_by(F.struct(id_col, vec_col), "_key").alias("_w")
+    agg = partial.groupBy(*keys).agg(best) if keys else partial.agg(best)
+    return [r for r in agg.select(*keys, f"_w.{id_col}", f"_w.{vec_col}").collect() if r[id_col] is not None]
 
 
 def sample_next_center(points: DataFrame, centers: DataFrame, keys: Sequence[str] = ("set_id",), weight_col: str | None = "weight",
@@ -63,26 +70,26 @@ def sample_next_center(points: DataFrame, centers: DataFrame, keys: Sequence[str
     d is the distance to the nearest given center of the group.  Groups with
     no positive mass give no row.  Returns keys, id, vec.
     """
-    cand = with_center_array(points, centers, keys)
-    mass = _weight(weight_col) * nearest_of(vec_col)["dist"]
-    rows = pick_rows(points, cand, keys, id_col, vec_col, race_score(seed, stream, step, id_col, mass))
+    rows = pick_rows(points, centers, keys, id_col, vec_col, weight_col, seed, stream, step)
     schema = T.StructType([points.schema[c] for c in [*keys, id_col, vec_col]])
     return points.sparkSession.createDataFrame(rows, schema=schema)
 
 
 def seed_centers(points: DataFrame, k: int, keys: Sequence[str] = ("set_id",), weight_col: str | None = "weight",
                  seed: int = 42, id_col: str = "point_id", vec_col: str = "vec", stream: str = "seed",
-                 k_col: str | None = None, checkpoint: bool = True) -> DataFrame:
+                 k_col: str | None = None, checkpoint: bool = True,
+                 as_set: bool = False) -> "DataFrame | CenterSet":
     """Pick up to k centers per group: one uniformly, then each by weight times distance.
 
     Center 0 is the point with the smallest keyed uniform (weights ignored).
     Center i is drawn by the exponential race over w*d, d the distance to the
     nearest of centers 0..i-1.  A group stops early when no positive mass is
     left, so its centers are distinct points.  With ``k_col`` a group stops at
-    its own k (at most ``k``).  Each step is one job over the points; only the
-    chosen centers come back to the driver.
+    its own k (at most ``k``).  Each step is one pass over the points; only
+    the chosen centers come back to the driver.
 
-    Returns keys, center_id (draw order), id, center.
+    Returns keys, center_id (draw order), id, center; or, with ``as_set``,
+    the centers as a :class:`CenterSet`.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -93,17 +100,15 @@ def seed_centers(points: DataFrame, k: int, keys: Sequence[str] = ("set_id",), w
         + [T.StructField("center_id", T.IntegerType()), pts.schema[id_col],
            T.StructField("center", T.ArrayType(T.DoubleType()))]
     )
-    first = pick_rows(pts, pts, keys, id_col, vec_col, keyed_uniform(seed, stream, 0, id_col))
+    key_fields = [pts.schema[c] for c in keys]
+    first = pick_rows(pts, None, keys, id_col, vec_col, None, seed, stream, 0, k_col)
     chosen = [(*[r[c] for c in keys], 0, r[id_col], list(r[vec_col])) for r in first]
-    w = _weight(weight_col)
     for i in range(1, k):
-        cur = spark.createDataFrame(chosen, schema=schema).select(*keys, "center_id", "center")
-        cand = with_center_array(pts, cur, keys)
-        if k_col:
-            cand = cand.filter(F.col(k_col) > i)
-        mass = w * nearest_of(vec_col)["dist"]
-        rows = pick_rows(pts, cand, keys, id_col, vec_col, race_score(seed, stream, i, id_col, mass))
+        cur = CenterSet(key_fields, [(tuple(c[:len(keys)]), c[len(keys)], c[-1]) for c in chosen])
+        rows = pick_rows(pts, cur, keys, id_col, vec_col, weight_col, seed, stream, i, k_col)
         if not rows:
             break
         chosen += [(*[r[c] for c in keys], i, r[id_col], list(r[vec_col])) for r in rows]
+    if as_set:
+        return CenterSet(key_fields, [(tuple(c[:len(keys)]), c[len(keys)], c[-1]) for c in chosen])
     return spark.createDataFrame(chosen, schema=schema)

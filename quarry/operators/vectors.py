@@ -1,8 +1,10 @@
 """Point-to-center joins: distances, nearest-center labels, cluster totals.
 
-Points are never shuffled to meet their centers.  A group's centers (at most
-k of them) are packed into one array row per group and broadcast, after a
-row-count check, so every point finds its centers in the task that holds it.
+Points are never shuffled to meet their centers.  The centers of every group
+(at most k per group, checked when they are collected) travel to the tasks
+inside the task closure, and each task labels its own points with an
+Arrow-batched NumPy kernel.  Totals per center are pre-aggregated inside
+each task, so the shuffle carries one row per task, group and center.
 
 Convention: a centers table has group key columns plus ``center_id`` (int)
 and ``center`` (array<double>).  Key columns shared with the points join
@@ -13,12 +15,16 @@ once) replicate each point once per variant.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from quarry.functions.vectors import euclidean
-from quarry.session import is_small
+from quarry.operators import kernels
+from quarry.session import BROADCAST_ROW_LIMIT, is_small
 
 CENTER_COLS = ("center_id", "center")
 
@@ -32,26 +38,66 @@ def _small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if is_small(df) else df
 
 
-def with_center_array(points: DataFrame, centers: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Attach ``_centers``, the array of (center_id, center) of each point's group."""
-    grouped = centers.groupBy(*center_keys(centers)).agg(
-        F.collect_list(F.struct("center_id", "center")).alias("_centers")
-    )
-    if not keys:
-        return points.crossJoin(F.broadcast(grouped))  # one row per variant, bounded by the caller
-    return points.join(_small(grouped), list(keys))
-
-
-def nearest_of(vec: Column | str, centers: Column | str = "_centers") -> Column:
-    """struct(dist, center_id) of the nearest center; ties go to the lowest center_id."""
-    return F.array_min(
-        F.transform(
-            F.col(centers) if isinstance(centers, str) else centers,
-            lambda c: F.struct(
-                euclidean(vec, c["center"]).alias("dist"), c["center_id"].alias("center_id")
-            ),
-        )
-    )
+@dataclass
+class CenterSet:
+    """A small set of centers held on the driver: at most k per group.
+
+    ``rows`` are (key tuple, center_id, center) with the key values in the
+    order of ``key_fields``.  Iterative jobs pass a CenterSet from one step
+    to the next, so each step costs one Spark job.
+    """
+
+    key_fields: list[T.StructField]
+    rows: list[tuple[tuple, int, list[float]]]
+
+    @property
+    def keys(self) -> list[str]:
+        return [f.name for f in self.key_fields]
+
+    @classmethod
+    def from_df(cls, centers: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> "CenterSet":
+        """Collect a centers table; more than ``limit`` rows is an error."""
+        ckeys = center_keys(centers)
+        rows = centers.select(*ckeys, "center_id", "center").limit(limit + 1).collect()
+        if len(rows) > limit:
+            raise ValueError("too many centers to ship to every task")
+        fields = [centers.schema[k] for k in ckeys]
+        return cls(fields, [(tuple(r[k] for k in ckeys), int(r["center_id"]), list(r["center"])) for r in rows])
+
+    def lookup(self) -> kernels.CenterLookup:
+        return kernels.build_lookup(self.rows)
+
+    def dim(self) -> int:
+        return max((len(c) for _, _, c in self.rows), default=0)
+
+    def schema(self) -> T.StructType:
+        return T.StructType(self.key_fields + [T.StructField("center_id", T.IntegerType()),
+                                               T.StructField("center", T.ArrayType(T.DoubleType()))])
+
+    def to_df(self, spark: SparkSession) -> DataFrame:
+        return spark.createDataFrame([(*k, cid, c) for k, cid, c in self.rows], schema=self.schema())
+
+
+def as_center_set(centers: "DataFrame | CenterSet") -> CenterSet:
+    return centers if isinstance(centers, CenterSet) else CenterSet.from_df(centers)
+
+
+def center_lookup(centers: "DataFrame | CenterSet") -> kernels.CenterLookup:
+    """Per-group sorted center ids and matrices, for the task closures."""
+    return as_center_set(centers).lookup()
+
+
+def with_variants(points: DataFrame, centers: "DataFrame | CenterSet", keys: Sequence[str]) -> DataFrame:
+    """Replicate points once per variant key of the centers (a no-op without variants)."""
+    cs = as_center_set(centers)
+    extra = [f for f in cs.key_fields if f.name not in keys]
+    if not extra:
+        return points
+    pos = [cs.keys.index(k) for k in [*keys, *[f.name for f in extra]]]
+    values = sorted({tuple(key[i] for i in pos) for key, _, _ in cs.rows})
+    schema = T.StructType([cs.key_fields[i] for i in pos])
+    variants = points.sparkSession.createDataFrame(values, schema=schema)
+    return points.join(F.broadcast(variants), list(keys)) if keys else points.crossJoin(F.broadcast(variants))
 
 
 def center_distances(points: DataFrame, centers: DataFrame, keys: Sequence[str] = ("set_id",), vec_col: str = "vec") -> DataFrame:
@@ -62,23 +108,80 @@ def center_distances(points: DataFrame, centers: DataFrame, keys: Sequence[str]
 
 
 def assign_nearest(points: DataFrame, centers: DataFrame, keys: Sequence[str] = ("set_id",), vec_col: str = "vec") -> DataFrame:
-    """Add ``center_id`` and ``dist`` of each point's nearest center.
+    """Add ``center_id`` and ``dist`` of each point's nearest center (ties: lowest id).
+
+    Points whose group has no center are dropped.  The result keeps the point
+    columns plus any variant key of the centers.
+    """
+    cs = as_center_set(centers)
+    pts = with_variants(points, cs, keys)
+    schema = T.StructType(
+        pts.schema.fields
+        + [T.StructField("center_id", T.IntegerType()), T.StructField("dist", T.DoubleType())]
+    )
+    out = pts.mapInArrow(kernels.assign_batches(cs.lookup(), cs.keys, vec_col), schema)
+    return out.filter(F.col("center_id").isNotNull())
+
 
-    The result keeps the point columns plus any variant key of the centers.
+def center_totals(points: DataFrame, centers: "DataFrame | CenterSet", keys: Sequence[str] = ("set_id",),
+                  weight_col: str | None = None, vec_col: str = "vec", sums: bool = True) -> DataFrame:
+    """Per served center: n, mass, sum_dist, wdist, max_dist and (optionally) ``_s0..``.
+
+    ``_s{i}`` is the weighted sum of coordinate i.  Each task emits one row per
+    group and center it saw; the final aggregate adds them up, with one column
+    per dimension so that the buffer stays fixed-width.
     """
-    j = with_center_array(points, centers, keys).withColumn("_best", nearest_of(vec_col))
-    return j.withColumn("center_id", F.col("_best.center_id")).withColumn(
-        "dist", F.col("_best.dist")
-    ).drop("_best", "_centers")
+    cs = as_center_set(centers)
+    ckeys = cs.keys
+    dim = cs.dim()
+    needed = list(dict.fromkeys([*keys, vec_col] + ([weight_col] if weight_col else [])))
+    pts = with_variants(points.select(*needed), cs, keys)
+    out_schema = T.StructType(
+        list(cs.key_fields)
+        + [T.StructField("center_id", T.IntegerType()), T.StructField("n", T.LongType()),
+           T.StructField("w", T.DoubleType()), T.StructField("d", T.DoubleType()),
+           T.StructField("wd", T.DoubleType()), T.StructField("dmax", T.DoubleType()),
+           T.StructField("s", T.ArrayType(T.DoubleType()))]
+    )
+    arrow_schema = to_arrow_schema(out_schema)
+    partial = pts.mapInArrow(
+        kernels.partial_sum_batches(cs.lookup(), ckeys, vec_col, weight_col, arrow_schema), out_schema
+    )
+    aggs = [
+        F.sum("n").alias("n"),
+        F.sum("w").cast("long").alias("mass"),
+        F.sum("d").alias("sum_dist"),
+        F.sum("wd").alias("wdist"),
+        F.max("dmax").alias("max_dist"),
+    ]
+    if sums:
+        aggs += [F.sum(F.get(F.col("s"), i)).alias(f"_s{i}") for i in range(dim)]
+    return partial.groupBy(*ckeys, "center_id").agg(*aggs)
 
 
-def cluster_stats(assigned: DataFrame, centers: DataFrame, weight_col: str | None = None) -> DataFrame:
-    """Per center (every center, served or not): n, mass, total and max distance.
+def cluster_stats(points: DataFrame, centers: "DataFrame | CenterSet", keys: Sequence[str] = ("set_id",),
+                  weight_col: str | None = None, vec_col: str = "vec") -> DataFrame:
+    """Every center (served or not): n, mass, sum_dist, wdist, max_dist.
 
-    ``n`` counts points, ``mass`` sums their weights (unit weights when
-    ``weight_col`` is None), ``wdist`` sums weight*dist.  Centers that serve no
-    point get n = 0 and mass = 0 and null distances.
+    Centers that serve no point get n = 0 and mass = 0 and null distances.
     """
+    cs = as_center_set(centers)
+    tot = center_totals(points, cs, keys, weight_col, vec_col, sums=False)
+    return (
+        cs.to_df(points.sparkSession).join(tot, [*cs.keys, "center_id"], "left")
+        .withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
+        .withColumn("mass", F.coalesce("mass", F.lit(0)).cast("long"))
+    )
+
+
+def cluster_weights(points: DataFrame, centers: DataFrame, keys: Sequence[str] = ("set_id",)) -> DataFrame:
+    """Number of points nearest each center, 0 for centers that serve none."""
+    stats = cluster_stats(points, centers, keys)
+    return stats.select(*center_keys(centers), "center_id", F.col("n").alias("weight"))
+
+
+def assigned_stats(assigned: DataFrame, centers: DataFrame, weight_col: str | None = None) -> DataFrame:
+    """``cluster_stats`` from points already labelled with center_id and dist."""
     keys = center_keys(centers)
     w = F.col(weight_col) if weight_col else F.lit(1)
     agg = assigned.groupBy(*keys, "center_id").agg(
@@ -95,17 +198,11 @@ def cluster_stats(assigned: DataFrame, centers: DataFrame, weight_col: str | Non
     )
 
 
-def cluster_weights(points: DataFrame, centers: DataFrame, keys: Sequence[str] = ("set_id",)) -> DataFrame:
-    """Number of points nearest each center, 0 for centers that serve none."""
-    stats = cluster_stats(assign_nearest(points, centers, keys), centers)
-    return stats.select(*center_keys(centers), "center_id", F.col("n").alias("weight"))
-
-
 def kmedian_objective(assigned: DataFrame, keys: Sequence[str] = ("set_id",)) -> DataFrame:
     """Per group: ``n``, ``total_dist`` and the unweighted mean distance ``objective``."""
     aggs = [
         F.count(F.lit(1)).alias("n"),
         F.sum("dist").alias("total_dist"),
-        F.avg("dist").alias("objective"),
+        (F.sum("dist") / F.count(F.lit(1))).alias("objective"),
     ]
     return assigned.groupBy(*keys).agg(*aggs) if keys else assigned.agg(*aggs)

@@ -91,7 +91,7 @@ ASSIGN_NEAREST_SQL = f"SELECT point_id, set_id, center_id, dist FROM ({_NEAREST}
 
 def _center_stats(spark: SparkSession, root: str) -> DataFrame:
     a = _assigned(spark, root, "weight")
-    return vectors.cluster_stats(a, given_centers(spark, root), "weight")
+    return vectors.assigned_stats(a, given_centers(spark, root), "weight")
 
 
 def cluster_weights(spark: SparkSession, root: str) -> DataFrame:
@@ -243,16 +243,14 @@ def lloyd(spark: SparkSession, root: str) -> DataFrame:
 def lloyd_carry_previous(spark: SparkSession, root: str) -> DataFrame:
     """Three steps of the original recurrence that carries the previous center."""
     _, res = _lloyd(spark, root, ITERS, True)
-    return res.centers.select("set_id", "center_id", "center")
+    return res.centers.to_df(spark).select("set_id", "center_id", "center")
 
 
 def lloyd_objective_trace(spark: SparkSession, root: str) -> DataFrame:
     """Objective of the centers after each of 0..5 Lloyd steps, per set."""
     _, res = _lloyd(spark, root, LLOYD_ITERS, False, trace=True)
-    out = res.trace[0]
-    for t in res.trace[1:]:
-        out = out.unionByName(t)
-    return out.select("set_id", F.col("step").cast("int"), "objective")
+    rows = [(key[0], step, obj) for step, per_set in enumerate(res.trace) for key, (_, obj) in per_set.items()]
+    return spark.createDataFrame(rows, "set_id int, step int, objective double")
 
 
 # ------------------------------------------------------------ seeding

@@ -58,7 +58,13 @@ def stable(df: DataFrame) -> DataFrame:
     keeps each step's plan short and survives the loss of executors.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    out = df.checkpoint(eager=True)
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if out.rdd.getNumPartitions() < parallelism:
+        # Small inputs collapse into few partitions; spread them over the
+        # cluster's cores so the per-step work runs in parallel.
+        out = out.repartition(parallelism).checkpoint(eager=True)
+    return out
 
 
 def collect_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from quarry.plans import numbers, points, words
+from quarry.plans import loads, numbers, points, words
 from tests.compare import assert_same_rows, duck_rows, duckdb_over, spark_rows
 
 CASES = [
@@ -39,6 +39,16 @@ CASES = [
     (points.objective_by_source, points.OBJECTIVE_BY_SOURCE_SQL),
     (points.embeddings_objective, points.EMBEDDINGS_OBJECTIVE_SQL),
     (points.point_validation, points.POINT_VALIDATION_SQL),
+    (loads.read_points, loads.READ_POINTS_SQL),
+    (loads.point_file_audit, loads.POINT_FILE_AUDIT_SQL),
+    (loads.point_file_load, loads.POINT_FILE_LOAD_SQL),
+    (loads.number_file_load, loads.NUMBER_FILE_LOAD_SQL),
+    (numbers.number_file_sum_of_squares, loads.NUMBER_FILE_SUM_OF_SQUARES_SQL),
+    (numbers.number_file_profile, loads.NUMBER_FILE_PROFILE_SQL),
+    (numbers.number_file_profile_by_kind, loads.NUMBER_FILE_PROFILE_BY_KIND_SQL),
+    (numbers.read_numbers, loads.READ_NUMBERS_SQL),
+    (loads.measurement_load, loads.MEASUREMENT_LOAD_SQL),
+    (loads.corpus_word_count, words.WORD_COUNT_SQL),
 ]
 
 

@@ -88,6 +88,13 @@ GROUP BY point_id, set_id, weight, observed_at, source
 
 ASSIGN_NEAREST_SQL = f"SELECT point_id, set_id, center_id, dist FROM ({_NEAREST})"
 
+LABELS_WITH_OBSERVATION_SQL = f"SELECT point_id, set_id, center_id, dist, observed_at FROM ({_NEAREST})"
+
+DAILY_OBJECTIVE_SQL = f"""
+SELECT set_id, CAST(timezone('UTC', observed_at) AS DATE) AS day, count(*) AS n, avg(dist) AS objective
+FROM ({_NEAREST}) GROUP BY 1, 2
+"""
+
 
 def _center_stats(spark: SparkSession, root: str) -> DataFrame:
     a = _assigned(spark, root, "weight")

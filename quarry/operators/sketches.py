@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import normalized_key
+from quarry.session import is_small
 
 
 def approx_distinct(df: DataFrame, col: str, *keys: str, rsd: float = 0.01, out: str = "n_distinct_est") -> DataFrame:
@@ -24,16 +25,30 @@ def approx_distinct(df: DataFrame, col: str, *keys: str, rsd: float = 0.01, out:
     return df.groupBy(*keys).agg(agg) if keys else df.agg(agg)
 
 
-def approx_quantiles(df: DataFrame, col: str, probs: list[float], *keys: str, accuracy: int = 10_000) -> DataFrame:
-    """Exact count ``n`` and approximate quantiles ``q0..`` of ``col`` per group.
+def approx_quantiles(df: DataFrame, col: str, probs: list[float], *keys: str, accuracy: int = 10_000,
+                     exact_below: int = 1_000) -> DataFrame:
+    """Exact count ``n`` and quantiles ``q0..`` of ``col`` per group, with rank error at most 1%.
 
-    ``percentile_approx`` keeps a Greenwald-Khanna style summary per group and
-    task, so its rank error is at most ``n / accuracy``.
+    Large groups use ``percentile_approx``: a mergeable summary per task, rank
+    error at most n / accuracy, answering the value at rank ceil(q * n), which
+    is within one rank and so within 1% once n >= 100.  Groups of at most
+    ``exact_below`` values (a bounded size) take the value at the nearest rank
+    round(q * n) from their sorted values instead.
     """
-    q = F.percentile_approx(col, list(probs), accuracy)
-    agg = [F.count(F.lit(1)).alias("n"), q.alias("_q")]
-    res = df.groupBy(*keys).agg(*agg) if keys else df.agg(*agg)
-    return res.select(*keys, "n", *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
+    v = F.col(col)
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")) if keys else df.agg(F.count(F.lit(1)).alias("n"))
+    small = F.col("n") <= exact_below
+    if keys:
+        joined = df.select(*keys, col).join(F.broadcast(counts) if is_small(counts) else counts, list(keys))
+    else:
+        joined = df.select(col).crossJoin(F.broadcast(counts))
+    exact = joined.filter(small).groupBy(*keys, "n").agg(F.sort_array(F.collect_list(v)).alias("_v"))
+    exact = exact.select(*keys, "n", *[
+        F.element_at("_v", F.greatest(F.lit(1), F.least(F.col("n"), F.round(F.lit(q) * F.col("n")))).cast("int"))
+        .alias(f"q{i}") for i, q in enumerate(probs)])
+    approx = joined.filter(~small).groupBy(*keys, "n").agg(F.percentile_approx(v, list(probs), accuracy).alias("_q"))
+    approx = approx.select(*keys, "n", *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
+    return exact.unionByName(approx)
 
 
 def _misra_gries(capacity: int):

@@ -53,7 +53,10 @@ def test_approx_quantiles_rank(spark, root):
         for q, col in [(0.5, "p50"), (0.9, "p90"), (0.99, "p99")]:
             lo = np.searchsorted(v, r[col], "left") + 1
             hi = np.searchsorted(v, r[col], "right")
-            assert lo <= q * n + 0.01 * n + 1e-9 and hi >= q * n - 0.01 * n - 1e-9
+            # Below about 100 values the window of +-1% may hold no whole rank;
+            # then the nearest rank is the best any answer can do.
+            slack = max(0.01 * n, 0.5) + 1e-9
+            assert lo <= q * n + slack and hi >= q * n - slack
 
 
 def test_sampled_objective_close(spark, root):

@@ -41,7 +41,7 @@ def _check(k: int, n_parts: int, iters: int) -> None:
 
 def build_coreset(points: DataFrame, k: int, n_parts: int, iters: int, seed: int = 42,
                   keys: Sequence[str] = ("set_id",), id_col: str = "point_id", vec_col: str = "vec",
-                  carry_previous: bool = False) -> DataFrame:
+                  carry_previous: bool = False, checkpoint: bool = True) -> DataFrame:
     """Round 1: cluster each part alone (unit weights) and weight its centers.
 
     Returns keys, part, center_id, vec, weight; zero-weight centers and empty
@@ -50,7 +50,7 @@ def build_coreset(points: DataFrame, k: int, n_parts: int, iters: int, seed: int
     _check(k, n_parts, iters)
     parted = assign_parts(points.select(*keys, id_col, vec_col), id_col, n_parts, seed)
     local = weighted_clustering(parted, k, iters, [*keys, "part"], None, seed, id_col, vec_col,
-                                carry_previous, stream="local")
+                                carry_previous, stream="local", checkpoint=checkpoint)
     return local.filter(F.col("n") > 0).select(
         *keys, "part", "center_id", F.col("center").alias("vec"), F.col("n").alias("weight")
     )
@@ -68,7 +68,7 @@ def cluster_coreset(coreset: DataFrame, k: int, iters: int, seed: int = 42, keys
     Returns keys, center_id, center, weight (total coreset weight nearest
     it), n and the group's coreset objective.
     """
-    rows = stable(coreset_rows(coreset, local_k or k))
+    rows = coreset_rows(coreset, local_k or k)
     out = weighted_clustering(rows, k, iters, keys, "weight", seed, "row_id", "vec", carry_previous,
                               stream="coreset", checkpoint=False)
     return out.withColumn("weight", F.col("mass"))
@@ -96,7 +96,8 @@ def coreset_kmedian(points: DataFrame, k: int, n_parts: int, iters: int, seed: i
     timings: dict[str, float] = {}
     pts = stable(points.select(*keys, id_col, vec_col))
     t0 = time.perf_counter()
-    coreset = stable(build_coreset(pts, k, n_parts, iters, seed, keys, id_col, vec_col, carry_previous))
+    coreset = stable(build_coreset(pts, k, n_parts, iters, seed, keys, id_col, vec_col, carry_previous,
+                                   checkpoint=False))
     t1 = time.perf_counter()
     final = cluster_coreset(coreset, k, iters, seed, keys, k, carry_previous)
     t2 = time.perf_counter()
@@ -125,7 +126,7 @@ def coreset_kmedian_sweep(points: DataFrame, ks: Sequence[int], n_parts: int, it
     kmax = ks[-1]
     spark = points.sparkSession
     pts = stable(points.select(*keys, id_col, vec_col))
-    parted = stable(assign_parts(pts, id_col, n_parts, seed))
+    parted = assign_parts(pts, id_col, n_parts, seed)
     pkeys = [*keys, "part"]
     seeds = seed_centers(parted, kmax, pkeys, None, seed, id_col, vec_col, "local", checkpoint=False)
     kdf = spark.createDataFrame([(k,) for k in ks], "k int")
@@ -136,7 +137,7 @@ def coreset_kmedian_sweep(points: DataFrame, ks: Sequence[int], n_parts: int, it
         stats.filter(F.col("n") > 0).select(*pkeys, "k", "center_id", F.col("center").alias("vec"),
                                             F.col("n").alias("weight"))
     )
-    rows = stable(coreset_rows(coreset, kmax))
+    rows = coreset_rows(coreset, kmax)
     gkeys = [*keys, "k"]
     seeds2 = seed_centers(rows, kmax, gkeys, "weight", seed, "row_id", "vec", "coreset", k_col="k",
                           checkpoint=False)

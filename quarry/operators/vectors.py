@@ -14,6 +14,7 @@ once) replicate each point once per variant.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -147,16 +148,17 @@ def center_totals(points: DataFrame, centers: "DataFrame | CenterSet", keys: Seq
     partial = pts.mapInArrow(
         kernels.partial_sum_batches(cs.lookup(), ckeys, vec_col, weight_col, arrow_schema), out_schema
     )
-    aggs = [
-        F.sum("n").alias("n"),
-        F.sum("w").cast("long").alias("mass"),
-        F.sum("d").alias("sum_dist"),
-        F.sum("wd").alias("wdist"),
-        F.max("dmax").alias("max_dist"),
-    ]
+    # One SQL statement keeps planning to a single call however many dimensions there are.
+    view = f"quarry_partial_{uuid.uuid4().hex}"
+    partial.createOrReplaceTempView(view)
+    group = ", ".join(f"`{k}`" for k in [*ckeys, "center_id"])
+    cols = ["sum(n) AS n", "CAST(sum(w) AS BIGINT) AS mass", "sum(d) AS sum_dist", "sum(wd) AS wdist",
+            "max(dmax) AS max_dist"]
     if sums:
-        aggs += [F.sum(F.get(F.col("s"), i)).alias(f"_s{i}") for i in range(dim)]
-    return partial.groupBy(*ckeys, "center_id").agg(*aggs)
+        cols += [f"sum(get(s, {i})) AS _s{i}" for i in range(dim)]
+    out = points.sparkSession.sql(f"SELECT {group}, {', '.join(cols)} FROM {view} GROUP BY {group}")
+    points.sparkSession.catalog.dropTempView(view)
+    return out
 
 
 def cluster_stats(points: DataFrame, centers: "DataFrame | CenterSet", keys: Sequence[str] = ("set_id",),

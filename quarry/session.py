@@ -62,8 +62,9 @@ def stable(df: DataFrame) -> DataFrame:
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if out.rdd.getNumPartitions() < parallelism:
         # Small inputs collapse into few partitions; spread them over the
-        # cluster's cores so the per-step work runs in parallel.
-        out = out.repartition(parallelism).checkpoint(eager=True)
+        # cluster's cores so the per-step work runs in parallel.  The spread
+        # copy is cached; if it is lost it is rebuilt from the checkpoint.
+        out = out.repartition(parallelism).persist()
     return out
 
 

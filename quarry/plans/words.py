@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import sketches, text
 from quarry.plans.sql import tokens_sql, utf16_length_sql
+from quarry.session import spread
 from quarry.sources.corpus import corpus_documents
 from quarry.sources.tables import read_table
 
@@ -22,7 +23,11 @@ TOP_N = 100
 
 
 def corpus_lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "corpus_lines")
+    return spread(read_table(spark, root, "corpus_lines"))
+
+
+def documents(spark: SparkSession, root: str) -> DataFrame:
+    return spread(read_table(spark, root, "documents").select("doc_id", "text"))
 
 
 def corpus(spark: SparkSession, root: str) -> DataFrame:
@@ -90,8 +95,7 @@ FROM (SELECT DISTINCT unnest({_TOKENS}) AS word FROM corpus_lines)
 
 def avg_distinct_word_length(spark: SparkSession, root: str) -> DataFrame:
     """Distinct words of the shared documents table and their mean UTF-16 length."""
-    docs = read_table(spark, root, "documents")
-    return text.avg_distinct_word_length(docs, "text")
+    return text.avg_distinct_word_length(documents(spark, root), "text")
 
 
 AVG_DISTINCT_WORD_LENGTH_SQL = f"""
@@ -102,7 +106,7 @@ FROM (SELECT DISTINCT unnest({_TOKENS}) AS word FROM documents)
 
 def documents_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Word counts over the shared documents table (newlines stay inside tokens)."""
-    return text.word_count(read_table(spark, root, "documents"), "text")
+    return text.word_count(documents(spark, root), "text")
 
 
 DOCUMENTS_WORD_COUNT_SQL = f"""

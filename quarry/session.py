@@ -79,3 +79,16 @@ def collect_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     if len(rows) > limit:
         raise ValueError(f"expected at most {limit} rows, got more")
     return df.sparkSession.createDataFrame(rows, schema=df.schema)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over the cluster's cores when its scan yields fewer partitions.
+
+    Large inputs already split into many scan partitions and pass through
+    unchanged; a file written as one row group would otherwise be tokenized
+    by a single task.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df

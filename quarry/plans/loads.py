@@ -221,7 +221,7 @@ def load_measurements(spark: SparkSession, root: str, out: str | None = None) ->
     """
     path = f"{_out(spark, 'measurement_load', root, out)}/readings"
     m = read_table(spark, root, "measurements")
-    clean = m.dropDuplicates(["measure_id"]).withColumn("day", utc_day("measured_at"))
+    clean = m.distinct().withColumn("day", utc_day("measured_at"))
     table = write_table(clean, path, partition_by=["day"])
     report = LoadReport(m.count(), table.count())
     log.info("readings loaded: %d rows in, %d kept, %d repeats dropped",

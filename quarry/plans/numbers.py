@@ -12,8 +12,12 @@ from quarry.sources.tables import read_table
 
 
 def _readings(spark: SparkSession, root: str) -> DataFrame:
-    """Readings with repeated deliveries removed (copies share the measure_id)."""
-    return read_table(spark, root, "measurements").dropDuplicates(["measure_id"])
+    """Readings with repeated deliveries removed.
+
+    Copies of a reading are exact, so whole-row ``distinct`` (a hash
+    aggregate) removes them without sorting.
+    """
+    return read_table(spark, root, "measurements").distinct()
 
 
 def utc_day(ts: str) -> F.Column:

@@ -31,8 +31,8 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def corpus(spark: SparkSession, root: str) -> DataFrame:
-    """One row per document (line_id)."""
-    return corpus_documents(corpus_lines(spark, root))
+    """One row per document (line_id); the deduplication shuffle also spreads the rows."""
+    return corpus_documents(read_table(spark, root, "corpus_lines"))
 
 
 _TOKENS = tokens_sql("text")

@@ -17,6 +17,10 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def corpus_documents(corpus_lines: DataFrame, key: str = "line_id") -> DataFrame:
-    """One row per document: lines delivered twice are exact copies of one line."""
-    return corpus_lines.dropDuplicates([key])
+def corpus_documents(corpus_lines: DataFrame) -> DataFrame:
+    """One row per document: lines delivered twice are exact copies of one line.
+
+    Because copies are exact, whole-row ``distinct`` removes them with a hash
+    aggregate (partial before the shuffle) instead of a sort by id.
+    """
+    return corpus_lines.distinct()

@@ -180,3 +180,46 @@ def race_batches(lookup: CenterLookup | None, keys: Sequence[str], id_col: str,
         yield pa.RecordBatch.from_pydict(out, schema=schema)
 
     return run
+
+
+def cluster_group(x: np.ndarray, w: np.ndarray, u: np.ndarray, k: int, iters: int,
+                  carry: bool = False) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """Seeding by weight times distance and ``iters`` weighted Lloyd steps on one small group.
+
+    ``u[:, i]`` is the keyed uniform of each row for draw i, so the draws are
+    the ones the distributed path makes.  Returns the centers and, per
+    center, n, mass, sum_dist, wdist and max_dist of the rows nearest it.
+    """
+    chosen = [int(np.argmin(u[:, 0]))]
+    dmin = nearest(x, x[chosen])[1]
+    for i in range(1, k):
+        mass = w * dmin
+        pos = mass > 0
+        if not pos.any():
+            break
+        with np.errstate(divide="ignore"):
+            score = np.where(pos, -np.log(u[:, i]) / np.where(pos, mass, 1.0), np.inf)
+        j = int(np.argmin(score))
+        chosen.append(j)
+        dmin = np.minimum(dmin, nearest(x, x[[j]])[1])
+    centers = x[chosen].copy()
+    for t in range(1, iters + 1):
+        arg, _ = nearest(x, centers)
+        moved = centers.copy()
+        for j in range(len(centers)):
+            sel = arg == j
+            total = w[sel].sum()
+            if total > 0:
+                s = (w[sel, None] * x[sel]).sum(axis=0)
+                moved[j] = (centers[j] + s) / total if carry and t > 1 else s / total
+        centers = moved
+    arg, d = nearest(x, centers)
+    m = len(centers)
+    stats = {
+        "n": np.bincount(arg, minlength=m).astype(np.int64),
+        "mass": np.bincount(arg, weights=w, minlength=m),
+        "sum_dist": np.bincount(arg, weights=d, minlength=m),
+        "wdist": np.bincount(arg, weights=w * d, minlength=m),
+        "max_dist": np.array([d[arg == j].max() if (arg == j).any() else np.nan for j in range(m)]),
+    }
+    return centers, stats

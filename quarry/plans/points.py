@@ -307,7 +307,7 @@ def cluster_coreset(spark: SparkSession, root: str) -> DataFrame:
     """Round 2: the weighted coreset of each set clustered into eight centers."""
     cs = stable(coreset.build_coreset(stable(_unit_points(spark, root)), K, N_PARTS, ITERS, SEED,
                                       checkpoint=False))
-    out = coreset.cluster_coreset(cs, K, ITERS, SEED)
+    out = coreset.cluster_coreset(cs, K, ITERS, SEED, n_parts=N_PARTS)
     return out.select("set_id", "center_id", "center", "weight")
 
 

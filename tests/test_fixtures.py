@@ -162,3 +162,35 @@ def test_coreset_single_center_is_the_mean(spark, n_parts):
     assert row["center"] == pytest.approx([6.0, 0.0]) and row["objective"] == pytest.approx(5.0)
     assert row["n_served"] == 4
     assert sum(r["weight"] for r in res.coreset.collect()) == 4
+
+
+def test_grouped_round_two_matches_distributed(spark, sf001):
+    """The in-task clustering of a small coreset gives the distributed result."""
+    from quarry.plans import points as plans
+
+    cs = coreset.build_coreset(plans.points(spark, sf001).select("point_id", "set_id", "vec"), 8, 16, 3, 42)
+    cs = cs.cache()
+    a = coreset.cluster_coreset(cs, 8, 3, 42, n_parts=16).orderBy("set_id", "center_id").collect()
+    b = coreset.cluster_coreset(cs, 8, 3, 42).orderBy("set_id", "center_id").collect()
+    assert [(r["set_id"], r["center_id"], r["weight"]) for r in a] == [(r["set_id"], r["center_id"], r["weight"]) for r in b]
+    for x, y in zip(a, b):
+        assert x["center"] == pytest.approx(y["center"], abs=1e-9)
+
+
+def test_sweep_agrees_with_single_runs(spark, sf001):
+    from quarry.plans import points as plans
+
+    pts = plans.points(spark, sf001).select("point_id", "set_id", "vec").filter(F.col("set_id") <= 2)
+    sweep = coreset.coreset_kmedian_sweep(pts, [1, 3], 16, 3, 42).collect()
+    for k in (1, 3):
+        single = coreset.coreset_kmedian(pts, k, 16, 3, 42).centers.collect()
+        got = {(r["set_id"], r["center_id"]): r for r in sweep if r["k"] == k}
+        assert len(got) == len(single)
+        for r in single:
+            assert got[(r["set_id"], r["center_id"])]["center"] == pytest.approx(r["center"], abs=1e-9)
+            assert got[(r["set_id"], r["center_id"])]["objective"] == pytest.approx(r["objective"])
+    means = {r["set_id"]: r["m"] for r in pts.groupBy("set_id").agg(
+        F.array(*[F.avg(F.col("vec")[i]) for i in range(2)]).alias("m")).collect()}
+    for r in sweep:
+        if r["k"] == 1:
+            assert r["center"][:2] == pytest.approx(means[r["set_id"]], abs=1e-9)

@@ -97,16 +97,16 @@ def assign_batches(lookup: CenterLookup, keys: Sequence[str], vec_col: str):
 
 def partial_sum_batches(lookup: CenterLookup, keys: Sequence[str], vec_col: str, weight_col: str | None,
                         schema: pa.Schema):
-    """mapInArrow body: per batch, group and nearest center, the partial sums.
+    """mapInArrow body: per task, group and nearest center, the partial sums.
 
-    Emits keys, center_id, n, w (total weight), d (total distance), wd
-    (total weight*distance), dmax, and s (weighted coordinate sums).
+    Sums are accumulated over all batches of the task and emitted once, so
+    the shuffle carries at most one row per task, group and center: keys,
+    center_id, n, w (total weight), d (total distance), wd (total
+    weight*distance), dmax, and s (weighted coordinate sums).
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out: dict[str, list] = {k: [] for k in keys}
-        for name in ("center_id", "n", "w", "d", "wd", "dmax", "s"):
-            out[name] = []
+        acc: dict[tuple, list[np.ndarray]] = {}
         for batch in batches:
             vecs = batch.column(vec_col)
             weights = (batch.column(weight_col).to_numpy(zero_copy_only=False).astype(np.float64)
@@ -115,20 +115,39 @@ def partial_sum_batches(lookup: CenterLookup, keys: Sequence[str], vec_col: str,
                 if key not in lookup:
                     continue
                 ids, cmat = lookup[key]
-                x = _matrix(vecs, idx, cmat.shape[1])
+                kc, dim = cmat.shape
+                x = _matrix(vecs, idx, dim)
                 arg, d = nearest(x, cmat)
                 w = weights[idx] if weights is not None else np.ones(len(idx))
-                for j in np.unique(arg):
-                    sel = arg == j
-                    for k, v in zip(keys, key):
-                        out[k].append(v)
-                    out["center_id"].append(int(ids[j]))
-                    out["n"].append(int(sel.sum()))
-                    out["w"].append(float(w[sel].sum()))
-                    out["d"].append(float(d[sel].sum()))
-                    out["wd"].append(float((w[sel] * d[sel]).sum()))
-                    out["dmax"].append(float(d[sel].max()))
-                    out["s"].append((w[sel, None] * x[sel]).sum(axis=0).tolist())
+                onehot = np.zeros((len(idx), kc))
+                onehot[np.arange(len(idx)), arg] = 1.0
+                dmax = np.full(kc, -np.inf)
+                np.maximum.at(dmax, arg, d)
+                part = [np.bincount(arg, minlength=kc).astype(np.int64), np.bincount(arg, w, kc),
+                        np.bincount(arg, d, kc), np.bincount(arg, w * d, kc), dmax,
+                        onehot.T @ (w[:, None] * x)]
+                if key in acc:
+                    a = acc[key]
+                    for i in (0, 1, 2, 3, 5):
+                        a[i] = a[i] + part[i]
+                    a[4] = np.maximum(a[4], part[4])
+                else:
+                    acc[key] = part
+        out: dict[str, list] = {k: [] for k in keys}
+        for name in ("center_id", "n", "w", "d", "wd", "dmax", "s"):
+            out[name] = []
+        for key, (n, w, d, wd, dmax, s) in acc.items():
+            served = np.flatnonzero(n > 0)
+            ids = lookup[key][0]
+            for k, v in zip(keys, key):
+                out[k].extend([v] * len(served))
+            out["center_id"].extend(ids[served].tolist())
+            out["n"].extend(n[served].tolist())
+            out["w"].extend(w[served].tolist())
+            out["d"].extend(d[served].tolist())
+            out["wd"].extend(wd[served].tolist())
+            out["dmax"].extend(dmax[served].tolist())
+            out["s"].extend(s[served].tolist())
         yield pa.RecordBatch.from_pydict(out, schema=schema)
 
     return run

@@ -46,18 +46,24 @@ def _check(k: int, n_parts: int, iters: int) -> None:
 
 def build_coreset(points: DataFrame, k: int, n_parts: int, iters: int, seed: int = 42,
                   keys: Sequence[str] = ("set_id",), id_col: str = "point_id", vec_col: str = "vec",
-                  carry_previous: bool = False, checkpoint: bool = True) -> DataFrame:
-    """Round 1: cluster each part alone (unit weights) and weight its centers.
-
-    Returns keys, part, center_id, vec, weight; zero-weight centers and empty
-    parts give no rows, and the weights of a group sum to its point count.
+                  carry_previous: bool = False, checkpoint: bool = True,
+                  weight_col: str | None = None) -> DataFrame:
+    """Round 1: cluster each part alone and weight its centers by what they serve.
+
+    With unit weights (``weight_col`` None) a center's weight is the number
+    of part points nearest it; with ``weight_col`` (re-coresetting weighted
+    rows) it is their total weight.  Returns keys, part, center_id, vec,
+    weight; zero-weight centers and empty parts give no rows, and the
+    weights of a group sum to its point count (or total weight).
     """
     _check(k, n_parts, iters)
-    parted = assign_parts(points.select(*keys, id_col, vec_col), id_col, n_parts, seed)
-    local = weighted_clustering(parted, k, iters, [*keys, "part"], None, seed, id_col, vec_col,
+    cols = [*keys, id_col, vec_col] + ([weight_col] if weight_col else [])
+    parted = assign_parts(points.select(*cols), id_col, n_parts, seed)
+    local = weighted_clustering(parted, k, iters, [*keys, "part"], weight_col, seed, id_col, vec_col,
                                 carry_previous, stream="local", checkpoint=checkpoint)
-    return local.filter(F.col("n") > 0).select(
-        *keys, "part", "center_id", F.col("center").alias("vec"), F.col("n").alias("weight")
+    weight = F.col("mass") if weight_col else F.col("n")
+    return local.filter(weight > 0).select(
+        *keys, "part", "center_id", F.col("center").alias("vec"), weight.alias("weight")
     )
 
 

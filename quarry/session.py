@@ -39,11 +39,15 @@ def table_dir(spark: SparkSession, name: str, source: str) -> str:
 
     Written tables live next to the checkpoints, in the folder shared by the
     cluster; the input path is hashed into the name so that jobs over
-    different inputs never mix their outputs.
+    different inputs never mix their outputs, and the package version is
+    part of the path so that a new release never resumes from state laid
+    out by an older one.
     """
+    from quarry import __version__
+
     base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return f"{base.rstrip('/')}/quarry-tables/{name}/{tag}"
+    return f"{base.rstrip('/')}/quarry-tables-{__version__}/{name}/{tag}"
 
 
 def is_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:

@@ -54,12 +54,16 @@ class VersionedTable:
     def write(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(self.version_path(version))
 
-    def latest(self, spark: SparkSession) -> str | None:
+    def latest(self, spark: SparkSession, before: int | None = None) -> str | None:
+        """Newest complete version, or the newest one older than version ``before``."""
         p, fs = _fs(spark, self.path)
         if not fs.exists(p):
             return None
         done = [s.getPath().getName() for s in fs.listStatus(p)
-                if s.isDirectory() and fs.exists(s.getPath().suffix("/_SUCCESS"))]
+                if s.isDirectory() and s.getPath().getName().startswith("v=")
+                and fs.exists(s.getPath().suffix("/_SUCCESS"))]
+        if before is not None:
+            done = [d for d in done if d < f"v={before:012d}"]
         return f"{self.path}/{max(done)}" if done else None
 
     def read(self, spark: SparkSession) -> DataFrame | None:

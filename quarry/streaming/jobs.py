@@ -168,32 +168,50 @@ def run_daily_objective(spark: SparkSession, source: str, point_sets: DataFrame,
 
 
 def run_coreset_maintenance(spark: SparkSession, source: str, point_sets: DataFrame, out: str, k: int = 8,
-                            n_parts: int = 16, iters: int = 3, seed: int = 42,
-                            max_files: int | None = None) -> DataFrame:
-    """Keep a weighted coreset per set: each batch of new valid points adds its own coreset.
-
-    Returns the coreset table (set_id, batch, part, center_id, vec, weight);
-    :func:`recluster` turns it into k centers per set on demand.
+                            n_parts: int = 16, iters: int = 3, seed: int = 42, max_files: int | None = None,
+                            max_rows_per_set: int | None = None) -> DataFrame:
+    """Keep a bounded weighted coreset per set as points arrive (merge and reduce).
+
+    Each batch of new valid points is reduced to its own coreset (at most
+    k * n_parts weighted rows per set) and merged with the previous coreset.
+    A set whose merged coreset exceeds ``max_rows_per_set`` (default
+    4 * k * n_parts) is reduced again by a weighted coreset of its rows, so
+    the state stays bounded however long the stream runs.  Each batch writes
+    a new version keyed by its batch id, built from the version before it,
+    so a replayed batch gives the same state.
+
+    Returns the current coreset: set_id, gen, part, center_id, vec, weight.
     """
     from quarry.operators import coreset
 
-    path = f"{out}/coreset"
+    table = VersionedTable(f"{out}/coreset")
+    bound = max_rows_per_set or 4 * k * n_parts
 
     def write(batch: DataFrame, batch_id: int) -> None:
         ok = batch.filter(F.col("status") == "ok").select("point_id", "set_id", "vec")
-        local = coreset.build_coreset(ok, k, n_parts, iters, seed)
-        local.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        local = coreset.build_coreset(ok, k, n_parts, iters, seed).withColumn("gen", F.lit(2 * batch_id).cast("long"))
+        prev_path = table.latest(spark, before=batch_id)
+        merged = local if prev_path is None else spark.read.parquet(prev_path).unionByName(local)
+        held = merged.cache()
+        sizes = merged.groupBy("set_id").count()
+        big = [r["set_id"] for r in sizes.filter(F.col("count") > bound).collect()]
+        if big:
+            rows = merged.filter(F.col("set_id").isin(big)).withColumn(
+                "row_id", ((F.col("gen") * n_parts + F.col("part")) * k + F.col("center_id")).cast("long"))
+            reduced = coreset.build_coreset(rows, k, n_parts, iters, seed, id_col="row_id", weight_col="weight")
+            merged = merged.filter(~F.col("set_id").isin(big)).unionByName(
+                reduced.withColumn("gen", F.lit(2 * batch_id + 1).cast("long")))
+        table.write(merged.select("set_id", "gen", "part", "center_id", "vec", "weight"), batch_id)
+        held.unpersist()
 
     pts = _stream_points(spark, source, point_sets, max_files)
     run_available(pts.writeStream.foreachBatch(write), f"{out}/checkpoint")
-    return spark.read.parquet(path)
+    return _read(spark, table, "set_id int, gen bigint, part int, center_id int, vec array<double>, weight bigint")
 
 
-def recluster(coreset_table: DataFrame, k: int = 8, iters: int = 3, seed: int = 42) -> DataFrame:
+def recluster(coreset_table: DataFrame, k: int = 8, iters: int = 3, seed: int = 42, n_parts: int = 16) -> DataFrame:
     """Cluster an accumulated coreset into at most k weighted centers per set."""
     from quarry.operators import coreset
 
-    rows = coreset_table.withColumn("part", (F.col("batch").cast("long") * 1_000_003 + F.col("part")).cast("long"))
-    return coreset.cluster_coreset(rows.drop("batch"), k, iters, seed, local_k=k)
-
-
+    rows = coreset_table.withColumn("part", (F.col("gen") * n_parts + F.col("part")).cast("long"))
+    return coreset.cluster_coreset(rows.drop("gen"), k, iters, seed, local_k=k)

@@ -76,3 +76,26 @@ def test_registered_stream_matches_batch(spark, sf001):
     b = spark_rows(words.corpus_word_counts(spark, sf001))
     assert a == b
     assert os.path.isdir(sf001)
+
+
+def test_streaming_coreset_stays_bounded_and_keeps_weight(spark, sf001):
+    src, parts = _split(spark, sf001, "points", "ingested_at", 4)
+    out = tempfile.mkdtemp(prefix="quarry-stream-out-")
+    sets = read_table(spark, sf001, "point_sets")
+    bound = 2 * 8 * 4
+    for i in range(4):
+        _arrive(parts[i], src, i)
+        cs = jobs.run_coreset_maintenance(spark, f"{src}/*", sets, out, n_parts=4, max_files=1,
+                                          max_rows_per_set=bound)
+    sizes = {r["set_id"]: r["count"] for r in cs.groupBy("set_id").count().collect()}
+    assert max(sizes.values()) <= bound
+    weight = {r["set_id"]: r["w"] for r in cs.groupBy("set_id").agg(F.sum("weight").alias("w")).collect()}
+    n = {r["set_id"]: r["n"] for r in points.points(spark, sf001).groupBy("set_id").count()
+         .withColumnRenamed("count", "n").collect()}
+    assert weight == n
+    final = jobs.recluster(cs, n_parts=4).collect()
+    assert {r["set_id"]: 0 for r in final} == {s: 0 for s in n}
+    per_set = {}
+    for r in final:
+        per_set[r["set_id"]] = per_set.get(r["set_id"], 0) + r["weight"]
+    assert per_set == n

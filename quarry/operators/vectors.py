@@ -124,17 +124,13 @@ def assign_nearest(points: DataFrame, centers: DataFrame, keys: Sequence[str] =
     return out.filter(F.col("center_id").isNotNull())
 
 
-def center_totals(points: DataFrame, centers: "DataFrame | CenterSet", keys: Sequence[str] = ("set_id",),
-                  weight_col: str | None = None, vec_col: str = "vec", sums: bool = True) -> DataFrame:
-    """Per served center: n, mass, sum_dist, wdist, max_dist and (optionally) ``_s0..``.
+def center_partials(points: DataFrame, centers: "DataFrame | CenterSet", keys: Sequence[str] = ("set_id",),
+                    weight_col: str | None = None, vec_col: str = "vec") -> DataFrame:
+    """Per task, group and served center: n, w, d, wd, dmax and weighted coordinate sums ``s``.
 
-    ``_s{i}`` is the weighted sum of coordinate i.  Each task emits one row per
-    group and center it saw; the final aggregate adds them up, with one column
-    per dimension so that the buffer stays fixed-width.
+    One pass with no shuffle; at most one row per task and center.
     """
     cs = as_center_set(centers)
-    ckeys = cs.keys
-    dim = cs.dim()
     needed = list(dict.fromkeys([*keys, vec_col] + ([weight_col] if weight_col else [])))
     pts = with_variants(points.select(*needed), cs, keys)
     out_schema = T.StructType(
@@ -144,10 +140,24 @@ def center_totals(points: DataFrame, centers: "DataFrame | CenterSet", keys: Seq
            T.StructField("wd", T.DoubleType()), T.StructField("dmax", T.DoubleType()),
            T.StructField("s", T.ArrayType(T.DoubleType()))]
     )
-    arrow_schema = to_arrow_schema(out_schema)
-    partial = pts.mapInArrow(
-        kernels.partial_sum_batches(cs.lookup(), ckeys, vec_col, weight_col, arrow_schema), out_schema
+    return pts.mapInArrow(
+        kernels.partial_sum_batches(cs.lookup(), cs.keys, vec_col, weight_col, to_arrow_schema(out_schema)),
+        out_schema,
     )
+
+
+def center_totals(points: DataFrame, centers: "DataFrame | CenterSet", keys: Sequence[str] = ("set_id",),
+                  weight_col: str | None = None, vec_col: str = "vec", sums: bool = True) -> DataFrame:
+    """Per served center: n, mass, sum_dist, wdist, max_dist and (optionally) ``_s0..``.
+
+    ``_s{i}`` is the weighted sum of coordinate i.  Each task emits one row per
+    group and center it saw; the final aggregate adds them up, with one column
+    per dimension so that the buffer stays fixed-width.
+    """
+    cs = as_center_set(centers)
+    ckeys = cs.keys
+    dim = cs.dim()
+    partial = center_partials(points, cs, keys, weight_col, vec_col)
     # One SQL statement keeps planning to a single call however many dimensions there are.
     view = f"quarry_partial_{uuid.uuid4().hex}"
     partial.createOrReplaceTempView(view)

@@ -194,3 +194,19 @@ def test_sweep_agrees_with_single_runs(spark, sf001):
     for r in sweep:
         if r["k"] == 1:
             assert r["center"][:2] == pytest.approx(means[r["set_id"]], abs=1e-9)
+
+
+def test_driver_merge_and_spark_aggregate_agree(spark, sf001, monkeypatch):
+    """Small partial results are added up on the driver; large ones by a Spark aggregate."""
+    from quarry.plans import points as plans
+
+    pts = plans.points(spark, sf001).select("point_id", "set_id", "vec", "weight").cache()
+    a = clustering.weighted_clustering(pts, 4, 2, seed=9, checkpoint=False).orderBy("set_id", "center_id").collect()
+    monkeypatch.setattr(clustering, "DRIVER_MERGE_LIMIT", 0)
+    monkeypatch.setattr(sampling, "DRIVER_PICK_LIMIT", 0)
+    b = clustering.weighted_clustering(pts, 4, 2, seed=9, checkpoint=False).orderBy("set_id", "center_id").collect()
+    assert [(r["set_id"], r["center_id"], r["n"], r["mass"]) for r in a] == \
+        [(r["set_id"], r["center_id"], r["n"], r["mass"]) for r in b]
+    for x, y in zip(a, b):
+        assert x["center"] == pytest.approx(y["center"], abs=1e-9)
+        assert x["objective"] == pytest.approx(y["objective"])

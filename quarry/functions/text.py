@@ -1,4 +1,4 @@
-"""Tokenizer and string length with the semantics of the original word jobs."""
+"""Single-space tokenizer with Java `split(" ")` rules, and UTF-16 string length."""
 
 from __future__ import annotations
 

@@ -147,7 +147,7 @@ def update_centroids(points: DataFrame, centers: "DataFrame | CenterSet", keys:
     """One step: move each center to the weighted mean of the points nearest it.
 
     With ``carry`` the step adds the previous center to the weighted sum
-    before dividing, the recurrence of the original refinement loop.  A
+    before dividing (the carried recurrence).  A
     center with no points or zero total weight keeps its place.  Returns the
     center keys, center_id, center and ``weight`` (total weight served).
     """
@@ -172,8 +172,8 @@ def lloyd(points: DataFrame, centers: "DataFrame | CenterSet", iters: int, keys:
           checkpoint: bool = True, trace: bool = False) -> LloydResult:
     """Exactly ``iters`` refinement steps, with no convergence test.
 
-    ``iters = 0`` returns the given centers.  ``carry_previous`` reproduces the
-    original recurrence (step 1 is a plain mean; step t > 1 divides the
+    ``iters = 0`` returns the given centers.  ``carry_previous`` uses the carried
+    recurrence (step 1 is a plain mean; step t > 1 divides the
     previous center plus the weighted sum).  With ``trace`` the result lists,
     for t = 0..iters, each group's mean distance to the centers after t
     steps; the pass that moves the centers measures the previous ones, so the

@@ -248,7 +248,7 @@ def lloyd(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lloyd_carry_previous(spark: SparkSession, root: str) -> DataFrame:
-    """Three steps of the original recurrence that carries the previous center."""
+    """Three steps of the carried recurrence, which adds the previous center before dividing."""
     _, res = _lloyd(spark, root, ITERS, True)
     return res.centers.to_df(spark).select("set_id", "center_id", "center")
 

@@ -18,8 +18,8 @@ def number_tokens(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...
 def read_numbers(spark: SparkSession, path: str) -> DataFrame:
     """Load number text files as a bag of doubles in column ``value``.
 
-    Tokens that are not plain finite decimals fail the job, as the original
-    loader does; use :func:`number_tokens` to set them aside instead.
+    Tokens that are not plain finite decimals fail the job (fail fast, as a
+    strict loader should); use :func:`number_tokens` to set them aside instead.
     """
     tokens = number_tokens(spark.read.text(path), line_col="value", keep=())
     value = parse_plain_decimal("token")

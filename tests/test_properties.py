@@ -98,7 +98,7 @@ def test_seeds_distinct_and_independent_of_partitioning(spark, sf001):
 
 
 def _brute_force(xs, ws, ids, us_by_step, k, iters):
-    """Reference seeding and Lloyd in NumPy, using the same keyed uniforms."""
+    """Brute-force seeding and Lloyd in NumPy, using the same keyed uniforms."""
     chosen = [int(np.argmin(us_by_step[0]))]
     for i in range(1, k):
         c = xs[chosen]

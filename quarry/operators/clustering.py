@@ -82,15 +82,22 @@ def measure(points: DataFrame, cs: CenterSet, keys: Sequence[str], weight_col: s
         raise ValueError("too many centers")
     dim = cs.dim()
     st = StepStats()
+    if not rows:
+        return st
+    pos = {name: i for i, name in enumerate(rows[0].__fields__)}
+    nk = len(cs.keys)
+    i_cid, i_n, i_mass, i_sd, i_wd, i_md = (pos[c] for c in ("center_id", "n", "mass", "sum_dist", "wdist", "max_dist"))
+    i_s0 = pos["_s0"] if sums and dim else None
     for r in rows:
-        key = (tuple(r[k] for k in cs.keys), int(r["center_id"]))
-        st.n[key] = int(r["n"])
-        st.mass[key] = int(r["mass"])
-        st.sum_dist[key] = float(r["sum_dist"])
-        st.wdist[key] = float(r["wdist"])
-        st.max_dist[key] = float(r["max_dist"])
-        if sums:
-            st.sums[key] = np.array([r[f"_s{i}"] if r[f"_s{i}"] is not None else 0.0 for i in range(dim)])
+        t = tuple(r)
+        key = (t[:nk], int(t[i_cid]))
+        st.n[key] = int(t[i_n])
+        st.mass[key] = int(t[i_mass])
+        st.sum_dist[key] = float(t[i_sd])
+        st.wdist[key] = float(t[i_wd])
+        st.max_dist[key] = float(t[i_md])
+        if i_s0 is not None:
+            st.sums[key] = np.array([v if v is not None else 0.0 for v in t[i_s0:i_s0 + dim]], dtype=np.float64)
     return st
 
 

@@ -95,15 +95,51 @@ def assign_batches(lookup: CenterLookup, keys: Sequence[str], vec_col: str):
     return run
 
 
+def by_shared_key(lookup: CenterLookup, positions: Sequence[int]) -> dict[tuple, list[tuple]]:
+    """Regroup a lookup by the key values the points carry (``positions`` of the full key).
+
+    Center sets that differ only in further (variant) keys, such as k, share
+    the points of their group; the kernel then reads each point once for all
+    variants instead of once per variant.
+    """
+    out: dict[tuple, list[tuple]] = {}
+    for full, (ids, cmat) in lookup.items():
+        out.setdefault(tuple(full[i] for i in positions), []).append((full, ids, cmat))
+    return out
+
+
+def _accumulate(acc: dict, key: tuple, cmat: np.ndarray, x: np.ndarray, w: np.ndarray) -> None:
+    """Add the per-center totals of rows ``x`` (weights ``w``) to ``acc[key]``."""
+    kc = len(cmat)
+    arg, d = nearest(x, cmat)
+    onehot = np.zeros((len(x), kc))
+    onehot[np.arange(len(x)), arg] = 1.0
+    dmax = np.full(kc, -np.inf)
+    np.maximum.at(dmax, arg, d)
+    part = [np.bincount(arg, minlength=kc).astype(np.int64), np.bincount(arg, w, kc),
+            np.bincount(arg, d, kc), np.bincount(arg, w * d, kc), dmax, onehot.T @ (w[:, None] * x)]
+    if key in acc:
+        a = acc[key]
+        for i in (0, 1, 2, 3, 5):
+            a[i] = a[i] + part[i]
+        a[4] = np.maximum(a[4], part[4])
+    else:
+        acc[key] = part
+
+
 def partial_sum_batches(lookup: CenterLookup, keys: Sequence[str], vec_col: str, weight_col: str | None,
-                        schema: pa.Schema):
+                        schema: pa.Schema, point_keys: Sequence[str] | None = None):
     """mapInArrow body: per task, group and nearest center, the partial sums.
 
     Sums are accumulated over all batches of the task and emitted once, so
     the shuffle carries at most one row per task, group and center: keys,
     center_id, n, w (total weight), d (total distance), wd (total
-    weight*distance), dmax, and s (weighted coordinate sums).
+    weight*distance), dmax, and s (weighted coordinate sums).  With
+    ``point_keys`` (the key columns the points carry) every variant of a
+    group's centers is measured from the same rows.
     """
+    shared_keys = list(point_keys) if point_keys is not None else list(keys)
+    shared = by_shared_key(lookup, [list(keys).index(k) for k in shared_keys])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         acc: dict[tuple, list[np.ndarray]] = {}
@@ -111,28 +147,14 @@ def partial_sum_batches(lookup: CenterLookup, keys: Sequence[str], vec_col: str,
             vecs = batch.column(vec_col)
             weights = (batch.column(weight_col).to_numpy(zero_copy_only=False).astype(np.float64)
                        if weight_col else None)
-            for key, idx in _groups(batch, keys):
-                if key not in lookup:
+            for skey, idx in _groups(batch, shared_keys):
+                variants = shared.get(skey, [])
+                if not variants:
                     continue
-                ids, cmat = lookup[key]
-                kc, dim = cmat.shape
-                x = _matrix(vecs, idx, dim)
-                arg, d = nearest(x, cmat)
+                x = _matrix(vecs, idx, variants[0][2].shape[1])
                 w = weights[idx] if weights is not None else np.ones(len(idx))
-                onehot = np.zeros((len(idx), kc))
-                onehot[np.arange(len(idx)), arg] = 1.0
-                dmax = np.full(kc, -np.inf)
-                np.maximum.at(dmax, arg, d)
-                part = [np.bincount(arg, minlength=kc).astype(np.int64), np.bincount(arg, w, kc),
-                        np.bincount(arg, d, kc), np.bincount(arg, w * d, kc), dmax,
-                        onehot.T @ (w[:, None] * x)]
-                if key in acc:
-                    a = acc[key]
-                    for i in (0, 1, 2, 3, 5):
-                        a[i] = a[i] + part[i]
-                    a[4] = np.maximum(a[4], part[4])
-                else:
-                    acc[key] = part
+                for key, _, cmat in variants:
+                    _accumulate(acc, key, cmat, x, w)
         out: dict[str, list] = {k: [] for k in keys}
         for name in ("center_id", "n", "w", "d", "wd", "dmax", "s"):
             out[name] = []

@@ -132,7 +132,7 @@ def center_partials(points: DataFrame, centers: "DataFrame | CenterSet", keys: S
     """
     cs = as_center_set(centers)
     needed = list(dict.fromkeys([*keys, vec_col] + ([weight_col] if weight_col else [])))
-    pts = with_variants(points.select(*needed), cs, keys)
+    pts = points.select(*needed)  # variants are looped inside the kernel, not replicated
     out_schema = T.StructType(
         list(cs.key_fields)
         + [T.StructField("center_id", T.IntegerType()), T.StructField("n", T.LongType()),
@@ -141,7 +141,8 @@ def center_partials(points: DataFrame, centers: "DataFrame | CenterSet", keys: S
            T.StructField("s", T.ArrayType(T.DoubleType()))]
     )
     return pts.mapInArrow(
-        kernels.partial_sum_batches(cs.lookup(), cs.keys, vec_col, weight_col, to_arrow_schema(out_schema)),
+        kernels.partial_sum_batches(cs.lookup(), cs.keys, vec_col, weight_col, to_arrow_schema(out_schema),
+                                    point_keys=list(keys)),
         out_schema,
     )
 

@@ -50,14 +50,20 @@ def word_count_salted(docs: DataFrame, id_col: str, text_col: str, k: int) -> Da
 
 
 def word_count_partitioned(docs: DataFrame, id_col: str, text_col: str, k: int) -> DataFrame:
-    """Word counts by spreading documents over ``k`` parts, counting, then merging.
+    """Word counts by spreading documents over ``k`` parts, counting within each part, then merging.
 
-    Documents are hash-partitioned by id into ``k`` parts; the partial
-    aggregate counts within each part and the final aggregate merges them.
+    A document's part is a hash of its id, kept as a column rather than a
+    physical partition, so the count within each part runs on as many tasks
+    as the data needs however small ``k`` is; the second aggregate merges
+    the k partial counts of each word.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    return word_count(docs.repartition(k, id_col), text_col)
+    part = F.pmod(F.xxhash64(id_col), F.lit(k)).alias("part")
+    per_part = words(docs.select(id_col, text_col, part), text_col, "part").groupBy("part", "word").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return per_part.groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def vocabulary(docs: DataFrame, text_col: str) -> DataFrame:

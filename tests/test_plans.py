@@ -42,3 +42,10 @@ def test_global_maximum_is_broadcast(spark, sf001):
 def test_repeats_removed_by_hash_aggregate(spark, sf001):
     plan = _plan(numbers.series_profile(spark, sf001))
     assert "SortAggregate" not in plan
+
+
+def test_partitioned_count_keeps_parallelism(spark, sf001):
+    plan = _plan(words.word_count_partitioned(spark, sf001))
+    # parts are a column: no exchange fixes the number of tasks to k
+    assert "REPARTITION_BY_NUM" not in plan
+    assert plan.count("Exchange hashpartitioning") == 3  # copies, (part, word), word

@@ -68,7 +68,8 @@ def pick_rows(points: DataFrame, centers: "DataFrame | CenterSet | None", keys:
             g = tuple(r[k] for k in keys)
             if g not in winners or (r["_key"], r[id_col]) < (winners[g]["_key"], winners[g][id_col]):
                 winners[g] = r
-        return list(winners.values())
+        out = Row(*keys, id_col, vec_col)
+        return [out(*[r[k] for k in keys], r[id_col], r[vec_col]) for r in winners.values()]
     best = F.min_by(F.struct(id_col, vec_col), "_key").alias("_w")
     agg = partial.groupBy(*keys).agg(best) if keys else partial.agg(best)
     return [r for r in agg.select(*keys, f"_w.{id_col}", f"_w.{vec_col}").collect() if r[id_col] is not None]

@@ -23,7 +23,7 @@ from quarry.plans.points import points as valid_points_of
 from quarry.session import stable, table_dir
 from quarry.sources.numbers import number_tokens
 from quarry.sources.points import classify_points, parse_point_line, point_line_problem, strict_point_vector, with_set_dim
-from quarry.sources.tables import append_new, read_table, write_table
+from quarry.sources.tables import append_new, read_table, table_exists, write_table
 
 log = logging.getLogger(__name__)
 
@@ -318,9 +318,7 @@ def score_points(spark: SparkSession, root: str, model_path: str | None = None,
     when it does not exist yet.
     """
     path = model_path or f"{table_dir(spark, 'kmedian_model', root)}/model"
-    from quarry.sources.tables import _exists
-
-    if not _exists(spark, path):
+    if not table_exists(spark, path):
         fit_model(spark, root).collect()
     cs = vectors.CenterSet.from_df(spark.read.parquet(path).select("set_id", "center_id", "center"))
     new = valid_points_of(spark, root).filter(F.col("observed_at") >= F.lit(cutoff)).select("point_id", "set_id", "vec")

@@ -165,7 +165,7 @@ def document_length_stats(spark: SparkSession, root: str) -> DataFrame:
     five scalars per line instead of the whole text.
     """
     lens = text.document_lengths(corpus_lines(spark, root), "line_id", "text", "file_name")
-    return lens.dropDuplicates(["line_id"])
+    return lens.distinct()  # copies are exact, so their slim rows are equal too
 
 
 DOCUMENT_LENGTH_STATS_SQL = f"""
@@ -179,7 +179,7 @@ FROM {_CORPUS}
 def corpus_file_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     """Per corpus file: documents, tokens, distinct words and their mean length."""
     lines = corpus_lines(spark, root)
-    docs = text.document_lengths(lines, "line_id", "text", "file_name").dropDuplicates(["line_id"])
+    docs = text.document_lengths(lines, "line_id", "text", "file_name").distinct()
     sizes = docs.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_docs"), F.sum("n_tokens").alias("n_tokens")
     )
@@ -203,7 +203,7 @@ FROM d LEFT JOIN v USING (file_name)
 def corpus_vocabulary_report(spark: SparkSession, root: str) -> DataFrame:
     """One row: documents, tokens, distinct words and their mean UTF-16 length."""
     lines = corpus_lines(spark, root)
-    docs = text.document_lengths(lines, "line_id", "text").dropDuplicates(["line_id"])
+    docs = text.document_lengths(lines, "line_id", "text").distinct()
     sizes = docs.agg(F.count(F.lit(1)).alias("n_docs"), F.coalesce(F.sum("n_tokens"), F.lit(0)).alias("n_tokens"))
     summary = text.avg_distinct_word_length(lines, "text")
     return sizes.crossJoin(summary).select("n_docs", "n_tokens", "n_words", "avg_length")

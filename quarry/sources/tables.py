@@ -26,7 +26,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a completed table (with its _SUCCESS marker) is at ``path``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -41,7 +42,7 @@ def append_new(df: DataFrame, path: str, key: list[str], partition_by: list[str]
     """
     spark = df.sparkSession
     new = df.dropDuplicates(key)
-    if _exists(spark, path):
+    if table_exists(spark, path):
         existing = spark.read.parquet(path).select(*key)
         new = new.join(existing, key, "left_anti")
         mode = "append"

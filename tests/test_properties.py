@@ -131,3 +131,16 @@ def test_weighted_clustering_matches_brute_force(spark):
     ref = _brute_force(xs, ws, np.arange(len(xs)), us, 5, 3)
     got = clustering.weighted_clustering(pts, 5, 3, seed=11, checkpoint=False).orderBy("center_id").collect()
     assert np.allclose(np.array([r["center"] for r in got]), ref, atol=1e-9)
+
+
+def test_next_center_has_mass(spark, sf001):
+    """A drawn point has positive weight and is not at a given center."""
+    drawn = points.sample_next_center(spark, sf001).collect()
+    assert drawn
+    pts = {r["point_id"]: r for r in points.points(spark, sf001).select("point_id", "weight").collect()}
+    centers = {}
+    for r in points.given_centers(spark, sf001).collect():
+        centers.setdefault(r["set_id"], []).append(np.array(r["center"]))
+    for r in drawn:
+        assert pts[r["point_id"]]["weight"] > 0
+        assert min(np.linalg.norm(np.array(r["vec"]) - c) for c in centers[r["set_id"]]) > 0

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import normalized_key
-from quarry.session import is_small
+from quarry.session import is_small, stable
 
 
 def approx_distinct(df: DataFrame, col: str, *keys: str, rsd: float = 0.01, out: str = "n_distinct_est") -> DataFrame:
@@ -96,7 +96,9 @@ def heavy_hitters(tokens: DataFrame, support: float = 0.001, tolerance: float =
     summaries = tokens.select(F.col(word_col).alias("word")).mapInPandas(
         _misra_gries(capacity), "word string, n long"
     )
-    merged = summaries.groupBy("word").agg(F.sum("n").alias("n"))
+    # The merged summaries hold at most capacity words per task; materialise
+    # them once so the token total and the counts come from a single pass.
+    merged = stable(summaries.groupBy("word").agg(F.sum("n").alias("n")))
     total = merged.filter(F.col("word").isNull()).select(F.col("n").alias("_t"))
     slack = F.col("_t") / F.lit(capacity + 1)
     return (

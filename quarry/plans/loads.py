@@ -101,7 +101,7 @@ def load_point_files(spark: SparkSession, root: str, out: str | None = None) ->
     Returns the points table: line_id, set_id, file_name, line_no, vec.
     """
     base = _out(spark, "point_file_load", root, out)
-    checked = stable(_point_lines_checked(spark, root))
+    checked = _point_lines_checked(spark, root)  # re-read per output; lines are cheap to re-check
     good = checked.filter(F.col("reason") == "ok").select(
         "line_id", "set_id", "file_name", "line_no", strict_point_vector("line").alias("vec")
     )
@@ -143,7 +143,8 @@ def load_number_files(spark: SparkSession, root: str, out: str | None = None) ->
     """
     base = _out(spark, "number_file_load", root, out)
     toks = number_tokens(read_table(spark, root, "number_lines"), "line", ("line_id", "file_name"))
-    toks = stable(toks.withColumn("value", parse_plain_decimal("token")).withColumn("pos", F.col("pos").cast("int")))
+    # Both outputs re-read the raw lines: cheaper than materialising every token.
+    toks = toks.withColumn("value", parse_plain_decimal("token")).withColumn("pos", F.col("pos").cast("int"))
     write_table(toks.filter(F.col("value").isNull()).select("line_id", "pos", F.col("token").alias("text")),
                 f"{base}/quarantine")
     return write_table(toks.filter(F.col("value").isNotNull()).select("line_id", "pos", "file_name", "value"),

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +10,6 @@ from quarry.operators import numeric, sketches
 from quarry.sources.numbers import number_tokens
 from quarry.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 
 def _readings(spark: SparkSession, root: str) -> DataFrame:
     """Readings with repeated deliveries removed.
@@ -209,17 +205,14 @@ def number_file_profile(spark: SparkSession, root: str) -> DataFrame:
     """Distribution of the max-normalised valid numbers of the number files.
 
     Parses every line into the values table, with bad tokens set aside in a
-    quarantine (line_id, pos, text), then profiles the values; the count and
-    maximum are logged.
+    quarantine (line_id, pos, text), then profiles the values; every row
+    reports the count (``total``) and the maximum (``max_value``).
     """
     from quarry.plans.loads import load_number_files
     from quarry.session import table_dir
 
     vals = load_number_files(spark, root, table_dir(spark, "number_file_profile", root))
-    profile = numeric.value_probabilities(vals, "value")
-    head = vals.agg(F.count(F.lit(1)).alias("n"), F.max("value").alias("m")).first()
-    log.info("number files: %d numbers, maximum %s", head["n"], head["m"])
-    return profile
+    return numeric.value_probabilities(vals, "value")
 
 
 def number_file_profile_by_kind(spark: SparkSession, root: str) -> DataFrame:

@@ -83,11 +83,6 @@ def as_center_set(centers: "DataFrame | CenterSet") -> CenterSet:
     return centers if isinstance(centers, CenterSet) else CenterSet.from_df(centers)
 
 
-def center_lookup(centers: "DataFrame | CenterSet") -> kernels.CenterLookup:
-    """Per-group sorted center ids and matrices, for the task closures."""
-    return as_center_set(centers).lookup()
-
-
 def with_variants(points: DataFrame, centers: "DataFrame | CenterSet", keys: Sequence[str]) -> DataFrame:
     """Replicate points once per variant key of the centers (a no-op without variants)."""
     cs = as_center_set(centers)

@@ -210,3 +210,15 @@ def test_driver_merge_and_spark_aggregate_agree(spark, sf001, monkeypatch):
     for x, y in zip(a, b):
         assert x["center"] == pytest.approx(y["center"], abs=1e-9)
         assert x["objective"] == pytest.approx(y["objective"])
+
+
+def test_first_center_is_uniform_whatever_the_weights(spark):
+    """Weights 1, 1, 10: the first center is still each point one time in three."""
+    trials = 3000
+    rows = [(t * 10 + j, t, [float(j)], w) for t in range(trials) for j, w in enumerate([1, 1, 10])]
+    pts = spark.createDataFrame(rows, "point_id long, trial int, vec array<double>, weight long")
+    won = sampling.pick_rows(pts, None, ["trial"], "point_id", "vec", None, 42, "seed", 0)
+    assert len(won) == trials
+    for j in range(3):
+        share = sum(1 for r in won if r["point_id"] % 10 == j) / trials
+        assert abs(share - 1 / 3) < 4 * math.sqrt((1 / 3) * (2 / 3) / trials)

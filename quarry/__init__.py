@@ -13,4 +13,4 @@ The package is organised by layer:
 * ``quarry.streaming``  -- Structured Streaming versions of the incremental jobs.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

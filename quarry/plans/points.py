@@ -233,6 +233,22 @@ def update_centroids(spark: SparkSession, root: str) -> DataFrame:
     return out.select("set_id", "center_id", "center", "weight")
 
 
+UPDATE_CENTROIDS_SQL = f"""
+WITH a AS (
+  SELECT p.point_id, p.set_id, p.vec, p.weight,
+         arg_min(c.center_id, (list_distance(p.vec, c.center), c.center_id)) AS center_id
+  FROM ({_VALID}) p JOIN center_sets c USING (set_id)
+  GROUP BY p.point_id, p.set_id, p.vec, p.weight),
+e AS (SELECT set_id, center_id, weight, unnest(vec) AS x, generate_subscripts(vec, 1) AS i FROM a),
+s AS (SELECT set_id, center_id, i, sum(weight * x) AS sx FROM e GROUP BY ALL),
+w AS (SELECT set_id, center_id, sum(weight) AS w FROM a GROUP BY ALL),
+m AS (SELECT s.set_id, s.center_id, list(sx / w.w ORDER BY i) AS center
+      FROM s JOIN w USING (set_id, center_id) WHERE w.w > 0 GROUP BY ALL)
+SELECT c.set_id, c.center_id, coalesce(m.center, c.center) AS center, CAST(coalesce(w.w, 0) AS BIGINT) AS weight
+FROM center_sets c LEFT JOIN m USING (set_id, center_id) LEFT JOIN w USING (set_id, center_id)
+"""
+
+
 def _lloyd(spark: SparkSession, root: str, iters: int, carry: bool, trace: bool = False):
     pts = _stable_points(spark, root)
     res = clustering.lloyd(pts, given_centers(spark, root), iters, carry_previous=carry,

@@ -21,7 +21,7 @@ def duckdb_over(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
+def _norm(v, digits=None):
     if v is None:
         return None
     if isinstance(v, float):
@@ -29,18 +29,20 @@ def _norm(v):
             return "NaN"
         if math.isinf(v):
             return v
-        return round(v, 6) + 0.0
+        return (round(v, digits) if digits is not None else v) + 0.0
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(_norm(x, digits) for x in v)
     if isinstance(v, (pd.Timestamp, dt.datetime)):
         return v.replace(tzinfo=None) if v.tzinfo else v
     return v
 
 
 def rows_of(records, columns) -> list[tuple]:
-    return sorted((tuple(_norm(r[c]) for c in columns) for r in records), key=repr)
+    """Rows as tuples, ordered by their values rounded to 6 places (compared unrounded)."""
+    rows = [tuple(_norm(r[c]) for c in columns) for r in records]
+    return sorted(rows, key=lambda t: repr(_norm(t, 6)))
 
 
 def spark_rows(df) -> list[tuple]:

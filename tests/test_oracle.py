@@ -39,6 +39,7 @@ CASES = [
     (points.objective_by_source, points.OBJECTIVE_BY_SOURCE_SQL),
     (points.embeddings_objective, points.EMBEDDINGS_OBJECTIVE_SQL),
     (points.point_validation, points.POINT_VALIDATION_SQL),
+    (points.update_centroids, points.UPDATE_CENTROIDS_SQL),
     (loads.read_points, loads.READ_POINTS_SQL),
     (loads.point_file_audit, loads.POINT_FILE_AUDIT_SQL),
     (loads.point_file_load, loads.POINT_FILE_LOAD_SQL),

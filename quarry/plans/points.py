@@ -249,6 +249,48 @@ FROM center_sets c LEFT JOIN m USING (set_id, center_id) LEFT JOIN w USING (set_
 """
 
 
+def lloyd_steps_sql(iters: int, carry: bool) -> list[str]:
+    """DuckDB CTEs ``c0 .. c{iters}``: the given centers and the centers after each step."""
+    ctes = [f"p AS MATERIALIZED ({_VALID})",
+            "c0 AS MATERIALIZED (SELECT set_id, center_id, center FROM center_sets)"]
+    for t in range(1, iters + 1):
+        prev = f"c{t - 1}"
+        ctes.append(
+            f"a{t} AS MATERIALIZED (SELECT p.point_id, p.set_id, p.vec, p.weight, "
+            f"arg_min(c.center_id, (list_distance(p.vec, c.center), c.center_id)) AS center_id "
+            f"FROM p JOIN {prev} c USING (set_id) GROUP BY p.point_id, p.set_id, p.vec, p.weight)")
+        ctes.append(f"s{t} AS MATERIALIZED (SELECT set_id, center_id, i, sum(weight * x) AS sx FROM "
+                    f"(SELECT set_id, center_id, weight, unnest(vec) AS x, generate_subscripts(vec, 1) AS i FROM a{t}) "
+                    f"GROUP BY ALL)")
+        ctes.append(f"w{t} AS MATERIALIZED (SELECT set_id, center_id, sum(weight) AS w FROM a{t} GROUP BY ALL)")
+        value = "(pc.center[s.i] + s.sx) / w.w" if carry and t > 1 else "s.sx / w.w"
+        ctes.append(
+            f"m{t} AS MATERIALIZED (SELECT s.set_id, s.center_id, list({value} ORDER BY s.i) AS center "
+            f"FROM s{t} s JOIN w{t} w USING (set_id, center_id) JOIN {prev} pc USING (set_id, center_id) "
+            f"WHERE w.w > 0 GROUP BY ALL)")
+        ctes.append(
+            f"c{t} AS MATERIALIZED (SELECT c.set_id, c.center_id, coalesce(m.center, c.center) AS center "
+            f"FROM {prev} c LEFT JOIN m{t} m USING (set_id, center_id))")
+    return ctes
+
+
+def _objective_sql(step: int) -> str:
+    return (f"SELECT set_id, {step} AS step, avg(d) AS objective FROM (SELECT p.point_id, p.set_id, "
+            f"min(list_distance(p.vec, c.center)) AS d FROM p JOIN c{step} c USING (set_id) GROUP BY ALL) GROUP BY ALL")
+
+
+LLOYD_SQL = ("WITH " + ",\n".join(lloyd_steps_sql(5, False)) + f"""
+SELECT c.set_id, c.center_id, c.center, o.objective
+FROM c5 c LEFT JOIN ({_objective_sql(5)}) o USING (set_id)
+""")
+
+LLOYD_CARRY_PREVIOUS_SQL = ("WITH " + ",\n".join(lloyd_steps_sql(3, True))
+                            + "\nSELECT set_id, center_id, center FROM c3")
+
+LLOYD_OBJECTIVE_TRACE_SQL = ("WITH " + ",\n".join(lloyd_steps_sql(5, False)) + "\n"
+                             + "\nUNION ALL\n".join(_objective_sql(t) for t in range(6)))
+
+
 def _lloyd(spark: SparkSession, root: str, iters: int, carry: bool, trace: bool = False):
     pts = _stable_points(spark, root)
     res = clustering.lloyd(pts, given_centers(spark, root), iters, carry_previous=carry,

@@ -40,6 +40,9 @@ CASES = [
     (points.embeddings_objective, points.EMBEDDINGS_OBJECTIVE_SQL),
     (points.point_validation, points.POINT_VALIDATION_SQL),
     (points.update_centroids, points.UPDATE_CENTROIDS_SQL),
+    (points.lloyd, points.LLOYD_SQL),
+    (points.lloyd_carry_previous, points.LLOYD_CARRY_PREVIOUS_SQL),
+    (points.lloyd_objective_trace, points.LLOYD_OBJECTIVE_TRACE_SQL),
     (loads.read_points, loads.READ_POINTS_SQL),
     (loads.point_file_audit, loads.POINT_FILE_AUDIT_SQL),
     (loads.point_file_load, loads.POINT_FILE_LOAD_SQL),

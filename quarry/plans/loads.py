@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from quarry.functions.numbers import parse_plain_decimal
 from quarry.operators import coreset, text, vectors
 from quarry.plans.numbers import utc_day
+from quarry.plans.sql import tokens_sql
 from quarry.plans.points import CUTOFF, ITERS, K, N_PARTS, SEED
 from quarry.plans.points import points as valid_points_of
 from quarry.session import stable, table_dir
@@ -261,6 +262,12 @@ def corpus_load(spark: SparkSession, root: str) -> DataFrame:
     return load_corpus(spark, root)
 
 
+CORPUS_LOAD_SQL = f"""
+SELECT line_id AS doc_id, file_name, line_no, text, CAST(len({tokens_sql('text')}) AS BIGINT) AS n_tokens
+FROM (SELECT DISTINCT ON (line_id) * FROM corpus_lines)
+"""
+
+
 def write_corpus_word_count(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the corpus word count table and log the token and distinct-word totals."""
     from quarry.plans.words import corpus_word_counts

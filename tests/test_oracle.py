@@ -52,6 +52,7 @@ CASES = [
     (numbers.number_file_profile_by_kind, loads.NUMBER_FILE_PROFILE_BY_KIND_SQL),
     (numbers.read_numbers, loads.READ_NUMBERS_SQL),
     (loads.measurement_load, loads.MEASUREMENT_LOAD_SQL),
+    (loads.corpus_load, loads.CORPUS_LOAD_SQL),
     (loads.corpus_word_count, words.WORD_COUNT_SQL),
 ]
 

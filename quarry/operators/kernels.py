@@ -55,6 +55,9 @@ def _groups(batch: pa.RecordBatch, keys: Sequence[str]) -> list[tuple[tuple, np.
 
 def _matrix(vecs: pa.Array, idx: np.ndarray, dim: int) -> np.ndarray:
     taken = pc.take(vecs, pa.array(idx))
+    lengths = pc.list_value_length(taken).to_numpy(zero_copy_only=False)
+    if taken.null_count or (lengths != dim).any():
+        raise ValueError(f"every point must have {dim} coordinates, like its group's centers")
     return taken.flatten().to_numpy(zero_copy_only=False).reshape(len(idx), dim)
 
 

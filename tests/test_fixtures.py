@@ -222,3 +222,9 @@ def test_first_center_is_uniform_whatever_the_weights(spark):
     for j in range(3):
         share = sum(1 for r in won if r["point_id"] % 10 == j) / trials
         assert abs(share - 1 / 3) < 4 * math.sqrt((1 / 3) * (2 / 3) / trials)
+
+
+def test_unequal_lengths_are_an_error(spark):
+    pts = _points(spark, [(0, 0), (1, 2, 3)])
+    with pytest.raises(Exception, match="coordinates"):
+        vectors.assign_nearest(pts, _centers(spark, [(0, 0)])).collect()

@@ -15,6 +15,7 @@ import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
@@ -40,17 +41,19 @@ def build_lookup(rows: Sequence[tuple]) -> CenterLookup:
 
 
 def _groups(batch: pa.RecordBatch, keys: Sequence[str]) -> list[tuple[tuple, np.ndarray]]:
-    """Row indices of each distinct key tuple in the batch."""
+    """Row indices of each distinct key tuple in the batch (one factorize and one sort)."""
     if not keys:
         return [((), np.arange(batch.num_rows))]
     cols = [batch.column(k).to_numpy(zero_copy_only=False) for k in keys]
     if len(cols) == 1:
-        uniq, inv = np.unique(cols[0], return_inverse=True)
-        return [((u.item() if hasattr(u, "item") else u,), np.flatnonzero(inv == j)) for j, u in enumerate(uniq)]
-    stacked = np.stack([c.astype(np.int64) for c in cols], axis=1)
-    uniq, inv = np.unique(stacked, axis=0, return_inverse=True)
-    inv = inv.reshape(-1)
-    return [(tuple(int(x) for x in u), np.flatnonzero(inv == j)) for j, u in enumerate(uniq)]
+        codes, uniq = pd.factorize(cols[0])
+        values = [(u.item() if hasattr(u, "item") else u,) for u in uniq]
+    else:
+        codes, uniq = pd.factorize(pd.MultiIndex.from_arrays(cols))
+        values = [tuple(v.item() if hasattr(v, "item") else v for v in u) for u in uniq]
+    order = np.argsort(codes, kind="stable")
+    bounds = np.cumsum(np.bincount(codes, minlength=len(values)))[:-1]
+    return list(zip(values, np.split(order, bounds)))
 
 
 def _matrix(vecs: pa.Array, idx: np.ndarray, dim: int) -> np.ndarray:

@@ -42,14 +42,14 @@ class PerfectHash:
 
     def __init__(self, numbers: dict[bytes, int]):
         self._size = n = max(len(numbers), 1)
-        self._buckets = n // 4 + 1
+        self._buckets = n // 2 + 1
         self._shift = [0] * self._buckets
         self._slots: list[tuple[bytes | None, int]] = [(None, -1)] * n
         members: dict[int, list[tuple[int, bytes]]] = {}
         for key in numbers:
             h = xxhash.xxh3_64_intdigest(key)
             members.setdefault(h % self._buckets, []).append((h, key))
-        free = np.ones(n, bool)
+        free = bytearray(b"\1") * n
         single = []
         for bucket, keys in sorted(members.items(), key=lambda x: -len(x[1])):
             if len(keys) == 1:
@@ -58,14 +58,14 @@ class PerfectHash:
             shift = 1
             while True:
                 slots = [self._slot(h, shift) for h, _ in keys]
-                if len(set(slots)) == len(slots) and free[slots].all():
+                if all(free[slot] for slot in slots) and len(set(slots)) == len(slots):
                     break
                 shift += 1
             self._shift[bucket] = shift
             for slot, (_, key) in zip(slots, keys, strict=True):
-                free[slot] = False
+                free[slot] = 0
                 self._slots[slot] = (key, numbers[key])
-        for (bucket, key), slot in zip(single, np.flatnonzero(free).tolist(), strict=False):
+        for (bucket, key), slot in zip(single, (slot for slot in range(n) if free[slot]), strict=False):
             self._shift[bucket] = -slot
             self._slots[slot] = (key, numbers[key])
 
@@ -81,31 +81,40 @@ class PerfectHash:
 
 
 def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of ``word`` by merging the adjacent pair of lowest rank, leftmost first."""
-    parts: list[bytes | None] = [word[i : i + 1] for i in range(len(word))]
-    after = list(range(1, len(word) + 1))
-    before = list(range(-1, len(word) - 1))
-    end = len(word)
-    heap = [(rank, i, 2) for i in range(end - 1) if (rank := ranks.get(word[i : i + 2])) is not None]
+    """Token ids of ``word`` by merging the adjacent pair of lowest rank, leftmost first.
+
+    A heap entry is one number: rank, offset and joint length of a pair.
+    """
+    end, rank_of = len(word), ranks.get
+    bits = end.bit_length()
+    low = (1 << bits) - 1
+    # Parts are linked by their offsets: each ends where the next one starts.
+    stop = list(range(1, end + 1))
+    before = list(range(-1, end - 1))
+    heap = [(rank << bits | i) << bits | 2 for i in range(end - 1) if (rank := rank_of(word[i : i + 2])) is not None]
     heapq.heapify(heap)
+    pop, push = heapq.heappop, heapq.heappush
     while heap:
-        _, left, length = heapq.heappop(heap)
-        # An entry is stale once either of its parts has been merged away or has grown.
-        if parts[left] is None or (right := after[left]) == end or len(parts[left]) + len(parts[right]) != length:
+        entry = pop(heap)
+        left = entry >> bits & low
+        right = stop[left]
+        # Stale once the part has been merged away or the pair has another length.
+        if right < 0 or right == end or (last := stop[right]) - left != entry & low:
             continue
-        merged = parts[left] = parts[left] + parts[right]
-        parts[right] = None
-        after[left] = following = after[right]
-        if following < end:
-            before[following] = left
-            joined = merged + parts[following]
-            if (rank := ranks.get(joined)) is not None:
-                heapq.heappush(heap, (rank, left, len(joined)))
-        if (previous := before[left]) >= 0:
-            joined = parts[previous] + merged
-            if (rank := ranks.get(joined)) is not None:
-                heapq.heappush(heap, (rank, previous, len(joined)))
-    return [ranks[part] for part in parts if part is not None]
+        stop[left], stop[right] = last, -1
+        if last < end:
+            before[last] = left
+            following = stop[last]
+            if (rank := rank_of(word[left:following])) is not None:
+                push(heap, (rank << bits | left) << bits | following - left)
+        previous = before[left]
+        if previous >= 0 and (rank := rank_of(word[previous:last])) is not None:
+            push(heap, (rank << bits | previous) << bits | last - previous)
+    ids, at = [], 0
+    while at < end:
+        ids.append(ranks[word[at : stop[at]]])
+        at = stop[at]
+    return ids
 
 
 class ByteEncoder:

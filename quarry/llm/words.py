@@ -57,14 +57,16 @@ def blocks(text: str, size: int = 1 << 20) -> Iterator[str]:
 class WordMemory:
     """Maps words to results of ``compute``, called with lists of new words.
 
-    Holds at most ``limit`` words (beyond the words of one call); when full it
-    forgets all of them, so memory stays bounded and results never change.
+    Holds about ``limit`` words in two halves.  When the newer half is full the
+    older one is forgotten; words found there in the meantime have moved over.
+    So memory stays bounded, common words stay known and results never change.
     """
 
     def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = 600_000):
         self._compute = compute
-        self._limit = limit
+        self._half = limit // 2
         self._known: dict[str, object] = {}
+        self._older: dict[str, object] = {}
 
     def __call__(self, words: list[str]) -> list:
         known = self._known
@@ -72,10 +74,16 @@ class WordMemory:
             return [known[word] for word in words]
         except KeyError:
             pass
-        new = [word for word in set(words) if word not in known]
-        if len(known) + len(new) > self._limit:
-            known.clear()
-            new = list(set(words))
+        if len(known) >= self._half:
+            self._older, self._known = known, {}
+            known = self._known
+        older, new = self._older, []
+        for word in set(words):
+            if word not in known:
+                if word in older:
+                    known[word] = older[word]
+                else:
+                    new.append(word)
         known.update(zip(new, self._compute(new), strict=True))
         return [known[word] for word in words]
 

@@ -12,6 +12,7 @@ import heapq
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -181,9 +182,14 @@ def decode(ids: Column, ranks: str) -> Column:
 
     @arrow_udf("binary")
     def content(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = byte_encoder(ranks, SPLIT_PATTERN).ranks
-        token_of = {rank: token for token, rank in tokens.items()}.__getitem__
+        numbers = byte_encoder(ranks, SPLIT_PATTERN).ranks
+        tokens = np.empty(max(numbers.values()) + 1, object)
+        for token, number in numbers.items():
+            tokens[number] = token
         for arrays in batches:
-            yield pa.array([b"".join(map(token_of, value.as_py() or ())) for value in arrays], pa.binary())
+            values = arrays.values.to_numpy()
+            bounds = pairwise(arrays.offsets.to_numpy().tolist())
+            # A null's bounds enclose nothing.
+            yield pa.array([b"".join(tokens[values[start:end]].tolist()) for start, end in bounds], pa.binary())
 
     return content(ids)

@@ -128,7 +128,7 @@ def identify(rows: DataFrame, model: TrigramModel, strength: float = 5.0) -> Dat
 
     by_text = scored.select("_declared", "_suffix", "_host", "_domain", shares(F.col("_text")).alias("p"))
     sums = F.array(*[F.sum(F.col("p")[i]) for i in range(len(languages))]).alias("n")
-    everything = by_text.agg(sums).first()["n"] or [0.0] * len(languages)
+    everything = [n or 0.0 for n in by_text.agg(sums).first()["n"]]
     total = sum(everything) + len(languages)
     overall = F.array(*[F.lit((n + 1) / total) for n in everything])
 

@@ -7,10 +7,7 @@ from pyspark.sql import functions as F
 
 # A plain decimal: optional sign, digits with an optional fraction (or a
 # fraction alone), optional exponent.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
-# Non-numeric literals accepted by the lenient number reader, in any case.
-SPECIAL_NUMBER = r"^(?i)([+-]?(inf|infinity)|nan)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Characters that separate number tokens: space, tab, carriage return, line feed.
 WHITESPACE_RUN = r"[ \t\r\n]+"

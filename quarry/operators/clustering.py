@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from quarry.operators.sampling import seed_centers
-from quarry.operators.vectors import CenterSet, as_center_set, center_partials, center_totals
-from quarry.session import BROADCAST_ROW_LIMIT, stable
+from quarry.operators.vectors import CenterSet, as_center_set, center_totals
+from quarry.session import stable
 
 
 @dataclass
@@ -32,53 +32,13 @@ class StepStats:
     wdist: dict[tuple, float] = field(default_factory=dict)
     max_dist: dict[tuple, float] = field(default_factory=dict)
     sums: dict[tuple, np.ndarray] = field(default_factory=dict)
-    mass_f: dict[tuple, float] = field(default_factory=dict)
-
-
-# Most partial values (rows times coordinates) that the driver adds up itself
-# instead of running a shuffle aggregate.
-DRIVER_MERGE_LIMIT = 2_000_000
-
-
-def _merge_on_driver(points: DataFrame, cs: CenterSet, keys: Sequence[str], weight_col: str | None,
-                     vec_col: str) -> StepStats | None:
-    """Add up the per-task partial rows on the driver when their count is provably small.
-
-    A task emits at most one row per center, so the rows are bounded by
-    tasks x centers; beyond DRIVER_MERGE_LIMIT values the caller aggregates in Spark.
-    """
-    partial = center_partials(points, cs, keys, weight_col, vec_col)
-    tasks = partial.rdd.getNumPartitions()
-    if tasks * len(cs.rows) * (cs.dim() + 6) > DRIVER_MERGE_LIMIT:
-        return None
-    st = StepStats()
-    for r in partial.collect():
-        key = (tuple(r[k] for k in cs.keys), int(r["center_id"]))
-        s = np.asarray(r["s"], dtype=np.float64)
-        if key in st.n:
-            st.n[key] += int(r["n"])
-            st.mass_f[key] += r["w"]
-            st.sum_dist[key] += r["d"]
-            st.wdist[key] += r["wd"]
-            st.max_dist[key] = max(st.max_dist[key], r["dmax"])
-            st.sums[key] = st.sums[key] + s
-        else:
-            st.n[key], st.mass_f[key], st.sum_dist[key] = int(r["n"]), r["w"], r["d"]
-            st.wdist[key], st.max_dist[key], st.sums[key] = r["wd"], r["dmax"], s
-    st.mass = {k: int(round(v)) for k, v in st.mass_f.items()}
-    return st
 
 
 def measure(points: DataFrame, cs: CenterSet, keys: Sequence[str], weight_col: str | None,
             vec_col: str = "vec", sums: bool = True) -> StepStats:
     """One pass: per center, the totals of the points nearest it (one Spark job)."""
-    merged = _merge_on_driver(points, cs, keys, weight_col, vec_col)
-    if merged is not None:
-        return merged
     tot = center_totals(points, cs, keys, weight_col, vec_col, sums=sums)
-    rows = tot.limit(BROADCAST_ROW_LIMIT + 1).collect()
-    if len(rows) > BROADCAST_ROW_LIMIT:
-        raise ValueError("too many centers")
+    rows = tot.collect()  # at most one row per given center
     dim = cs.dim()
     st = StepStats()
     if not rows:
@@ -210,19 +170,20 @@ def final_stats(points: DataFrame, centers: "DataFrame | CenterSet", keys: Seque
 def weighted_clustering(points: DataFrame, k: int, iters: int, keys: Sequence[str] = ("set_id",),
                         weight_col: str | None = "weight", seed: int = 42, id_col: str = "point_id",
                         vec_col: str = "vec", carry_previous: bool = False, stream: str = "seed",
-                        checkpoint: bool = True) -> DataFrame:
+                        checkpoint: bool = True, k_col: str | None = None) -> DataFrame:
     """Seeding by weight times distance, then ``iters`` weighted Lloyd steps, per group.
 
     Returns, per final center: keys, center_id, center, n (points nearest
     it), mass (their total weight), sum_dist, wdist, max_dist and the group's
-    unweighted mean distance ``objective``.  About k + iters + 1 passes.
+    unweighted mean distance ``objective``.  With ``k_col`` a group has its own
+    number of centers (at most ``k``).  About k + iters + 1 passes.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     if iters < 0:
         raise ValueError("iters must be at least 0")
     pts = stable(points) if checkpoint else points
-    seeds = seed_centers(pts, k, keys, weight_col, seed, id_col, vec_col, stream, checkpoint=False,
-                         as_set=True)
+    seeds = seed_centers(pts, k, keys, weight_col, seed, id_col, vec_col, stream, k_col,
+                         checkpoint=False, as_set=True)
     centers = lloyd(pts, seeds, iters, keys, weight_col, carry_previous, vec_col, checkpoint=False).centers
     return final_stats(pts, centers, keys, weight_col, vec_col)

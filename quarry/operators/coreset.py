@@ -20,14 +20,9 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from quarry.functions.random import keyed_uniform
-from quarry.operators import kernels
 from quarry.operators.clustering import final_stats, lloyd, weighted_clustering
 from quarry.operators.sampling import assign_parts, seed_centers
 from quarry.session import collect_small, stable
@@ -67,10 +62,6 @@ def build_coreset(points: DataFrame, k: int, n_parts: int, iters: int, seed: int
     )
 
 
-# Largest coreset group (k * n_parts rows) clustered inside one task.
-GROUP_ROWS_LIMIT = 200_000
-
-
 def coreset_rows(coreset: DataFrame, k: "int | str") -> DataFrame:
     """Give each coreset row a unique long id (part * k + center_id) for keyed draws.
 
@@ -81,63 +72,17 @@ def coreset_rows(coreset: DataFrame, k: "int | str") -> DataFrame:
     return coreset.withColumn("row_id", (F.col("part").cast("long") * kc + F.col("center_id")).cast("long"))
 
 
-def _cluster_in_groups(rows: DataFrame, k: int, iters: int, seed: int, keys: Sequence[str],
-                       carry_previous: bool, k_col: str | None) -> DataFrame:
-    """Cluster each group of coreset rows inside one task (groups of bounded size).
-
-    Keyed uniforms for draws 0..k-1 are computed in the JVM and passed in,
-    so the result is the one the distributed path gives.
-    """
-    us = F.array(*[keyed_uniform(seed, "coreset", i, "row_id") for i in range(k)]).alias("_u")
-    kcol = F.col(k_col) if k_col else F.lit(k)
-    data = rows.select(*keys, "row_id", "vec", F.col("weight").cast("double").alias("weight"), us,
-                       kcol.cast("int").alias("_k"))
-    key_fields = [rows.schema[c] for c in keys]
-    out_schema = T.StructType(
-        key_fields
-        + [T.StructField("center_id", T.IntegerType()), T.StructField("center", T.ArrayType(T.DoubleType())),
-           T.StructField("n", T.LongType()), T.StructField("mass", T.LongType()),
-           T.StructField("sum_dist", T.DoubleType()), T.StructField("wdist", T.DoubleType()),
-           T.StructField("max_dist", T.DoubleType()), T.StructField("objective", T.DoubleType())]
-    )
-    names = list(keys)
-    cluster = kernels.cluster_group  # bound here so the task closure carries the kernel itself
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("row_id")
-        x = np.stack(pdf["vec"].to_numpy()).astype(np.float64)
-        u = np.stack(pdf["_u"].to_numpy()).astype(np.float64)
-        w = pdf["weight"].to_numpy(dtype=np.float64)
-        centers, st = cluster(x, w, u, int(pdf["_k"].iloc[0]), iters, carry_previous)
-        objective = st["sum_dist"].sum() / st["n"].sum()
-        out = {c: [pdf[c].iloc[0]] * len(centers) for c in names}
-        out.update(center_id=np.arange(len(centers), dtype=np.int32), center=[c.tolist() for c in centers],
-                   n=st["n"], mass=np.rint(st["mass"]).astype(np.int64), sum_dist=st["sum_dist"],
-                   wdist=np.where(st["n"] > 0, st["wdist"], np.nan),
-                   max_dist=st["max_dist"], objective=[objective] * len(centers))
-        return pd.DataFrame(out)
-
-    return data.groupBy(*keys).applyInPandas(run, out_schema)
-
-
 def cluster_coreset(coreset: DataFrame, k: int, iters: int, seed: int = 42, keys: Sequence[str] = ("set_id",),
                     local_k: "int | str | None" = None, carry_previous: bool = False,
-                    n_parts: int | None = None, k_col: str | None = None) -> DataFrame:
+                    k_col: str | None = None) -> DataFrame:
     """Round 2: weighted clustering of the coreset rows into at most k centers per group.
 
-    When a group can hold at most ``GROUP_ROWS_LIMIT`` rows (k local centers
-    times ``n_parts``) it is clustered inside one task in a single job;
-    otherwise the distributed clustering runs over the coreset.  Both give
-    the same draws.  Returns keys, center_id, center, weight (total coreset
+    ``k_col`` names a column with each group's own k (at most ``k``).  Returns keys, center_id, center, weight (total coreset
     weight nearest it), n and the group's coreset objective.
     """
     rows = coreset_rows(coreset, local_k or k)
-    lk = local_k if isinstance(local_k, int) else k
-    if n_parts is not None and lk * n_parts <= GROUP_ROWS_LIMIT:
-        out = _cluster_in_groups(rows, k, iters, seed, keys, carry_previous, k_col)
-    else:
-        out = weighted_clustering(rows, k, iters, keys, "weight", seed, "row_id", "vec", carry_previous,
-                                  stream="coreset", checkpoint=False)
+    out = weighted_clustering(rows, k, iters, keys, "weight", seed, "row_id", "vec", carry_previous,
+                              stream="coreset", checkpoint=False, k_col=k_col)
     return out.withColumn("weight", F.col("mass"))
 
 
@@ -166,7 +111,7 @@ def coreset_kmedian(points: DataFrame, k: int, n_parts: int, iters: int, seed: i
     coreset = stable(build_coreset(pts, k, n_parts, iters, seed, keys, id_col, vec_col, carry_previous,
                                    checkpoint=False))
     t1 = time.perf_counter()
-    final = cluster_coreset(coreset, k, iters, seed, keys, k, carry_previous, n_parts=n_parts)
+    final = cluster_coreset(coreset, k, iters, seed, keys, k, carry_previous)
     t2 = time.perf_counter()
     stats = final_stats(pts, final.select(*keys, "center_id", "center"), keys, None, vec_col)
     t3 = time.perf_counter()
@@ -205,6 +150,6 @@ def coreset_kmedian_sweep(points: DataFrame, ks: Sequence[int], n_parts: int, it
                                             F.col("n").alias("weight"))
     )
     gkeys = [*keys, "k"]
-    final = collect_small(cluster_coreset(coreset, kmax, iters, seed, gkeys, "k", n_parts=n_parts, k_col="k"))
+    final = collect_small(cluster_coreset(coreset, kmax, iters, seed, gkeys, "k", k_col="k"))
     scored = final_stats(pts, final.select(*gkeys, "center_id", "center"), keys, None, vec_col)
     return scored.select(*keys, "k", "center_id", "center", F.col("n").alias("n_served"), "objective")

@@ -183,7 +183,7 @@ def partial_sum_batches(lookup: CenterLookup, keys: Sequence[str], vec_col: str,
 
 def race_batches(lookup: CenterLookup | None, keys: Sequence[str], id_col: str, vec_col: str,
                  weight_col: str | None, u_col: str, k_col: str | None, step: int, schema: pa.Schema):
-    """mapInArrow body: per batch and group, the row with the smallest race key.
+    """mapInArrow body: per task and group, the row with the smallest (race key, id).
 
     Without centers the key is the uniform ``u`` itself (a uniform pick);
     with centers it is -ln(u) / (w * d), d the distance to the nearest
@@ -191,8 +191,7 @@ def race_batches(lookup: CenterLookup | None, keys: Sequence[str], id_col: str,
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out: dict[str, list] = {k: [] for k in keys}
-        out.update({id_col: [], "_key": [], vec_col: []})
+        best: dict[tuple, tuple[float, int, list[float]]] = {}
         for batch in batches:
             vecs = batch.column(vec_col)
             u = batch.column(u_col).to_numpy(zero_copy_only=False)
@@ -216,57 +215,15 @@ def race_batches(lookup: CenterLookup | None, keys: Sequence[str], id_col: str,
                     mass = w * d
                     with np.errstate(divide="ignore"):
                         score = np.where(mass > 0, -np.log(u[idx]) / np.where(mass > 0, mass, 1.0), np.inf)
-                j = int(np.argmin(score))
+                j = int(np.lexsort((ids[idx], score))[0]) if len(idx) > 1 else 0
                 if not np.isfinite(score[j]):
                     continue
-                for k, v in zip(keys, key):
-                    out[k].append(v)
-                out[id_col].append(int(ids[idx[j]]))
-                out["_key"].append(float(score[j]))
-                out[vec_col].append(pc.take(vecs, pa.array([idx[j]])).to_pylist()[0])
+                found = (float(score[j]), int(ids[idx[j]]))
+                if key not in best or found < best[key][:2]:
+                    best[key] = (*found, pc.take(vecs, pa.array([idx[j]])).to_pylist()[0])
+        out: dict[str, list] = {k: [key[i] for key in best] for i, k in enumerate(keys)}
+        for i, name in enumerate(("_key", id_col, vec_col)):
+            out[name] = [found[i] for found in best.values()]
         yield pa.RecordBatch.from_pydict(out, schema=schema)
 
     return run
-
-
-def cluster_group(x: np.ndarray, w: np.ndarray, u: np.ndarray, k: int, iters: int,
-                  carry: bool = False) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """Seeding by weight times distance and ``iters`` weighted Lloyd steps on one small group.
-
-    ``u[:, i]`` is the keyed uniform of each row for draw i, so the draws are
-    the ones the distributed path makes.  Returns the centers and, per
-    center, n, mass, sum_dist, wdist and max_dist of the rows nearest it.
-    """
-    chosen = [int(np.argmin(u[:, 0]))]
-    dmin = nearest(x, x[chosen])[1]
-    for i in range(1, k):
-        mass = w * dmin
-        pos = mass > 0
-        if not pos.any():
-            break
-        with np.errstate(divide="ignore"):
-            score = np.where(pos, -np.log(u[:, i]) / np.where(pos, mass, 1.0), np.inf)
-        j = int(np.argmin(score))
-        chosen.append(j)
-        dmin = np.minimum(dmin, nearest(x, x[[j]])[1])
-    centers = x[chosen].copy()
-    for t in range(1, iters + 1):
-        arg, _ = nearest(x, centers)
-        moved = centers.copy()
-        for j in range(len(centers)):
-            sel = arg == j
-            total = w[sel].sum()
-            if total > 0:
-                s = (w[sel, None] * x[sel]).sum(axis=0)
-                moved[j] = (centers[j] + s) / total if carry and t > 1 else s / total
-        centers = moved
-    arg, d = nearest(x, centers)
-    m = len(centers)
-    stats = {
-        "n": np.bincount(arg, minlength=m).astype(np.int64),
-        "mass": np.bincount(arg, weights=w, minlength=m),
-        "sum_dist": np.bincount(arg, weights=d, minlength=m),
-        "wdist": np.bincount(arg, weights=w * d, minlength=m),
-        "max_dist": np.array([d[arg == j].max() if (arg == j).any() else np.nan for j in range(m)]),
-    }
-    return centers, stats

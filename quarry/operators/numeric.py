@@ -12,14 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import normalized_key
-from quarry.session import is_small
 
 
 def _with_scalars(df: DataFrame, scalars: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     if not keys:
         return df.crossJoin(F.broadcast(scalars))  # one row by construction
-    if is_small(scalars):
-        scalars = F.broadcast(scalars)
     return df.join(scalars, list(keys))
 
 
@@ -76,15 +73,12 @@ def value_probabilities(df: DataFrame, col: str, *keys: str, normalize: bool = T
     Returns ``keys..., normalized, n, probability, max_value, total``.  A group
     whose maximum is 0, or that has no values, gives no rows.
     """
-    vals = df.filter(F.col(col).isNotNull()).select(*keys, col)
-    stats = vals.groupBy(*keys).agg(F.max(col).alias("max_value"), F.count(F.lit(1)).alias("total")) \
-        if keys else vals.agg(F.max(col).alias("max_value"), F.count(F.lit(1)).alias("total"))
+    vals = df.filter(F.col(col).isNotNull()).groupBy(*keys, col).agg(F.count(F.lit(1)).alias("_n"))
+    stats = vals.groupBy(*keys).agg(F.max(col).alias("max_value"), F.sum("_n").alias("total"))
     stats = stats.filter((F.col("total") > 0) & (F.col("max_value") != 0))
     joined = _with_scalars(vals, stats, keys)
     v = F.col(col) / F.col("max_value") if normalize else F.col(col)
-    counted = joined.groupBy(*keys, v.alias("normalized"), "max_value", "total").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    counted = joined.groupBy(*keys, v.alias("normalized"), "max_value", "total").agg(F.sum("_n").alias("n"))
     return counted.select(
         *keys, "normalized", "n", (F.col("n") / F.col("total")).alias("probability"),
         "max_value", "total",

@@ -37,10 +37,6 @@ def _weight(weight_col: str | None) -> Column:
     return F.col(weight_col).cast("double") if weight_col else F.lit(1.0)
 
 
-# Most per-task candidate rows that the driver compares itself.
-DRIVER_PICK_LIMIT = 200_000
-
-
 def pick_rows(points: DataFrame, centers: "DataFrame | CenterSet | None", keys: Sequence[str], id_col: str, vec_col: str,
               weight_col: str | None, seed: int, stream: str, step: int, k_col: str | None = None) -> list[Row]:
     """Per group, the winner of one draw: returns Rows of keys, id, vec.
@@ -61,16 +57,8 @@ def pick_rows(points: DataFrame, centers: "DataFrame | CenterSet | None", keys:
     body = kernels.race_batches(lookup, list(keys), id_col, vec_col, weight_col, "_u", k_col, step,
                                 to_arrow_schema(out_schema))
     partial = pts.mapInArrow(body, out_schema)
-    if lookup is not None and partial.rdd.getNumPartitions() * len(lookup) <= DRIVER_PICK_LIMIT:
-        # Few candidates (one per task and group): pick the winners on the driver.
-        winners: dict[tuple, Row] = {}
-        for r in partial.collect():
-            g = tuple(r[k] for k in keys)
-            if g not in winners or (r["_key"], r[id_col]) < (winners[g]["_key"], winners[g][id_col]):
-                winners[g] = r
-        out = Row(*keys, id_col, vec_col)
-        return [out(*[r[k] for k in keys], r[id_col], r[vec_col]) for r in winners.values()]
-    best = F.min_by(F.struct(id_col, vec_col), "_key").alias("_w")
+    # Ties in the race go to the smallest id, so the winner never depends on task order.
+    best = F.min_by(F.struct(id_col, vec_col), F.struct("_key", id_col)).alias("_w")
     agg = partial.groupBy(*keys).agg(best) if keys else partial.agg(best)
     return [r for r in agg.select(*keys, f"_w.{id_col}", f"_w.{vec_col}").collect() if r[id_col] is not None]
 

@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import normalized_key
-from quarry.session import is_small, stable
 
 
 def approx_distinct(df: DataFrame, col: str, *keys: str, rsd: float = 0.01, out: str = "n_distinct_est") -> DataFrame:
@@ -25,85 +22,40 @@ def approx_distinct(df: DataFrame, col: str, *keys: str, rsd: float = 0.01, out:
     return df.groupBy(*keys).agg(agg) if keys else df.agg(agg)
 
 
-def approx_quantiles(df: DataFrame, col: str, probs: list[float], *keys: str, accuracy: int = 10_000,
-                     exact_below: int = 1_000) -> DataFrame:
-    """Exact count ``n`` and quantiles ``q0..`` of ``col`` per group, with rank error at most 1%.
-
-    Large groups use ``percentile_approx``: a mergeable summary per task, rank
-    error at most n / accuracy, answering the value at rank ceil(q * n), which
-    is within one rank and so within 1% once n >= 100.  Groups of at most
-    ``exact_below`` values (a bounded size) take the value at the nearest rank
-    round(q * n) from their sorted values instead.
-    """
-    v = F.col(col)
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")) if keys else df.agg(F.count(F.lit(1)).alias("n"))
-    small = F.col("n") <= exact_below
-    if keys:
-        joined = df.select(*keys, col).join(F.broadcast(counts) if is_small(counts) else counts, list(keys))
-    else:
-        joined = df.select(col).crossJoin(F.broadcast(counts))
-    exact = joined.filter(small).groupBy(*keys, "n").agg(F.sort_array(F.collect_list(v)).alias("_v"))
-    exact = exact.select(*keys, "n", *[
-        F.element_at("_v", F.greatest(F.lit(1), F.least(F.col("n"), F.round(F.lit(q) * F.col("n")))).cast("int"))
-        .alias(f"q{i}") for i, q in enumerate(probs)])
-    approx = joined.filter(~small).groupBy(*keys, "n").agg(F.percentile_approx(v, list(probs), accuracy).alias("_q"))
-    approx = approx.select(*keys, "n", *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
-    return exact.unionByName(approx)
+# Ranks asked of the quantile summary, in thousandths.
+GRID = 1000
 
 
-def _misra_gries(capacity: int):
-    """Per-task Misra-Gries summary of a ``word`` column (at most ``capacity`` rows).
+def approx_quantiles(df: DataFrame, col: str, probs: list[float], *keys: str, accuracy: int = 10_000) -> DataFrame:
+    """Exact count ``n`` and quantiles ``q0..`` of ``col`` per group, with rank error at most 1%.
 
-    Each surviving count is a lower bound of the task's true count and
-    undercounts by at most (task tokens) / (capacity + 1).  The task's token
-    total is emitted as one extra row with a null word.
+    One mergeable summary per group answers a grid of ranks.  A quantile takes
+    the grid entry nearest to the middle of its rank round(q * n), so the same
+    rule holds for groups of any size.
     """
-
-    def shrink(counts: pd.Series) -> pd.Series:
-        if len(counts) <= capacity:
-            return counts
-        cut = counts.nlargest(capacity + 1).iloc[-1]
-        counts = counts - cut
-        return counts[counts > 0]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            vc = pdf["word"].value_counts()
-            counts = vc if counts.empty else counts.add(vc, fill_value=0).astype("int64")
-            counts = shrink(counts)
-        out = pd.DataFrame({"word": counts.index.astype(object), "n": counts.values.astype("int64")})
-        yield pd.concat([out, pd.DataFrame({"word": [None], "n": [total]})], ignore_index=True)
-
-    return run
+    grid = [i / GRID for i in range(GRID + 1)]
+    summary = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx(F.col(col), grid, accuracy).alias("_grid")
+    )
+    rank = lambda q: F.greatest(F.round(F.lit(q) * F.col("n")), F.lit(1.0))
+    at = lambda q: F.round(F.lit(GRID) * (rank(q) - 0.5) / F.col("n")).cast("int")
+    return summary.select(*keys, "n", *[F.get("_grid", at(q)).alias(f"q{i}") for i, q in enumerate(probs)])
 
 
 def heavy_hitters(tokens: DataFrame, support: float = 0.001, tolerance: float = 0.0005, word_col: str = "word") -> DataFrame:
     """Words making up at least ``support`` of all tokens, with estimated counts.
 
-    One pass: every task reduces its tokens to a Misra-Gries summary of
-    ``ceil(1/tolerance)`` counters; summaries are summed by word (mergeable,
-    so the undercount of a word is at most T/(capacity+1) <= tolerance*T in
-    total, T the token count).  Guarantees: every word with a true count of at
-    least support*T is reported, none below (support-tolerance)*T is, and
-    ``n_est`` is within tolerance*T/2 of the true count.
+    One pass with a frequent-items sketch per task.  Its counts never fall below
+    the true ones and exceed them by at most ``tolerance`` of all tokens, so no
+    frequent word is missed and none below (support - tolerance) is reported.
     """
-    if not 0 < tolerance <= support:
-        raise ValueError("need 0 < tolerance <= support")
-    capacity = math.ceil(1.0 / tolerance)
-    summaries = tokens.select(F.col(word_col).alias("word")).mapInPandas(
-        _misra_gries(capacity), "word string, n long"
-    )
-    # The merged summaries hold at most capacity words per task; materialise
-    # them once so the token total and the counts come from a single pass.
-    merged = stable(summaries.groupBy("word").agg(F.sum("n").alias("n")))
-    total = merged.filter(F.col("word").isNull()).select(F.col("n").alias("_t"))
-    slack = F.col("_t") / F.lit(capacity + 1)
-    return (
-        merged.filter(F.col("word").isNotNull())
-        .crossJoin(F.broadcast(total))
-        .filter(F.col("n") >= F.lit(support) * F.col("_t") - slack)
-        .select("word", F.round(F.col("n") + slack / 2).cast("long").alias("n_est"))
+    if not 0 < tolerance < support:
+        raise ValueError("need 0 < tolerance < support")
+    # The sketch errs by up to 3.5 / items of all tokens.
+    items = math.ceil(4 / tolerance)
+    most = math.ceil(1 / (support - tolerance))
+    sketch = tokens.agg(
+        F.count(word_col).alias("_t"), F.expr(f"approx_top_k(`{word_col}`, {most}, {items})").alias("_top")
     )
+    found = sketch.select("_t", F.inline("_top").alias("word", "n_est"))
+    return found.filter(F.col("n_est") >= F.lit(support) * F.col("_t")).select("word", F.col("n_est").cast("long"))

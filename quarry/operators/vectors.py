@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from quarry.functions.vectors import euclidean
 from quarry.operators import kernels
-from quarry.session import BROADCAST_ROW_LIMIT, is_small
+from quarry.session import BROADCAST_ROW_LIMIT
 
 CENTER_COLS = ("center_id", "center")
 
@@ -35,10 +35,6 @@ def center_keys(centers: DataFrame) -> list[str]:
     return [c for c in centers.columns if c not in CENTER_COLS]
 
 
-def _small(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if is_small(df) else df
-
-
 @dataclass
 class CenterSet:
     """A small set of centers held on the driver: at most k per group.
@@ -99,7 +95,7 @@ def with_variants(points: DataFrame, centers: "DataFrame | CenterSet", keys: Seq
 def center_distances(points: DataFrame, centers: DataFrame, keys: Sequence[str] = ("set_id",), vec_col: str = "vec") -> DataFrame:
     """One row per point and center of its group, with the Euclidean ``dist``."""
     c = centers.withColumnRenamed("center", "_center")
-    joined = points.join(_small(c), list(keys)) if keys else points.crossJoin(F.broadcast(c))
+    joined = points.join(c, list(keys)) if keys else points.crossJoin(F.broadcast(c))
     return joined.withColumn("dist", euclidean(vec_col, "_center")).drop("_center")
 
 

@@ -20,10 +20,10 @@ from quarry.operators import coreset, text, vectors
 from quarry.plans.numbers import utc_day
 from quarry.plans.sql import tokens_sql
 from quarry.plans.points import CUTOFF, ITERS, K, N_PARTS, SEED
-from quarry.plans.points import points as valid_points_of
+from quarry.plans.points import point_rows, points as valid_points_of
 from quarry.session import stable, table_dir
 from quarry.sources.numbers import number_tokens
-from quarry.sources.points import classify_points, parse_point_line, point_line_problem, strict_point_vector, with_set_dim
+from quarry.sources.points import classify_points, earliest, parse_point_line, point_line_problem, strict_point_vector, with_set_dim
 from quarry.sources.tables import append_new, read_table, table_exists, write_table
 
 log = logging.getLogger(__name__)
@@ -99,7 +99,8 @@ FROM ({_POINT_REASON_SQL}) GROUP BY 1
 def load_point_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write valid point lines as a points table partitioned by set, bad lines to quarantine.
 
-    Returns the points table: line_id, set_id, file_name, line_no, vec.
+    The counts per file go to the table ``report``.  Returns the points table:
+    line_id, set_id, file_name, line_no, vec.
     """
     base = _out(spark, "point_file_load", root, out)
     checked = _point_lines_checked(spark, root)  # re-read per output; lines are cheap to re-check
@@ -109,8 +110,7 @@ def load_point_files(spark: SparkSession, root: str, out: str | None = None) ->
     bad = checked.filter(F.col("reason") != "ok").select("line_id", "set_id", "file_name", "line_no", "line", "reason")
     write_table(bad, f"{base}/quarantine")
     table = write_table(good, f"{base}/points", partition_by=["set_id"])
-    audit = point_file_audit(spark, root)
-    log.info("point files loaded: %s", [r.asDict() for r in audit.collect()])
+    write_table(point_file_audit(spark, root), f"{base}/report")
     return table.select("line_id", "set_id", "file_name", "line_no", "vec")
 
 
@@ -223,7 +223,9 @@ def load_measurements(spark: SparkSession, root: str, out: str | None = None) ->
     """
     path = f"{_out(spark, 'measurement_load', root, out)}/readings"
     m = read_table(spark, root, "measurements")
+    # Spread by day and id, a task writes few days and a busy day has many writers.
     clean = m.distinct().withColumn("day", utc_day("measured_at"))
+    clean = clean.repartition("day", F.pmod(F.xxhash64("measure_id"), F.lit(16)))
     table = write_table(clean, path, partition_by=["day"])
     report = LoadReport(m.count(), table.count())
     log.info("readings loaded: %d rows in, %d kept, %d repeats dropped",
@@ -329,8 +331,10 @@ def score_points(spark: SparkSession, root: str, model_path: str | None = None,
     if not table_exists(spark, path):
         fit_model(spark, root).collect()
     cs = vectors.CenterSet.from_df(spark.read.parquet(path).select("set_id", "center_id", "center"))
-    new = valid_points_of(spark, root).filter(F.col("observed_at") >= F.lit(cutoff)).select("point_id", "set_id", "vec")
-    return vectors.assign_nearest(new, cs).select("point_id", "set_id", "center_id", "dist")
+    # Deliveries of a point share its date.  Repeats go after labelling, on slim rows.
+    new = point_rows(spark, root).filter(F.col("observed_at") >= F.lit(cutoff))
+    labelled = vectors.assign_nearest(new.select("point_id", "set_id", "vec", "ingested_at"), cs).drop("vec")
+    return earliest(labelled).select("point_id", "set_id", "center_id", "dist")
 
 
 def score_with_model(spark: SparkSession, root: str) -> DataFrame:

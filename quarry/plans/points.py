@@ -181,13 +181,15 @@ def sampled_kmedian_objective(spark: SparkSession, root: str) -> DataFrame:
 
     Sets with fewer than 20,000 valid points are scored in full.  The sample
     is a keyed uniform of the point_id, so it is repeatable and independent
-    of partitioning.
+    of partitioning.  Sets are counted on slim rows; only the sample is scored.
     """
-    a = _assigned(spark, root).withColumn("_u", keyed_uniform(SEED, "sample", 0, "point_id"))
-    sizes = a.groupBy("set_id").agg(F.count(F.lit(1)).alias("_size"))
-    kept = a.join(F.broadcast(sizes), "set_id").filter(
-        (F.col("_size") < SAMPLE_MIN_SET) | (F.col("_u") < SAMPLE_FRACTION)
+    rows = point_rows(spark, root)
+    sizes = rows.select("set_id", "point_id").distinct().groupBy("set_id").agg(F.count(F.lit(1)).alias("_size"))
+    sampled = keyed_uniform(SEED, "sample", 0, "point_id") < SAMPLE_FRACTION
+    some = rows.select("point_id", "set_id", "vec", "ingested_at").join(sizes, "set_id").filter(
+        (F.col("_size") < SAMPLE_MIN_SET) | sampled
     )
+    kept = earliest(vectors.assign_nearest(some.drop("_size"), given_centers(spark, root)).drop("vec"))
     return kept.groupBy("set_id").agg(F.count(F.lit(1)).alias("n_sample"), F.avg("dist").alias("objective_est"))
 
 
@@ -365,7 +367,7 @@ def cluster_coreset(spark: SparkSession, root: str) -> DataFrame:
     """Round 2: the weighted coreset of each set clustered into eight centers."""
     cs = stable(coreset.build_coreset(stable(_unit_points(spark, root)), K, N_PARTS, ITERS, SEED,
                                       checkpoint=False))
-    out = coreset.cluster_coreset(cs, K, ITERS, SEED, n_parts=N_PARTS)
+    out = coreset.cluster_coreset(cs, K, ITERS, SEED)
     return out.select("set_id", "center_id", "center", "weight")
 
 

@@ -1,9 +1,8 @@
-"""Session helpers: where durable intermediate data goes, and small-side checks."""
+"""Session helpers: where durable intermediate data goes."""
 
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,25 +33,24 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+# Raised only when saved tables or stream state change their layout.
+STATE_LAYOUT = 1
+
+
 def table_dir(spark: SparkSession, name: str, source: str) -> str:
     """A durable folder for table ``name`` derived from input ``source``.
 
     Written tables live next to the checkpoints, in the folder shared by the
-    cluster; the input path is hashed into the name so that jobs over
-    different inputs never mix their outputs, and the package version is
-    part of the path so that a new release never resumes from state laid
-    out by an older one.
+    cluster.  The input's URI as given is hashed into the name, so jobs over
+    different inputs never mix and a restart finds its state again from any
+    working directory, session or release.
     """
-    from quarry import __version__
-
-    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return f"{base.rstrip('/')}/quarry-tables-{__version__}/{name}/{tag}"
-
-
-def is_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``limit`` rows (reads at most limit+1 rows)."""
-    return df.limit(limit + 1).count() <= limit
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        # Spark puts each session's checkpoints into a folder of its own below the one set.
+        base = checkpoint_dir(spark).rstrip("/").rsplit("/", 1)[0]
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{base.rstrip('/')}/quarry-tables-{STATE_LAYOUT}/{name}/{tag}"
 
 
 def stable(df: DataFrame) -> DataFrame:

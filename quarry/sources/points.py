@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from quarry.functions.numbers import PLAIN_DECIMAL, parse_plain_decimal
 from quarry.functions.vectors import vector_problem
-from quarry.session import is_small
 
 # Literal spellings of non-finite coordinates that the strict point parser
 # accepts, exactly as Java's Double.parseDouble writes them.
@@ -76,11 +75,8 @@ def read_points(spark: SparkSession, path: str) -> DataFrame:
 
 
 def with_set_dim(points: DataFrame, point_sets: DataFrame) -> DataFrame:
-    """Attach each set's expected dimension; the catalogue is broadcast when small."""
-    dims = point_sets.select("set_id", "dim")
-    if is_small(dims):
-        dims = F.broadcast(dims)
-    return points.join(dims, "set_id", "left")
+    """Attach each set's expected dimension."""
+    return points.join(point_sets.select("set_id", "dim"), "set_id", "left")
 
 
 def earliest(df: DataFrame, key: str = "point_id", order: str = "ingested_at") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -20,7 +20,7 @@ def stream_source(spark: SparkSession, path: str, max_files_per_trigger: int | N
     The schema is taken from the files present now; files added later must
     share it.
     """
-    p, fs = _fs(spark, path)
+    p, fs = file_system(spark, path)
     is_file = fs.exists(p) and fs.getFileStatus(p).isFile()
     glob = f"{path.rsplit('/', 1)[0]}/{{{path.rsplit('/', 1)[1]}}}" if is_file else path
     schema = spark.read.parquet(path).schema
@@ -56,7 +56,7 @@ class VersionedTable:
 
     def latest(self, spark: SparkSession, before: int | None = None) -> str | None:
         """Newest complete version, or the newest one older than version ``before``."""
-        p, fs = _fs(spark, self.path)
+        p, fs = file_system(spark, self.path)
         if not fs.exists(p):
             return None
         done = [s.getPath().getName() for s in fs.listStatus(p)

@@ -15,12 +15,14 @@ from quarry.operators.numeric import sum_sq_of
 from quarry.plans.numbers import utc_day
 from quarry.sources.points import with_set_dim
 from quarry.functions.vectors import vector_problem
-from quarry.streaming.common import VersionedTable, run_available, stream_source
+from quarry.streaming.common import VersionedTable, file_system, run_available, stream_source
 
 
 def _complete_to_table(result: DataFrame, table: VersionedTable, checkpoint: str, post=None) -> None:
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # ``post`` may use it more than once
         table.write(post(batch) if post else batch, batch_id)
+        batch.unpersist()
 
     run_available(result.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
 
@@ -120,33 +122,44 @@ def run_measurement_ingest(spark: SparkSession, source: str, out: str, max_files
 # ---------------------------------------------------------------- points
 
 def _stream_points(spark: SparkSession, source: str, point_sets: DataFrame, max_files: int | None) -> DataFrame:
-    pts = stream_source(spark, source, max_files).dropDuplicates(["point_id"])
-    return with_set_dim(pts, point_sets).withColumn("status", vector_problem("vec", "dim"))
+    """Arriving deliveries with their ``status``, repeats included."""
+    return with_set_dim(stream_source(spark, source, max_files), point_sets).withColumn(
+        "status", vector_problem("vec", "dim")
+    )
+
+
+def _stream_valid_points(spark: SparkSession, source: str, point_sets: DataFrame, max_files: int | None) -> DataFrame:
+    """The first valid delivery of each point; an invalid one before it does not count."""
+    pts = _stream_points(spark, source, point_sets, max_files)
+    return pts.filter(F.col("status") == "ok").dropDuplicates(["point_id"])
 
 
 def run_point_assignment(spark: SparkSession, source: str, point_sets: DataFrame, centers: DataFrame,
                          out: str, max_files: int | None = None) -> DataFrame:
-    """Label arriving valid points with their nearest center; set invalid ones aside.
+    """Label arriving valid points with their nearest center; set invalid deliveries aside.
 
-    A point_id arriving again is dropped by the streaming deduplication
-    state, so it is labelled once.
+    Two streams read the source, each with its own progress: one labels the
+    first valid delivery of each point, the other keeps what is invalid.
     """
     cs = vectors.CenterSet.from_df(centers)
     labels, quarantine = f"{out}/labels", f"{out}/quarantine"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        ok = batch.filter(F.col("status") == "ok").select("point_id", "set_id", "vec", "observed_at")
-        lab = vectors.assign_nearest(ok, cs).select("point_id", "set_id", "center_id", "dist", "observed_at")
-        lab.write.mode("overwrite").parquet(f"{labels}/batch={batch_id}")
-        bad = batch.filter(F.col("status") != "ok").drop("dim")
-        bad.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
+    def label(batch: DataFrame, batch_id: int) -> None:
+        found = vectors.assign_nearest(batch.select("point_id", "set_id", "vec", "observed_at"), cs)
+        found = found.select("point_id", "set_id", "center_id", "dist", "observed_at")
+        found.write.mode("overwrite").parquet(f"{labels}/batch={batch_id}")
 
-    pts = _stream_points(spark, source, point_sets, max_files)
-    run_available(pts.writeStream.foreachBatch(write), f"{out}/checkpoint")
-    try:
-        return spark.read.parquet(labels).drop("batch")
-    except Exception:
+    def set_aside(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
+
+    valid = _stream_valid_points(spark, source, point_sets, max_files)
+    run_available(valid.writeStream.foreachBatch(label), f"{out}/checkpoint")
+    invalid = _stream_points(spark, source, point_sets, max_files).filter(F.col("status") != "ok").drop("dim")
+    run_available(invalid.writeStream.foreachBatch(set_aside), f"{out}/checkpoint-quarantine")
+    path, fs = file_system(spark, labels)
+    if not fs.exists(path):  # no data has arrived yet
         return spark.createDataFrame([], "point_id bigint, set_id int, center_id int, dist double, observed_at timestamp")
+    return spark.read.parquet(labels).drop("batch")
 
 
 def run_daily_objective(spark: SparkSession, source: str, point_sets: DataFrame, centers: DataFrame,
@@ -154,7 +167,7 @@ def run_daily_objective(spark: SparkSession, source: str, point_sets: DataFrame,
     """Per set and UTC observation day: points and their mean distance to the nearest center."""
     cs = vectors.CenterSet.from_df(centers)
     table = VersionedTable(f"{out}/daily_objective")
-    pts = _stream_points(spark, source, point_sets, max_files).filter(F.col("status") == "ok")
+    pts = _stream_valid_points(spark, source, point_sets, max_files)
     lab = vectors.assign_nearest(pts.select("point_id", "set_id", "vec", "observed_at"), cs)
     agg = lab.groupBy("set_id", utc_day("observed_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("dist").alias("total_dist")
@@ -188,7 +201,7 @@ def run_coreset_maintenance(spark: SparkSession, source: str, point_sets: DataFr
     bound = max_rows_per_set or 4 * k * n_parts
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        ok = batch.filter(F.col("status") == "ok").select("point_id", "set_id", "vec")
+        ok = batch.select("point_id", "set_id", "vec").persist()
         local = coreset.build_coreset(ok, k, n_parts, iters, seed).withColumn("gen", F.lit(2 * batch_id).cast("long"))
         prev_path = table.latest(spark, before=batch_id)
         merged = local if prev_path is None else spark.read.parquet(prev_path).unionByName(local)
@@ -203,8 +216,9 @@ def run_coreset_maintenance(spark: SparkSession, source: str, point_sets: DataFr
                 reduced.withColumn("gen", F.lit(2 * batch_id + 1).cast("long")))
         table.write(merged.select("set_id", "gen", "part", "center_id", "vec", "weight"), batch_id)
         held.unpersist()
+        ok.unpersist()
 
-    pts = _stream_points(spark, source, point_sets, max_files)
+    pts = _stream_valid_points(spark, source, point_sets, max_files)
     run_available(pts.writeStream.foreachBatch(write), f"{out}/checkpoint")
     return _read(spark, table, "set_id int, gen bigint, part int, center_id int, vec array<double>, weight bigint")
 

@@ -4,10 +4,11 @@ import math
 import os
 import tempfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators import clustering, coreset, numeric, sampling, text, vectors
+from quarry.operators import clustering, coreset, kernels, numeric, sampling, text, vectors
 from quarry.sources.numbers import read_numbers
 
 NUMBERS = [1.0, 2.0, 3.0, 3.0, 4.0, 5.0, 6.0, 7.0, 8.0, 9.0, 10.0, 10.0, 10.0]
@@ -164,19 +165,6 @@ def test_coreset_single_center_is_the_mean(spark, n_parts):
     assert sum(r["weight"] for r in res.coreset.collect()) == 4
 
 
-def test_grouped_round_two_matches_distributed(spark, sf001):
-    """The in-task clustering of a small coreset gives the distributed result."""
-    from quarry.plans import points as plans
-
-    cs = coreset.build_coreset(plans.points(spark, sf001).select("point_id", "set_id", "vec"), 8, 16, 3, 42)
-    cs = cs.cache()
-    a = coreset.cluster_coreset(cs, 8, 3, 42, n_parts=16).orderBy("set_id", "center_id").collect()
-    b = coreset.cluster_coreset(cs, 8, 3, 42).orderBy("set_id", "center_id").collect()
-    assert [(r["set_id"], r["center_id"], r["weight"]) for r in a] == [(r["set_id"], r["center_id"], r["weight"]) for r in b]
-    for x, y in zip(a, b):
-        assert x["center"] == pytest.approx(y["center"], abs=1e-9)
-
-
 def test_sweep_agrees_with_single_runs(spark, sf001):
     from quarry.plans import points as plans
 
@@ -196,20 +184,25 @@ def test_sweep_agrees_with_single_runs(spark, sf001):
             assert r["center"][:2] == pytest.approx(means[r["set_id"]], abs=1e-9)
 
 
-def test_driver_merge_and_spark_aggregate_agree(spark, sf001, monkeypatch):
-    """Small partial results are added up on the driver; large ones by a Spark aggregate."""
-    from quarry.plans import points as plans
-
-    pts = plans.points(spark, sf001).select("point_id", "set_id", "vec", "weight").cache()
-    a = clustering.weighted_clustering(pts, 4, 2, seed=9, checkpoint=False).orderBy("set_id", "center_id").collect()
-    monkeypatch.setattr(clustering, "DRIVER_MERGE_LIMIT", 0)
-    monkeypatch.setattr(sampling, "DRIVER_PICK_LIMIT", 0)
-    b = clustering.weighted_clustering(pts, 4, 2, seed=9, checkpoint=False).orderBy("set_id", "center_id").collect()
-    assert [(r["set_id"], r["center_id"], r["n"], r["mass"]) for r in a] == \
-        [(r["set_id"], r["center_id"], r["n"], r["mass"]) for r in b]
-    for x, y in zip(a, b):
-        assert x["center"] == pytest.approx(y["center"], abs=1e-9)
-        assert x["objective"] == pytest.approx(y["objective"])
+def test_draws_send_one_candidate_per_task_and_group(spark):
+    """Many small Arrow batches in a task still give one candidate per group."""
+    pts = spark.range(0, 4000, 1, 4).select(
+        F.col("id").alias("point_id"), F.lit(1).alias("set_id"), F.array(F.col("id").cast("double")).alias("vec"), F.lit(0.5).alias("_u"))
+    schema = pa.schema([("set_id", pa.int32()), ("point_id", pa.int64()), ("_key", pa.float64()), ("vec", pa.list_(pa.float64()))])
+    body = kernels.race_batches(None, ["set_id"], "point_id", "vec", None, "_u", None, 0, schema)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        found = pts.mapInArrow(body, "set_id int, point_id long, _key double, vec array<double>").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    # All keys are equal, so each task sends its smallest id.
+    assert sorted(r["point_id"] for r in found) == [0, 1000, 2000, 3000]
+
+
+def test_sweep_has_at_most_k_centers_for_every_k(spark):
+    pts = _points(spark, [(float(i * i), float(i % 7)) for i in range(60)]).withColumn("set_id", F.lit(1))
+    sweep = coreset.coreset_kmedian_sweep(pts, [1, 3, 5], 4, 2).groupBy("k").count().collect()
+    assert {r["k"]: r["count"] for r in sweep} == {1: 1, 3: 3, 5: 5}
 
 
 def test_first_center_is_uniform_whatever_the_weights(spark):

@@ -1,5 +1,6 @@
 """Jobs that maintain tables: reruns add no copies, bad input lands in quarantine."""
 
+import re
 import tempfile
 
 from pyspark.sql import functions as F
@@ -40,9 +41,10 @@ def test_number_and_point_quarantines(spark, odd):
     out = tempfile.mkdtemp(prefix="quarry-numbers-")
     values = loads.load_number_files(spark, odd, out)
     bad = spark.read.parquet(f"{out}/quarantine")
-    total = spark.read.parquet(f"{out}/values").count() + bad.count()
-    assert values.count() + bad.count() == total
-    assert bad.filter(F.col("text") == "1,5").count() >= 0
+    lines = [r["line"] or "" for r in read_table(spark, odd, "number_lines").select("line").collect()]
+    tokens = [token for line in lines for token in re.split(r"[ \t\r\n]+", line) if token]
+    assert values.count() + bad.count() == len(tokens)
+    assert bad.filter(F.col("text") == "1,5").count() == tokens.count("1,5")
     assert values.filter(F.isnan("value") | (F.abs("value") == float("inf"))).count() == 0
     pout = tempfile.mkdtemp(prefix="quarry-points-")
     good = loads.load_point_files(spark, odd, pout)

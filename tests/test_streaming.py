@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans import loads, points, streams, words
 from quarry.sources.tables import read_table
+from quarry.session import table_dir
 from quarry.streaming import jobs
 from tests.compare import assert_same_rows, duck_rows, duckdb_over, spark_rows
 
@@ -99,3 +100,24 @@ def test_streaming_coreset_stays_bounded_and_keeps_weight(spark, sf001):
     for r in final:
         per_set[r["set_id"]] = per_set.get(r["set_id"], 0) + r["weight"]
     assert per_set == n
+
+
+def test_valid_delivery_after_an_invalid_one_is_labelled(spark):
+    """A made-up point arrives first with a broken vector, then whole, then again."""
+    src, out = tempfile.mkdtemp(prefix="quarry-src-"), tempfile.mkdtemp(prefix="quarry-out-")
+    schema = "point_id long, set_id int, vec array<double>, observed_at timestamp"
+    sets = spark.createDataFrame([(1, 2)], "set_id int, dim int")
+    centers = spark.createDataFrame([(1, 0, [0.0, 0.0])], "set_id int, center_id int, center array<double>")
+    for vec in ([3.0], [3.0, 4.0], [3.0, 4.0]):
+        rows = spark.createDataFrame([(7, 1, vec, None)], schema)
+        rows.coalesce(1).write.mode("append").parquet(src)
+        labels = jobs.run_point_assignment(spark, src, sets, centers, out)
+    assert [(r["point_id"], r["dist"]) for r in labels.collect()] == [(7, 5.0)]
+    assert spark.read.parquet(f"{out}/quarantine").count() == 1
+
+
+def test_state_folder_depends_on_the_input_only(spark, monkeypatch, tmp_path):
+    before = table_dir(spark, "counts", "s3a://bucket/tables/")
+    monkeypatch.chdir(tmp_path)
+    assert table_dir(spark, "counts", "s3a://bucket/tables") == before
+    assert table_dir(spark, "counts", "s3a://bucket/other") != before

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,28 @@ from quarry.session import checkpoint_dir
 
 BUCKETS = 1 << 16
 UNKNOWN = "und"
+# Log likelihood ratio for ``und`` of a text without words.
+WORDLESS = 20.0
+
+
+@lru_cache(maxsize=1)
+def _kinds() -> np.ndarray:
+    """Per code point: 1 for a letter, 2 for a digit or other number, else 0."""
+    return np.array([1 if c.isalpha() else 2 if c.isnumeric() else 0 for c in map(chr, range(0x110000))], np.uint8)
 
 
 def trigram_buckets(text: str) -> np.ndarray:
-    """The bucket of every run of three characters of ``text``, lowered and padded by spaces."""
+    """The buckets of the trigrams around each letter of ``text``, lowered.
+
+    What is no letter counts as a space.  Letters beside digits are left out:
+    they belong to keys and addresses, not to a language.
+    """
     codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32)
+    kinds = _kinds()[codes]
+    codes = np.where(kinds == 1, codes, np.uint32(32))
     mixed = codes[:-2] * np.uint32(0x9E3779B1) ^ codes[1:-1] * np.uint32(0x85EBCA6B) ^ codes[2:] * np.uint32(0xC2B2AE35)
-    return (mixed * np.uint32(0x27D4EB2F)) >> np.uint32(16)
+    kept = (kinds[1:-1] == 1) & (kinds[:-2] != 2) & (kinds[2:] != 2)
+    return (mixed[kept] * np.uint32(0x27D4EB2F)) >> np.uint32(16)
 
 
 @dataclass(frozen=True)
@@ -80,7 +96,8 @@ class TrigramModel:
         """Log likelihood (array<double>) of whole texts in each language.
 
         Neighbouring trigrams are far from independent, so a longer text counts
-        as ``trigrams`` of its average kind.  Null and empty texts say nothing.
+        as ``trigrams`` of its average kind.  Null and empty texts say nothing;
+        a text without words speaks for ``und``.
         """
         table = self.table
 
@@ -92,7 +109,10 @@ class TrigramModel:
                     if value := value.as_py():
                         # Counting first keeps memory flat for very long texts.
                         buckets, counts = np.unique(trigram_buckets(value), return_counts=True)
-                        found[i] = counts @ table[buckets] * min(1.0, trigrams / counts.sum())
+                        if len(buckets):
+                            found[i] = counts @ table[buckets] * min(1.0, trigrams / counts.sum())
+                        else:
+                            found[i, -1] = WORDLESS
                 ends = pa.array(np.arange(len(texts) + 1) * table.shape[1], pa.int32())
                 yield pa.ListArray.from_arrays(ends, pa.array(found.ravel()))
 
@@ -110,8 +130,8 @@ def identify(rows: DataFrame, model: TrigramModel, strength: float = 5.0) -> Dat
 
     ``rows`` needs text, declared (the markup's language tag), suffix (of the
     address) and host; null says nothing.  ``strength`` is how many pages the
-    parent's languages weigh in a host's or domain's prior.  Where nothing
-    speaks for any language the answer is ``und``.
+    parent's languages weigh in a host's or domain's prior.  The language is
+    ``und`` where the text resembles none that the model knows.
     """
     languages = model.languages
     kept = [c for c in rows.columns if c not in {"text", "declared", "suffix", "host", "language", "confidence"}]

@@ -15,23 +15,38 @@ from quarry.llm import language, packing, secret_scan, simhash
 from quarry.session import checkpoint_dir
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """Add ``_key``, which tells rows apart even where their doc_id is null or repeated.
+
+    Keys sort by doc_id, null first; only equal rows share one.
+    """
+    return docs.withColumn("_key", F.struct("doc_id", F.xxhash64(*docs.columns).alias("content")))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents in which no language can be made out.
 
     The declared language serves as the markup's and the source as the host.
+    Each row is judged by itself, whatever its doc_id; equal rows all stay.
     """
     model = language.TrigramModel.fit(docs)
-    evidence = docs.select(
-        "doc_id", "text", F.col("lang").alias("declared"), F.col("source").alias("host"), F.lit(None).cast("string").alias("suffix")
+    keyed = with_key(docs)
+    evidence = keyed.select(
+        "_key", "text", F.col("lang").alias("declared"), F.col("source").alias("host"), F.lit(None).cast("string").alias("suffix")
     )
     known = language.identify(evidence, model).where(F.col("language") != language.UNKNOWN)
-    return docs.join(known.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    return keyed.join(known.select("_key").distinct(), "_key", "left_semi").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, that of the smallest doc_id."""
-    groups = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group of near-duplicates, that of the smallest doc_id.
+
+    A null doc_id comes before all others.  Of equal rows one stays.
+    """
+    keyed = with_key(docs)
+    groups = simhash.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

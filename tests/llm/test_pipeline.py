@@ -2,13 +2,36 @@
 
 import corpus_pipeline
 
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+TEXT = ". ".join(f"the thing number {i} and that other one" for i in range(60))
+
 
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
-    words = [f"the thing number {i} and that other one" for i in range(60)]
-    text = ". ".join(words)
-    rows = [(i, f"{text} of {i * 'abc '}", "en", "src", 1) for i in (1, 30)]
+    rows = [(i, f"{TEXT} of {i * 'abc '}", "en", "src", 1) for i in (1, 30)]
     rows += [(5, rows[0][1], "en", "src", 1), (6, "again password=abc123def456abc123 here and there", "en", "src", 1)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
-    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r["doc_id"] for r in packed.collect()} == {1, 30, 6}
+
+
+def test_one_row_of_each_group_stays_where_ids_are_null_or_repeated(spark):
+    other = " ".join(f"quite another word{i}" for i in range(90))
+    rows = [
+        (3, TEXT, "en", "src", 1),
+        (3, TEXT, "en", "src", 1),  # the same row again
+        (4, TEXT, None, None, None),  # a copy
+        (4, other, "en", "src", 1),  # its id again, with a text of its own
+        (None, "this one has no id and no copies at all", "en", None, None),
+        (9, None, "en", "src", None),
+        (10, "", "en", "src", 0),  # null and empty texts are alike
+    ]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert kept.columns == ["doc_id", "text", "lang", "source", "n_chars"]
+    assert {tuple(r) for r in kept.collect()} == {rows[i] for i in (0, 3, 4, 5)}
+    assert kept.count() == 4
+
+
+def test_language_stage_judges_each_row(spark):
+    rows = [(1, TEXT, "en", "src", 1), (None, TEXT, "en", None, 1), (1, "12 34 56 -- 78 !! 90", None, None, 1)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert {tuple(r) for r in kept.collect()} == set(rows[:2])

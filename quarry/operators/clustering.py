@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators.sampling import seed_centers
@@ -177,11 +178,16 @@ def weighted_clustering(points: DataFrame, k: int, iters: int, keys: Sequence[st
     it), mass (their total weight), sum_dist, wdist, max_dist and the group's
     unweighted mean distance ``objective``.  With ``k_col`` a group has its own
     number of centers (at most ``k``).  About k + iters + 1 passes.
+    A negative weight makes the job fail.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     if iters < 0:
         raise ValueError("iters must be at least 0")
+    if weight_col:
+        weight = F.col(weight_col)
+        negative = F.raise_error(F.lit("weights must not be negative"))
+        points = points.withColumn(weight_col, F.when(weight < 0, negative).otherwise(weight))
     pts = stable(points) if checkpoint else points
     seeds = seed_centers(pts, k, keys, weight_col, seed, id_col, vec_col, stream, k_col,
                          checkpoint=False, as_set=True)

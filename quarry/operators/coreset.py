@@ -102,11 +102,14 @@ def coreset_kmedian(points: DataFrame, k: int, n_parts: int, iters: int, seed: i
 
     ``centers`` has keys, center_id, center, n_served (points nearest it,
     ties to the lowest center_id) and objective (the group's mean Euclidean
-    distance to its nearest center, over every point).
+    distance to its nearest center, over every point).  Raises ValueError
+    without any points, for then there is no mean distance.
     """
     _check(k, n_parts, iters)
     timings: dict[str, float] = {}
     pts = stable(points.select(*keys, id_col, vec_col))
+    if pts.isEmpty():
+        raise ValueError("there are no points to cluster")
     t0 = time.perf_counter()
     coreset = stable(build_coreset(pts, k, n_parts, iters, seed, keys, id_col, vec_col, carry_previous,
                                    checkpoint=False))

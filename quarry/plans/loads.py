@@ -271,13 +271,13 @@ FROM (SELECT DISTINCT ON (line_id) * FROM corpus_lines)
 
 
 def write_corpus_word_count(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write the corpus word count table and log the token and distinct-word totals."""
+    """Write the corpus word count table, and the token and distinct-word totals as ``report``."""
     from quarry.plans.words import corpus_word_counts
 
-    path = f"{_out(spark, 'corpus_word_count', root, out)}/word_counts"
-    table = write_table(corpus_word_counts(spark, root), path)
-    tot = table.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("words")).first()
-    log.info("corpus word count: %d tokens, %d distinct words", tot["tokens"], tot["words"])
+    base = _out(spark, "corpus_word_count", root, out)
+    table = write_table(corpus_word_counts(spark, root), f"{base}/word_counts")
+    totals = table.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_tokens"), F.count(F.lit(1)).alias("n_words"))
+    write_table(totals, f"{base}/report")
     return table
 
 

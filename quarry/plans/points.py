@@ -18,9 +18,9 @@ from quarry.functions.random import keyed_uniform
 from quarry.functions.vectors import vector_problem
 from quarry.operators import clustering, coreset, sampling, vectors
 from quarry.plans.sql import valid_points_sql
-from quarry.session import collect_small, stable
+from quarry.session import collect_small, stable, table_dir
 from quarry.sources.points import classify_points, earliest, valid_point_rows, valid_points
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, write_table
 
 K = 8
 N_PARTS = 16
@@ -371,9 +371,15 @@ def cluster_coreset(spark: SparkSession, root: str) -> DataFrame:
     return out.select("set_id", "center_id", "center", "weight")
 
 
-def coreset_kmedian(spark: SparkSession, root: str) -> DataFrame:
-    """Coreset k-median per set, scored over all valid points."""
+def coreset_kmedian(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Coreset k-median per set, scored over all valid points.
+
+    The seconds that each round took go to the table ``rounds`` under ``out``
+    (by default a folder beneath the session's shared checkpoint folder).
+    """
     res = coreset.coreset_kmedian(_unit_points(spark, root), K, N_PARTS, ITERS, SEED)
+    rounds = spark.createDataFrame(list(res.timings.items()), "round string, seconds double")
+    write_table(rounds, f"{out or table_dir(spark, 'coreset_kmedian', root)}/rounds")
     return res.centers
 
 

@@ -53,6 +53,16 @@ def test_number_and_point_quarantines(spark, odd):
     assert set(r["reason"] for r in q.select("reason").distinct().collect()) <= {"empty", "format", "dim"}
 
 
+def test_reports_beside_results(spark, sf001):
+    out = tempfile.mkdtemp(prefix="quarry-reports-")
+    counts = loads.write_corpus_word_count(spark, sf001, out).collect()
+    report = spark.read.parquet(f"{out}/report").collect()
+    assert [tuple(r) for r in report] == [(sum(r["n"] for r in counts), len(counts))]
+    points.coreset_kmedian(spark, sf001, out)
+    rounds = {r["round"]: r["seconds"] for r in spark.read.parquet(f"{out}/rounds").collect()}
+    assert set(rounds) == {"round1", "round2", "round3"} and min(rounds.values()) > 0
+
+
 def test_validation_tables(spark, odd):
     out = tempfile.mkdtemp(prefix="quarry-valid-")
     status = loads.validate_points(spark, odd, out)

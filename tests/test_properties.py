@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.random import keyed_uniform
-from quarry.operators import clustering, sampling
+from quarry.operators import clustering, coreset, sampling
 from quarry.plans import numbers, points, words
 
 
@@ -133,6 +133,15 @@ def test_weighted_clustering_matches_brute_force(spark):
     assert np.allclose(np.array([r["center"] for r in got]), ref, atol=1e-9)
 
 
+def test_clustering_rejects_negative_weights_and_no_points(spark):
+    schema = "point_id long, set_id int, vec array<double>, weight long"
+    pts = spark.createDataFrame([(1, 1, [0.0], 1), (2, 1, [1.0], -1)], schema)
+    with pytest.raises(Exception, match="weights must not be negative"):
+        clustering.weighted_clustering(pts, 2, 1)
+    with pytest.raises(ValueError, match="no points"):
+        coreset.coreset_kmedian(pts.where("false"), 2, 2, 1)
+
+
 def test_next_center_has_mass(spark, sf001):
     """A drawn point has positive weight and is not at a given center."""
     drawn = points.sample_next_center(spark, sf001).collect()

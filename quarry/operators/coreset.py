@@ -6,11 +6,13 @@ number of part points nearest it.  Round 2 clusters the weighted local
 centers (at most k per part) into k final centers.  Round 3 scores every
 point against the final centers.
 
-The parts are not shipped to single tasks: round 1 runs the distributed
+By default the parts are not shipped to single tasks: round 1 runs the distributed
 clustering with (group, part) as the group key, so a part holding a third of
 all points is still processed by every task that holds some of it.  All
 rounds are therefore a fixed number of passes over the data, independent of
 its size, and round 2 only reads the k * n_parts weighted centers per group.
+Where the number of parts may grow with the data, coreset_kmedian_by_worker
+clusters each part in one task and passes over the points three times only.
 """
 
 from __future__ import annotations
@@ -22,7 +24,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from quarry.operators import kernels
 from quarry.operators.clustering import final_stats, lloyd, weighted_clustering
 from quarry.operators.sampling import assign_parts, seed_centers
 from quarry.session import collect_small, stable
@@ -124,6 +129,48 @@ def coreset_kmedian(points: DataFrame, k: int, n_parts: int, iters: int, seed: i
     return CoresetResult(centers, coreset, timings)
 
 
+def coreset_kmedian_by_worker(points: DataFrame, k: int, rows_per_part: int, iters: int, seed: int = 42,
+                              keys: Sequence[str] = ("set_id",), id_col: str = "point_id",
+                              vec_col: str = "vec") -> CoresetResult:
+    """Coreset k-median in three passes over the points, whatever ``k`` and ``iters`` are.
+
+    Each group is split into parts of about ``rows_per_part`` points, and each
+    part is clustered within one task: choose a size that fits a worker's
+    memory.  The weighted local centers grow with the points, so the
+    distributed clustering of :func:`cluster_coreset` makes the final ones.
+    ``points`` is read three times and should be a table or checkpoint.
+
+    ``centers`` has the columns of :func:`coreset_kmedian` and ``n_parts``.
+    """
+    _check(k, 1, iters)
+    if rows_per_part < 1:
+        raise ValueError("rows_per_part must be at least 1")
+    t0 = time.perf_counter()
+    n_parts = F.ceil(F.count(F.lit(1)) / rows_per_part).cast("int").alias("n_parts")
+    sizes = collect_small(points.groupBy(*keys).agg(n_parts))  # one row per group
+    if sizes.isEmpty():
+        raise ValueError("there are no points to cluster")
+    sized = points.select(*keys, id_col, vec_col).join(F.broadcast(sizes), list(keys))
+    parted = assign_parts(sized, id_col, "n_parts", seed)
+    part_keys = [*keys, "part"]
+    schema = T.StructType(
+        [parted.schema[c] for c in part_keys]
+        + [T.StructField("center_id", T.IntegerType()), T.StructField("vec", T.ArrayType(T.DoubleType())),
+           T.StructField("weight", T.LongType())]
+    )
+    body = kernels.cluster_parts(part_keys, id_col, vec_col, k, iters, seed, to_arrow_schema(schema))
+    coreset = stable(parted.drop("n_parts").groupBy(*part_keys).applyInArrow(body, schema))
+    t1 = time.perf_counter()
+    final = cluster_coreset(coreset, k, iters, seed, keys, k)
+    t2 = time.perf_counter()
+    stats = final_stats(points, final.select(*keys, "center_id", "center"), keys, None, vec_col)
+    timings = {"round1": t1 - t0, "round2": t2 - t1, "round3": time.perf_counter() - t2}
+    centers = stats.join(sizes, list(keys)).select(
+        *keys, "center_id", "center", F.col("n").alias("n_served"), "n_parts", "objective"
+    )
+    return CoresetResult(centers, coreset, timings)
+
+
 def coreset_kmedian_sweep(points: DataFrame, ks: Sequence[int], n_parts: int, iters: int, seed: int = 42,
                           keys: Sequence[str] = ("set_id",), id_col: str = "point_id",
                           vec_col: str = "vec") -> DataFrame:

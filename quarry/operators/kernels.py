@@ -227,3 +227,37 @@ def race_batches(lookup: CenterLookup | None, keys: Sequence[str], id_col: str,
         yield pa.RecordBatch.from_pydict(out, schema=schema)
 
     return run
+
+
+def cluster_rows(x: np.ndarray, k: int, iters: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Cluster the rows of ``x``: centers that serve any row, and how many rows each serves.
+
+    The first center is a row drawn uniformly, each next one by distance to the
+    nearest center so far; then come ``iters`` steps to the means.
+    """
+    centers = x[[rng.integers(len(x))]]
+    dist = nearest(x, centers)[1]
+    while len(centers) < k and (total := dist.sum()) > 0:
+        centers = np.vstack([centers, x[rng.choice(len(x), p=dist / total)]])
+        dist = np.minimum(dist, nearest(x, centers[-1:])[1])
+    for _ in range(iters):
+        served = nearest(x, centers)[0]
+        for j in np.unique(served):  # a center that serves no row keeps its place
+            centers[j] = x[served == j].mean(axis=0)
+    n = np.bincount(nearest(x, centers)[0], minlength=len(centers))
+    return centers[n > 0], n[n > 0]
+
+
+def cluster_parts(keys: Sequence[str], id_col: str, vec_col: str, k: int, iters: int, seed: int, schema: pa.Schema):
+    """applyInArrow body: the weighted centers of one part (``keys`` end with the part's number)."""
+
+    def run(part: pa.Table) -> pa.Table:
+        part = part.sort_by(id_col)  # draws do not depend on the order of arrival
+        vecs = part.column(vec_col).combine_chunks()
+        x = _matrix(vecs, np.arange(len(part)), len(vecs[0]))
+        key = [part.column(c)[0].as_py() for c in keys]
+        centers, n = cluster_rows(x, k, iters, np.random.default_rng([seed, key[-1]]))
+        columns = [[v] * len(n) for v in key] + [range(len(n)), centers.tolist(), n.tolist()]
+        return pa.table([pa.array(c, field.type) for c, field in zip(columns, schema)], schema=schema)
+
+    return run

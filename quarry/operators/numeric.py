@@ -8,10 +8,11 @@ number of groups is checked to be small.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import normalized_key
+from quarry.session import checkpoint_dir
 
 
 def _with_scalars(df: DataFrame, scalars: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -105,3 +106,36 @@ def numeric_profile(df: DataFrame, col: str, *keys: str) -> DataFrame:
         F.count_distinct(normalized_key(v)).alias("n_distinct"),
     ]
     return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
+
+
+def distribution_shift(values: DataFrame, value_col: str, recent: Column, key: str) -> DataFrame:
+    """How far the distribution of ``recent`` rows has moved from that of the earlier ones, per ``key``.
+
+    ``shift`` is the largest difference, over all numbers v, between the two
+    groups' shares of values that are at most v (the Kolmogorov-Smirnov
+    distance); null where a group is empty.  ``values`` holds finite numbers.
+
+    Distinct values are sorted over the cluster in slices.  Running counts
+    start within a slice and then add the slices before it, so no task needs
+    to hold a whole series.  Returns key, n_earlier, n_recent and shift.
+    """
+    counts = values.groupBy(key, normalized_key(value_col).alias("_v")).agg(
+        F.count(F.when(~recent, 1)).alias("_old"), F.count(F.when(recent, 1)).alias("_new")
+    )
+    checkpoint_dir(values.sparkSession)
+    # Written once, a slice keeps its number even if executors are lost.
+    counts = counts.repartitionByRange(key, "_v").withColumn("_slice", F.spark_partition_id()).checkpoint()
+
+    slices = counts.groupBy(key, "_slice").agg(F.sum("_old").alias("_a"), F.sum("_new").alias("_b"))
+    series = Window.partitionBy(key)
+    before = series.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.select(
+        key, "_slice",
+        F.sum("_a").over(series).alias("n_earlier"), F.sum("_b").over(series).alias("n_recent"),
+        F.coalesce(F.sum("_a").over(before), F.lit(0)).alias("_a"), F.coalesce(F.sum("_b").over(before), F.lit(0)).alias("_b"),
+    )
+    upto = Window.partitionBy(key, "_slice").orderBy("_v")
+    old, new = F.col("_a") + F.sum("_old").over(upto), F.col("_b") + F.sum("_new").over(upto)
+    gap = F.abs(F.try_divide(old, "n_earlier") - F.try_divide(new, "n_recent"))
+    gaps = counts.join(slices, [key, "_slice"]).select(key, "n_earlier", "n_recent", gap.alias("_gap"))
+    return gaps.groupBy(key, "n_earlier", "n_recent").agg(F.max("_gap").alias("shift"))

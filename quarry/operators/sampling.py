@@ -25,12 +25,16 @@ from quarry.operators.vectors import CenterSet, as_center_set
 from quarry.session import stable
 
 
-def assign_parts(points: DataFrame, id_col: str, n_parts: int, seed: int, out: str = "part") -> DataFrame:
-    """Add ``part`` in [0, n_parts): uniform, independent per id, repeatable from a seed."""
-    if n_parts < 1:
+def assign_parts(points: DataFrame, id_col: str, n_parts: "int | str", seed: int, out: str = "part") -> DataFrame:
+    """Add ``part`` in [0, n_parts): uniform, independent per id, repeatable from a seed.
+
+    ``n_parts`` is a number or the name of a column holding each row's.
+    """
+    if not isinstance(n_parts, str) and n_parts < 1:
         raise ValueError("n_parts must be at least 1")
+    parts = F.col(n_parts) if isinstance(n_parts, str) else F.lit(n_parts)
     u = keyed_uniform(seed, "part", 0, id_col)
-    return points.withColumn(out, F.least(F.floor(u * n_parts), F.lit(n_parts - 1)).cast("int"))
+    return points.withColumn(out, F.least(F.floor(u * parts), parts - 1).cast("int"))
 
 
 def _weight(weight_col: str | None) -> Column:

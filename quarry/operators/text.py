@@ -122,3 +122,22 @@ def document_lengths(docs: DataFrame, id_col: str, text_col: str, *keep: str) ->
         F.size(F.array_distinct(toks)).cast("long").alias("n_distinct"),
         utf16_length(text_col).cast("long").alias("n_chars"),
     )
+
+
+def document_keywords(docs: DataFrame, id_col: str, text_col: str, n: int = 5) -> DataFrame:
+    """The ``n`` words that most set each document apart from the others.
+
+    A word's score is its occurrences in the document times ln(documents /
+    documents that hold it), rounded to 6 decimals; words that all documents
+    hold score 0 and are no keywords, nor is the empty word.  Ties go to the
+    word that comes first by code points.  ``docs`` has one row per document.
+    Returns ``id_col``, rank (from 1), word, n, df and score.
+    """
+    counts = doc_term_counts(docs, id_col, text_col).where(F.col("word") != "")
+    held = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    documents = docs.agg(F.count(F.lit(1))).scalar()
+    score = F.round(F.col("n") * F.ln(documents / F.col("df")), 6)
+    scored = counts.join(held, "word").withColumn("score", score).where("score > 0")
+    best = Window.partitionBy(id_col).orderBy(F.desc("score"), "word")
+    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+    return ranked.select(id_col, "rank", "word", "n", "df", "score")

@@ -99,11 +99,13 @@ def center_distances(points: DataFrame, centers: DataFrame, keys: Sequence[str]
     return joined.withColumn("dist", euclidean(vec_col, "_center")).drop("_center")
 
 
-def assign_nearest(points: DataFrame, centers: DataFrame, keys: Sequence[str] = ("set_id",), vec_col: str = "vec") -> DataFrame:
+def assign_nearest(points: DataFrame, centers: DataFrame, keys: Sequence[str] = ("set_id",), vec_col: str = "vec",
+                   keep_unplaced: bool = False) -> DataFrame:
     """Add ``center_id`` and ``dist`` of each point's nearest center (ties: lowest id).
 
-    Points whose group has no center are dropped.  The result keeps the point
-    columns plus any variant key of the centers.
+    Points whose group has no center are dropped or, with ``keep_unplaced``,
+    get nulls.  The result keeps the point columns plus any variant key of the
+    centers.
     """
     cs = as_center_set(centers)
     pts = with_variants(points, cs, keys)
@@ -112,7 +114,7 @@ def assign_nearest(points: DataFrame, centers: DataFrame, keys: Sequence[str] =
         + [T.StructField("center_id", T.IntegerType()), T.StructField("dist", T.DoubleType())]
     )
     out = pts.mapInArrow(kernels.assign_batches(cs.lookup(), cs.keys, vec_col), schema)
-    return out.filter(F.col("center_id").isNotNull())
+    return out if keep_unplaced else out.filter(F.col("center_id").isNotNull())
 
 
 def center_partials(points: DataFrame, centers: "DataFrame | CenterSet", keys: Sequence[str] = ("set_id",),

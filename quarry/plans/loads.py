@@ -8,7 +8,6 @@ goes to a quarantine table with the reason, never silently away.
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 from dataclasses import dataclass
 
@@ -16,15 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import parse_plain_decimal
-from quarry.operators import coreset, text, vectors
+from quarry.operators import coreset, text
 from quarry.plans.numbers import utc_day
 from quarry.plans.sql import tokens_sql
-from quarry.plans.points import CUTOFF, ITERS, K, N_PARTS, SEED
-from quarry.plans.points import point_rows, points as valid_points_of
+from quarry.plans.points import ITERS, K, SEED
 from quarry.session import stable, table_dir
 from quarry.sources.numbers import number_tokens
-from quarry.sources.points import classify_points, earliest, parse_point_line, point_line_problem, strict_point_vector, with_set_dim
-from quarry.sources.tables import append_new, read_table, table_exists, write_table
+from quarry.sources.points import classify_points, parse_point_line, point_line_problem, strict_point_vector, with_set_dim
+from quarry.sources.tables import append_new, read_table, write_table
+
+ROWS_PER_PART = 2000
 
 log = logging.getLogger(__name__)
 
@@ -125,6 +125,28 @@ FROM ({_POINT_REASON_SQL}) WHERE reason = 'ok'
 """
 
 
+def cluster_point_files(spark: SparkSession, root: str, out: str | None = None, k: int = K,
+                        rows_per_part: int = ROWS_PER_PART, iters: int = ITERS, seed: int = SEED) -> DataFrame:
+    """Check raw point files and cluster each set's points, every line a point of weight 1.
+
+    Bad lines go to quarantine (see :func:`load_point_files`).  The table
+    ``clusters`` holds, per set, the points, the objective and the seconds that
+    each round took over all sets.
+    """
+    base = _out(spark, "point_file_kmedian", root, out)
+    points = load_point_files(spark, root, base)
+    res = coreset.coreset_kmedian_by_worker(points, k, rows_per_part, iters, seed, id_col="line_id")
+    report = res.centers.groupBy("set_id").agg(F.sum("n_served").alias("n"), F.first("objective").alias("objective"))
+    seconds = {f"{name}_seconds": F.lit(value) for name, value in res.timings.items()}
+    write_table(report.withColumns(seconds), f"{base}/clusters")
+    return res.centers
+
+
+def point_file_kmedian(spark: SparkSession, root: str) -> DataFrame:
+    """From raw point files to k-median centers per set (see :func:`cluster_point_files`)."""
+    return cluster_point_files(spark, root)
+
+
 def validate_points(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Classify every point_id; write valid points to a table and the rest to quarantine."""
     base = _out(spark, "point_validation", root, out)
@@ -284,59 +306,3 @@ def write_corpus_word_count(spark: SparkSession, root: str, out: str | None = No
 def corpus_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Word counts over the whole corpus, written as a table."""
     return write_corpus_word_count(spark, root)
-
-
-# ------------------------------------------------------------------ models
-
-def fit_model(spark: SparkSession, root: str, out: str | None = None, cutoff: dt.datetime = CUTOFF,
-              k: int = K, seed: int = SEED) -> DataFrame:
-    """Fit coreset k-median centers per set on points observed before ``cutoff``.
-
-    Saves the centers with k, seed and cutoff as a model table and returns
-    them with the training and held-out objectives.
-    """
-    path = f"{_out(spark, 'kmedian_model', root, out)}/model"
-    pts = stable(valid_points_of(spark, root).select("point_id", "set_id", "vec", "observed_at"))
-    train = pts.filter(F.col("observed_at") < F.lit(cutoff))
-    hold = pts.filter(F.col("observed_at") >= F.lit(cutoff))
-    res = coreset.coreset_kmedian(train.select("point_id", "set_id", "vec"), k, N_PARTS, ITERS, seed)
-    centers = res.centers.select("set_id", "center_id", "center")
-    model = write_table(
-        centers.withColumn("k", F.lit(k)).withColumn("seed", F.lit(seed)).withColumn("cutoff", F.lit(cutoff)),
-        path,
-    )
-    cs = vectors.CenterSet.from_df(model.select("set_id", "center_id", "center"))
-
-    def objective(df: DataFrame, name: str) -> DataFrame:
-        return vectors.kmedian_objective(vectors.assign_nearest(df, cs), ["set_id"]).select(
-            "set_id", F.col("objective").alias(name))
-
-    return (model.select("set_id", "center_id", "center")
-            .join(objective(train, "train_objective"), "set_id", "left")
-            .join(objective(hold, "holdout_objective"), "set_id", "left"))
-
-
-def fit_kmedian_model(spark: SparkSession, root: str) -> DataFrame:
-    """Train per-set k-median centers before the cutoff; report both objectives."""
-    return fit_model(spark, root)
-
-
-def score_points(spark: SparkSession, root: str, model_path: str | None = None, cutoff: dt.datetime = CUTOFF) -> DataFrame:
-    """Label valid points observed on or after ``cutoff`` with the nearest model center.
-
-    The model is the table written by :func:`fit_model`; it is fitted first
-    when it does not exist yet.
-    """
-    path = model_path or f"{table_dir(spark, 'kmedian_model', root)}/model"
-    if not table_exists(spark, path):
-        fit_model(spark, root).collect()
-    cs = vectors.CenterSet.from_df(spark.read.parquet(path).select("set_id", "center_id", "center"))
-    # Deliveries of a point share its date.  Repeats go after labelling, on slim rows.
-    new = point_rows(spark, root).filter(F.col("observed_at") >= F.lit(cutoff))
-    labelled = vectors.assign_nearest(new.select("point_id", "set_id", "vec", "ingested_at"), cs).drop("vec")
-    return earliest(labelled).select("point_id", "set_id", "center_id", "dist")
-
-
-def score_with_model(spark: SparkSession, root: str) -> DataFrame:
-    """Score new points with the saved k-median model (see :func:`score_points`)."""
-    return score_points(spark, root)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from quarry.operators import numeric, sketches
 from quarry.sources.numbers import number_tokens
 from quarry.sources.tables import read_table
 
+RECENT_SINCE = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+
 
 def _readings(spark: SparkSession, root: str) -> DataFrame:
     """Readings with repeated deliveries removed.
@@ -172,6 +176,24 @@ def approx_series_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return q.select("series", "n", F.col("q0").alias("p50"), F.col("q1").alias("p90"), F.col("q2").alias("p99"))
 
 
+def series_distribution_shift(spark: SparkSession, root: str, since: dt.datetime = RECENT_SINCE) -> DataFrame:
+    """Per series, how far the values measured from ``since`` on have moved from the earlier ones."""
+    finite = _readings(spark, root).filter(is_finite("value"))
+    return numeric.distribution_shift(finite, "value", F.col("measured_at") >= F.lit(since), "series")
+
+
+SERIES_DISTRIBUTION_SHIFT_SQL = """
+WITH r AS (SELECT DISTINCT ON (measure_id) series, CASE WHEN value = 0 THEN 0.0 ELSE value END AS v,
+                  measured_at >= TIMESTAMPTZ '2026-03-01 00:00:00+00' AS recent
+           FROM measurements WHERE value IS NOT NULL AND NOT isnan(value) AND NOT isinf(value)),
+     c AS (SELECT series, count(*) FILTER (NOT recent) OVER s AS n_earlier, count(*) FILTER (recent) OVER s AS n_recent,
+                  count(*) FILTER (NOT recent) OVER u AS a, count(*) FILTER (recent) OVER u AS b
+           FROM r WINDOW s AS (PARTITION BY series), u AS (PARTITION BY series ORDER BY v))
+SELECT series, n_earlier, n_recent, max(abs(a / nullif(n_earlier, 0) - b / nullif(n_recent, 0))) AS shift
+FROM c GROUP BY 1, 2, 3
+"""
+
+
 # --------------------------------------------------------------- number files
 
 def _number_tokens(spark: SparkSession, root: str) -> DataFrame:

@@ -193,14 +193,14 @@ def sampled_kmedian_objective(spark: SparkSession, root: str) -> DataFrame:
     return kept.groupBy("set_id").agg(F.count(F.lit(1)).alias("n_sample"), F.avg("dist").alias("objective_est"))
 
 
-def embeddings_points(spark: SparkSession, root: str) -> DataFrame:
-    """The shared embeddings as points: point_id = vec_id, coordinates as doubles.
+def embeddings_points(spark: SparkSession, root: str, *keep: str) -> DataFrame:
+    """The shared embeddings as points: point_id = vec_id, coordinates as doubles, and the ``keep`` columns.
 
     Rows without a vector, or with a null or non-finite coordinate, cannot be
     placed and are left out.
     """
     e = read_table(spark, root, "embeddings")
-    pts = e.select(F.col("vec_id").alias("point_id"), F.col("embedding").cast("array<double>").alias("vec"))
+    pts = e.select(F.col("vec_id").alias("point_id"), F.col("embedding").cast("array<double>").alias("vec"), *keep)
     return pts.filter(vector_problem("vec", F.size("vec")) == "ok")
 
 
@@ -389,6 +389,35 @@ def embeddings_coreset_kmedian(spark: SparkSession, root: str) -> DataFrame:
     return res.centers
 
 
+def embedding_cluster_labels(spark: SparkSession, root: str) -> DataFrame:
+    """How well the clusters of the shared embeddings match their labels, one row per center.
+
+    ``purity`` is the share of the most frequent label among a cluster's
+    labelled points, ``entropy`` that of its labels (0 for a single label);
+    both are null without labelled points.
+    """
+    centers = embeddings_coreset_kmedian(spark, root).select("center_id", "center")
+    placed = vectors.assign_nearest(embeddings_points(spark, root, "label"), centers, [])
+    # From here on one row per cluster and label.
+    counts = placed.groupBy("center_id", "label").agg(F.count(F.lit(1)).alias("n"))
+    known = F.when(F.col("label").isNotNull(), F.col("n"))
+    found = counts.groupBy("center_id").agg(
+        F.sum("n").alias("n"),
+        F.coalesce(F.sum(known), F.lit(0)).alias("n_labelled"),
+        F.min_by("label", F.when(known.isNotNull(), F.struct(-known, F.col("label")))).alias("top_label"),
+        F.max(known).alias("_top"),
+        F.sum(known * F.ln(known)).alias("_spread"),
+    )
+    # -sum(p ln p) with p = n / N is ln N - sum(n ln n) / N.
+    size = F.nullif("n_labelled", F.lit(0))
+    entropy = F.greatest(F.ln(size) - F.col("_spread") / size, F.lit(0.0))
+    return centers.join(found, "center_id", "left").select(
+        "center_id", "center", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("n_labelled", F.lit(0)).alias("n_labelled"),
+        F.col("top_label").cast("int").alias("top_label"), (F.col("_top") / size).alias("purity"),
+        F.when(size.isNotNull(), entropy).alias("entropy"),
+    )
+
+
 def kmedian_k_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Coreset k-median objective for k = 1..12 per set, sharing passes across k."""
     res = coreset.coreset_kmedian_sweep(_unit_points(spark, root), range(1, 13), N_PARTS, ITERS, SEED)

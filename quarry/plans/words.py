@@ -227,3 +227,19 @@ def approx_heavy_words(spark: SparkSession, root: str) -> DataFrame:
     """Words with at least 0.1% of all tokens, with counts within 0.05% of the total."""
     w = text.words(corpus(spark, root), "text")
     return sketches.heavy_hitters(w, support=0.001, tolerance=0.0005)
+
+
+def document_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """For every document of the corpus, the five words that most set it apart."""
+    return text.document_keywords(corpus(spark, root), "line_id", "text")
+
+
+DOCUMENT_KEYWORDS_SQL = f"""
+WITH t AS (SELECT line_id, word, count(*) AS n FROM (SELECT line_id, unnest({_TOKENS}) AS word FROM {_CORPUS})
+           WHERE word <> '' GROUP BY 1, 2),
+     d AS (SELECT *, count(*) OVER (PARTITION BY word) AS df FROM t),
+     s AS (SELECT *, round(n * ln((SELECT count(DISTINCT line_id) FROM corpus_lines) / df), 6) AS score FROM d)
+SELECT line_id, CAST(row_number() OVER (PARTITION BY line_id ORDER BY score DESC, word) AS INTEGER) AS rank,
+       word, n, df, score
+FROM s WHERE score > 0 QUALIFY rank <= 5
+"""

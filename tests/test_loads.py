@@ -75,14 +75,3 @@ def test_validation_tables(spark, odd):
     late_fix = status.filter("status <> 'ok'").select("point_id").intersect(extra)
     assert extra.count() == late_fix.count()
     assert ok.select("point_id").subtract(points.points(spark, odd).select("point_id")).count() == 0
-
-
-def test_model_fit_and_score(spark, sf001):
-    out = tempfile.mkdtemp(prefix="quarry-model-")
-    fitted = loads.fit_model(spark, sf001, out).collect()
-    assert fitted and all(r["train_objective"] is not None for r in fitted)
-    model = spark.read.parquet(f"{out}/model")
-    assert set(model.columns) >= {"set_id", "center_id", "center", "k", "seed", "cutoff"}
-    scored = loads.score_points(spark, sf001, f"{out}/model")
-    held = points.points(spark, sf001).filter(F.col("observed_at") >= F.lit(loads.CUTOFF))
-    assert scored.count() == held.count()

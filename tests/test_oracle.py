@@ -15,6 +15,7 @@ CASES = [
     (numbers.series_profile, numbers.SERIES_PROFILE_SQL),
     (numbers.series_value_probabilities, numbers.SERIES_VALUE_PROBABILITIES_SQL),
     (numbers.measurement_daily_profile, numbers.MEASUREMENT_DAILY_PROFILE_SQL),
+    (numbers.series_distribution_shift, numbers.SERIES_DISTRIBUTION_SHIFT_SQL),
     (words.tokenize, words.TOKENIZE_SQL),
     (words.doc_term_counts, words.DOC_TERM_COUNTS_SQL),
     (words.corpus_word_counts, words.WORD_COUNT_SQL),
@@ -30,6 +31,7 @@ CASES = [
     (words.document_length_stats, words.DOCUMENT_LENGTH_STATS_SQL),
     (words.corpus_file_vocabulary, words.CORPUS_FILE_VOCABULARY_SQL),
     (words.corpus_vocabulary_report, words.CORPUS_VOCABULARY_REPORT_SQL),
+    (words.document_keywords, words.DOCUMENT_KEYWORDS_SQL),
     (points.center_distances, points.CENTER_DISTANCES_SQL),
     (points.assign_nearest, points.ASSIGN_NEAREST_SQL),
     (points.cluster_weights, points.CLUSTER_WEIGHTS_SQL),

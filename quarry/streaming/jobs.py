@@ -15,19 +15,15 @@ from quarry.operators.numeric import sum_sq_of
 from quarry.plans.numbers import utc_day
 from quarry.sources.points import with_set_dim
 from quarry.functions.vectors import vector_problem
-from quarry.streaming.common import VersionedTable, file_system, run_available, stream_source
+from quarry.streaming.common import ChangeTable, VersionedTable, file_system, run_available, stream_source
 
 
-def _complete_to_table(result: DataFrame, table: VersionedTable, checkpoint: str, post=None) -> None:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()  # ``post`` may use it more than once
-        table.write(post(batch) if post else batch, batch_id)
-        batch.unpersist()
-
-    run_available(result.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
+def _keep_current(result: DataFrame, table: ChangeTable, checkpoint: str) -> None:
+    """Write the groups of a streaming aggregate that each batch changes."""
+    run_available(result.writeStream.outputMode("update").foreachBatch(table.write), checkpoint)
 
 
-def _read(spark: SparkSession, table: VersionedTable, schema: str) -> DataFrame:
+def _read(spark: SparkSession, table: "ChangeTable | VersionedTable", schema: str) -> DataFrame:
     out = table.read(spark)
     return out if out is not None else spark.createDataFrame([], schema)
 
@@ -41,20 +37,20 @@ def _stream_words(spark: SparkSession, source: str, max_files: int | None, *keep
 
 def run_word_count(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
     """Corpus word counts kept current as lines arrive; repeated line_ids count once."""
-    table = VersionedTable(f"{out}/word_counts")
+    table = ChangeTable(f"{out}/word_counts", ("word",))
     counts = _stream_words(spark, source, max_files).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    _complete_to_table(counts, table, f"{out}/checkpoint")
+    _keep_current(counts, table, f"{out}/checkpoint")
     return _read(spark, table, "word string, n bigint")
 
 
 def run_hourly_word_count(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
     """Word counts per UTC hour of arrival (loaded_at)."""
-    table = VersionedTable(f"{out}/hourly_word_counts")
+    table = ChangeTable(f"{out}/hourly_word_counts", ("window_start", "word"))
     w = _stream_words(spark, source, max_files, "loaded_at")
     counts = w.groupBy(F.window("loaded_at", "1 hour").start.alias("window_start"), "word").agg(
         F.count(F.lit(1)).alias("n")
     )
-    _complete_to_table(counts, table, f"{out}/checkpoint")
+    _keep_current(counts, table, f"{out}/checkpoint")
     return _read(spark, table, "window_start timestamp, word string, n bigint")
 
 
@@ -68,14 +64,14 @@ def _new_words(state: DataFrame) -> DataFrame:
 def run_new_words_by_day(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
     """Per UTC day: words seen for the first time that day, and distinct words seen that day.
 
-    The streaming state is the set of (word, day) pairs; each batch derives
-    the per-day figures from the whole state.
+    The table kept is that of (word, day) pairs; the figures per day are
+    counted from it when they are read.
     """
-    table = VersionedTable(f"{out}/new_words_by_day")
+    table = ChangeTable(f"{out}/words_by_day", ("word", "day"))
     w = _stream_words(spark, source, max_files, "loaded_at")
     pairs = w.groupBy("word", utc_day("loaded_at").alias("day")).agg(F.count(F.lit(1)).alias("n"))
-    _complete_to_table(pairs, table, f"{out}/checkpoint", post=_new_words)
-    return _read(spark, table, "day date, n_new bigint, n_seen bigint")
+    _keep_current(pairs, table, f"{out}/checkpoint")
+    return _new_words(_read(spark, table, "word string, day date, n bigint"))
 
 
 # ------------------------------------------------------------- readings
@@ -86,25 +82,25 @@ def _stream_readings(spark: SparkSession, source: str, max_files: int | None) ->
 
 def run_series_max(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
     """Running maximum, reading count and latest arrival of each series."""
-    table = VersionedTable(f"{out}/series_max")
+    table = ChangeTable(f"{out}/series_max", ("series",))
     r = _stream_readings(spark, source, max_files).filter(F.col("value").isNotNull())
     agg = r.groupBy("series").agg(
         F.max("value").alias("max_value"), F.count(F.lit(1)).alias("n"), F.max("received_at").alias("last_received")
     )
-    _complete_to_table(agg, table, f"{out}/checkpoint")
+    _keep_current(agg, table, f"{out}/checkpoint")
     return _read(spark, table, "series string, max_value double, n bigint, last_received timestamp")
 
 
 def run_series_window_stats(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
     """Ten-minute statistics per series by measurement time; late readings update their window."""
-    table = VersionedTable(f"{out}/series_window_stats")
+    table = ChangeTable(f"{out}/series_window_stats", ("series", "window_start"))
     r = _stream_readings(spark, source, max_files)
     fin = F.when(is_finite("value"), F.col("value"))
     agg = r.groupBy("series", F.window("measured_at", "10 minutes").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("n"), F.count(fin).alias("n_finite"), F.max(fin).alias("max_value"),
         sum_sq_of(fin).alias("sum_sq"),
     )
-    _complete_to_table(agg, table, f"{out}/checkpoint")
+    _keep_current(agg, table, f"{out}/checkpoint")
     return _read(spark, table,
                  "series string, window_start timestamp, n bigint, n_finite bigint, max_value double, sum_sq double")
 
@@ -166,17 +162,13 @@ def run_daily_objective(spark: SparkSession, source: str, point_sets: DataFrame,
                         out: str, max_files: int | None = None) -> DataFrame:
     """Per set and UTC observation day: points and their mean distance to the nearest center."""
     cs = vectors.CenterSet.from_df(centers)
-    table = VersionedTable(f"{out}/daily_objective")
+    table = ChangeTable(f"{out}/daily_objective", ("set_id", "day"))
     pts = _stream_valid_points(spark, source, point_sets, max_files)
     lab = vectors.assign_nearest(pts.select("point_id", "set_id", "vec", "observed_at"), cs)
     agg = lab.groupBy("set_id", utc_day("observed_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("dist").alias("total_dist")
+        F.count(F.lit(1)).alias("n"), F.avg("dist").alias("objective")
     )
-
-    def post(state: DataFrame) -> DataFrame:
-        return state.select("set_id", "day", "n", (F.col("total_dist") / F.col("n")).alias("objective"))
-
-    _complete_to_table(agg, table, f"{out}/checkpoint", post=post)
+    _keep_current(agg, table, f"{out}/checkpoint")
     return _read(spark, table, "set_id int, day date, n bigint, objective double")
 
 

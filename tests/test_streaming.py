@@ -11,6 +11,7 @@ from quarry.plans import loads, points, streams, words
 from quarry.sources.tables import read_table
 from quarry.session import table_dir
 from quarry.streaming import jobs
+from quarry.streaming.common import ChangeTable
 from tests.compare import assert_same_rows, duck_rows, duckdb_over, spark_rows
 
 
@@ -121,3 +122,19 @@ def test_state_folder_depends_on_the_input_only(spark, monkeypatch, tmp_path):
     monkeypatch.chdir(tmp_path)
     assert table_dir(spark, "counts", "s3a://bucket/tables") == before
     assert table_dir(spark, "counts", "s3a://bucket/other") != before
+
+
+def test_change_table_reads_the_latest_rows(spark):
+    """Made-up counts: snapshots, replayed batches and untouched folders."""
+    table = ChangeTable(tempfile.mkdtemp(prefix="quarry-changes-"), ("word",), snapshot_every=2)
+    assert table.read(spark) is None
+    current = lambda: {r["word"]: r["n"] for r in table.read(spark).collect()}
+    write = lambda rows, batch: table.write(spark.createDataFrame(rows, "word string, n long"), batch)
+    write([("a", 1), ("b", 1)], 0)
+    write([("a", 2), ("c", None)], 1)
+    assert current() == {"a": 2, "b": 1, "c": None}
+    first = {name: os.stat(f"{table.path}/changes/batch=0/{name}").st_mtime_ns for name in os.listdir(f"{table.path}/changes/batch=0")}
+    write([("a", 2), ("c", None)], 1)
+    write([("b", 5)], 2)
+    assert current() == {"a": 2, "b": 5, "c": None}
+    assert first == {name: os.stat(f"{table.path}/changes/batch=0/{name}").st_mtime_ns for name in os.listdir(f"{table.path}/changes/batch=0")}

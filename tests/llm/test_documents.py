@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import language, licenses, secret_scan, warc
-from quarry.llm.license_texts import MIT_TEXT
+from quarry.llm.license_texts import APACHE_NOTICE, MIT_TEXT
 
 
 def test_archives_round_trip(spark, tmp_path):
@@ -45,6 +45,22 @@ def test_licences_by_dice(spark):
     assert found[2, 2] == ("MIT", 1.0) and found[6, 0][0] == "Apache-2.0" and 0.9 <= found[1, 0][1] < 1
 
 
+def test_licences_within_longer_texts(spark):
+    code = "\n".join(f"value_{i} = compute(value_{i - 1}, {i})  # step {i}" for i in range(120))
+    notice = "This tool is released under the MIT License and comes with a manual."
+    both = "Take it as you like: licensed under the Apache License, Version 2.0, or released under the MIT License, at your choice."
+    rows = [
+        (1, f"# Copyright 2020\n{MIT_TEXT.strip()}\n{code}"), (2, f"{code}\n{APACHE_NOTICE.strip()}\n{code}"), (3, f"First line.\n{notice}\nLast line."),
+        (4, both), (5, f"{code}\n{MIT_TEXT.strip()}\n{code}\n{MIT_TEXT.strip()}"), (6, code), (7, MIT_TEXT.replace("\n", " ") + code.replace("\n", " ")),
+    ]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    lines = MIT_TEXT.strip().count("\n") + 1
+    assert sorted((r["doc_id"], r["line"], r["license"]) for r in found) == [
+        (1, 2, "MIT"), (2, 121, "Apache-2.0"), (3, 2, "MIT"), (4, 1, "Apache-2.0"), (4, 1, "MIT"), (5, 121, "MIT"), (5, 241 + lines, "MIT"), (7, 1, "MIT"),
+    ]
+    assert min(r["similarity"] for r in found) > 0.98
+
+
 def test_size_bounds_lose_no_match():
     for size in range(1, 60):
         bounds = licenses.size_bounds(size, 0.8)

@@ -1,4 +1,10 @@
-"""Licence texts and notices as their publishers word them, without copyright lines."""
+"""Licence texts and notices as their publishers word them.
+
+Short texts stand here without copyright lines, long ones in ``license_files``,
+each named by its SPDX identifier.
+"""
+
+from importlib.resources import files
 
 MIT_TEXT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -44,6 +50,13 @@ TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF TH
 ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
 
+BSD_3_TEXT = BSD_2_TEXT.replace(
+    "THIS SOFTWARE IS PROVIDED",
+    """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+promote products derived from this software without specific prior written permission.
+THIS SOFTWARE IS PROVIDED""",
+)
+
 APACHE_NOTICE = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at
@@ -59,6 +72,7 @@ TEMPLATES = [
     ("MIT", MIT_TEXT),
     ("ISC", ISC_TEXT),
     ("BSD-2-Clause", BSD_2_TEXT),
+    ("BSD-3-Clause", BSD_3_TEXT),
     ("Apache-2.0", APACHE_NOTICE),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -67,6 +81,8 @@ TEMPLATES = [
     ("Apache-2.0", "Released under the Apache License, Version 2.0."),
     ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
+    ("LGPL-2.1-only", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-3.0-only", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
@@ -74,3 +90,7 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
 ]
+TEMPLATES += [
+    (file.name.removesuffix(".txt"), file.read_text("utf-8"))
+    for file in sorted((files("quarry.llm") / "license_files").iterdir(), key=lambda file: file.name)
+]

@@ -1,12 +1,13 @@
 """Archives, licences, secrets and languages on small documents made up for the tests."""
 
 import random
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import language, licenses, secret_scan, warc
-from quarry.llm.license_texts import APACHE_NOTICE, MIT_TEXT
+from quarry.llm.license_texts import APACHE_NOTICE, BSD_3_TEXT, MIT_TEXT, TEMPLATES
 
 
 def test_archives_round_trip(spark, tmp_path):
@@ -61,6 +62,23 @@ def test_licences_within_longer_texts(spark):
     assert min(r["similarity"] for r in found) > 0.98
 
 
+def test_whole_licence_files(spark):
+    """Whole files, as they are and wrapped anew below a heading of a longer text."""
+    long = {name: text for name, text in TEMPLATES if len(text) > 5000}
+    wanted = {"Apache-2.0", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0"}
+    assert wanted <= long.keys()
+    regents = BSD_3_TEXT.replace("the copyright holder", "the University").replace("THE COPYRIGHT HOLDERS", "THE REGENTS")
+    whole = {name: f"Copyright 2020 The Authors\n\n{text}" for name, text in {**long, "BSD-3-Clause": regents}.items()}
+    other = " ".join(f"chapter{i} tells of thing{i}" for i in range(3000))
+    rows = [(name, text) for name, text in whole.items()]
+    rows += [(f"within {name}", f"{other}\n{textwrap.fill(long[name], 60)}\n{other}") for name in ("GPL-2.0-only", "MPL-2.0")]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert {r["doc_id"]: r["license"] for r in found if r["line"] == 0} == {name: name for name in whole}
+    assert {(r["doc_id"], r["line"], r["license"]) for r in found if r["doc_id"].startswith("within")} == {
+        ("within GPL-2.0-only", 2, "GPL-2.0-only"), ("within MPL-2.0", 2, "MPL-2.0"),
+    }
+
+
 def test_size_bounds_lose_no_match():
     for size in range(1, 60):
         bounds = licenses.size_bounds(size, 0.8)

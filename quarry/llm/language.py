@@ -60,14 +60,17 @@ class TrigramModel:
 
     @classmethod
     def fit(cls, labelled: DataFrame, rows: int = 20_000) -> TrigramModel:
-        """Learn from about ``rows`` of ``labelled`` (text, lang), chosen by the hash of their texts.
+        """Learn from ``labelled`` (text, lang): at least about ``rows`` texts of each language, or all it has.
 
-        The sample bounds only the work of learning: trigram shares hardly move
-        beyond it.  Rows without text or language are left out.
+        The sample, chosen by the hash of the texts, bounds only the work of
+        learning: trigram shares hardly move beyond it.  Rows without text or
+        language are left out.
         """
         labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
-        every = max(labelled.select("lang").count() // rows, 1)
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0)
+        # By distinct texts, so that many copies of one do not crowd out the others.
+        texts = F.approx_count_distinct(F.xxhash64("text"))
+        sizes = labelled.groupBy("lang").agg(F.greatest(F.floor(texts / rows), F.lit(1)).alias("every"))
+        labelled = labelled.join(F.broadcast(sizes), "lang").where("pmod(xxhash64(text), every) = 0").select("text", "lang")
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -121,6 +121,15 @@ def test_languages_from_all_evidence(spark):
     assert language.identify(rows.where("false"), model).count() == 0
 
 
+def test_rare_languages_stay_in_the_model(spark):
+    rows = [(f"the text number {i}", "en") for i in range(3000)] + [("der Text", "de"), ("le texte", "fr"), ("el texto", "es")]
+    rows += [("una copia", "it")] * 3000 + [("un altro testo", "it")]
+    model = language.TrigramModel.fit(spark.createDataFrame(rows, "text string, lang string"), rows=20)
+    assert model.languages == ["de", "en", "es", "fr", "it", "und"]
+    bucket = language.trigram_buckets("altro")[2]
+    assert model.table[bucket, 4] > model.table[:, 4].min()
+
+
 def test_visible_text(spark):
     html = "<p>one</p><script>var t='</p>';</script><!-- two --><STYLE>x</STYLE>three"
     row = spark.createDataFrame([(html,)], "html string").select(language.visible_text(F.col("html"))).first()

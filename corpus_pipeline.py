@@ -28,8 +28,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
     The declared language serves as the markup's and the source as the host.
     Each row is judged by itself, whatever its doc_id; equal rows all stay.
+    Without any labelled text there is nothing to judge by, and all rows stay.
     """
     model = language.TrigramModel.fit(docs)
+    if model.languages == [language.UNKNOWN]:
+        return docs
     keyed = with_key(docs)
     evidence = keyed.select(
         "_key", "text", F.col("lang").alias("declared"), F.col("source").alias("host"), F.lit(None).cast("string").alias("suffix")

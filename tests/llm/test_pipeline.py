@@ -35,3 +35,9 @@ def test_language_stage_judges_each_row(spark):
     rows = [(1, TEXT, "en", "src", 1), (None, TEXT, "en", None, 1), (1, "12 34 56 -- 78 !! 90", None, None, 1)]
     kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, SCHEMA), "")
     assert {tuple(r) for r in kept.collect()} == set(rows[:2])
+
+
+def test_documents_stay_where_none_has_a_language_label(spark):
+    rows = [(1, TEXT, None, "src", 1), (2, "ein ganz anderer Text", None, None, 1), (3, None, None, None, None)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert {tuple(r) for r in kept.collect()} == set(rows)

@@ -105,6 +105,16 @@ def test_secrets_held_out(spark):
     assert clean.count() == len(rows) and clean.where("text like '%password=[secret]%'").count() == 300
 
 
+def test_one_kind_of_finding(spark):
+    """Invented numbers and credentials: a corpus without secrets, one of secrets only, and one that settles nothing."""
+    numbers = ["card 4111111111111111 paid", "order 2024000123456789 sent", "id 123e4567-e89b-12d3-a456-426614174000 and abcd1234efgh5678"]
+    keys = ["then password=abc123def456abc123 came"]
+    unsettled = ["see abcd1234efgh5678 there", "password=correcthorse here"]
+    for texts, want in ((numbers, [False] * 4), (keys, [True]), (unsettled, [False, True])):
+        docs = spark.createDataFrame([(i, text, "src") for i, text in enumerate(texts)], "doc_id long, text string, source string")
+        assert [r["is_secret"] for r in secret_scan.scan(docs).orderBy("doc_id").collect()] == want
+
+
 def test_languages_from_all_evidence(spark):
     draw = random.Random(6)
     vocabulary = {"en": "the and with from this that which have".split(), "de": "der und mit von dies das welche haben".split()}

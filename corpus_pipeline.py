@@ -53,9 +53,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Replace secrets in the texts; every document stays."""
-    secrets = secret_scan.scan(docs).where("is_secret")
-    redacted = secret_scan.redact(docs, secrets)
+    """Replace secrets in the texts; every document stays.
+
+    Each row is searched for its own secrets only, whatever its doc_id.
+    """
+    keyed = with_key(docs).withColumnsRenamed({"doc_id": "_doc_id", "_key": "doc_id"})
+    secrets = secret_scan.scan(keyed).where("is_secret")
+    redacted = secret_scan.redact(keyed, secrets).withColumn("doc_id", F.col("_doc_id")).select(*docs.columns)
     return redacted.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -41,3 +41,12 @@ def test_documents_stay_where_none_has_a_language_label(spark):
     rows = [(1, TEXT, None, "src", 1), (2, "ein ganz anderer Text", None, None, 1), (3, None, None, None, None)]
     kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, SCHEMA), "")
     assert {tuple(r) for r in kept.collect()} == set(rows)
+
+
+def test_secrets_are_replaced_in_their_own_document_only(spark):
+    """An invented password, which is an ordinary name in another document without an id."""
+    texts = ["so password=hunter42 it is", "the player hunter42 has won"]
+    docs = spark.createDataFrame([(None, text, "en", "src", 1) for text in texts], SCHEMA)
+    kept = corpus_pipeline.redact_secrets(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {(None, "so password=[secret] it is"), (None, texts[1])}

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, language, licenses, packing, permutation_index, secret_scan, simhash, token_counts, warc
+from quarry.llm import bpe, filter_audit, language, licenses, packing, permutation_index, secret_scan, simhash, token_counts, warc
 from quarry.session import checkpoint_dir
 
 
@@ -106,3 +106,8 @@ def find_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     """Place every document in training sequences of 2048 tokens."""
     return packing.pack_documents(_table(spark, root, "documents"))
+
+
+def audit_filters(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove from the documents of each source, in each order of the filters."""
+    return filter_audit.audit_filters(_table(spark, root, "documents"), _table(spark, root, "labels"))

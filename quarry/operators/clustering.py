@@ -171,13 +171,12 @@ def final_stats(points: DataFrame, centers: "DataFrame | CenterSet", keys: Seque
 def weighted_clustering(points: DataFrame, k: int, iters: int, keys: Sequence[str] = ("set_id",),
                         weight_col: str | None = "weight", seed: int = 42, id_col: str = "point_id",
                         vec_col: str = "vec", carry_previous: bool = False, stream: str = "seed",
-                        checkpoint: bool = True, k_col: str | None = None) -> DataFrame:
+                        checkpoint: bool = True) -> DataFrame:
     """Seeding by weight times distance, then ``iters`` weighted Lloyd steps, per group.
 
     Returns, per final center: keys, center_id, center, n (points nearest
     it), mass (their total weight), sum_dist, wdist, max_dist and the group's
-    unweighted mean distance ``objective``.  With ``k_col`` a group has its own
-    number of centers (at most ``k``).  About k + iters + 1 passes.
+    unweighted mean distance ``objective``.  Takes iters + 1 passes and those of the seeding.
     A negative weight makes the job fail.
     """
     if k < 1:
@@ -189,7 +188,7 @@ def weighted_clustering(points: DataFrame, k: int, iters: int, keys: Sequence[st
         negative = F.raise_error(F.lit("weights must not be negative"))
         points = points.withColumn(weight_col, F.when(weight < 0, negative).otherwise(weight))
     pts = stable(points) if checkpoint else points
-    seeds = seed_centers(pts, k, keys, weight_col, seed, id_col, vec_col, stream, k_col,
+    seeds = seed_centers(pts, k, keys, weight_col, seed, id_col, vec_col, stream,
                          checkpoint=False, as_set=True)
     centers = lloyd(pts, seeds, iters, keys, weight_col, carry_previous, vec_col, checkpoint=False).centers
     return final_stats(pts, centers, keys, weight_col, vec_col)

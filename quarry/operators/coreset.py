@@ -1,23 +1,22 @@
 """Coreset k-median in three rounds.
 
-Round 1 splits each group's points into ``n_parts`` parts by a keyed hash
-and clusters every part on its own; each local center is weighted by the
-number of part points nearest it.  Round 2 clusters the weighted local
-centers (at most k per part) into k final centers.  Round 3 scores every
-point against the final centers.
-
-By default the parts are not shipped to single tasks: round 1 runs the distributed
-clustering with (group, part) as the group key, so a part holding a third of
-all points is still processed by every task that holds some of it.  All
-rounds are therefore a fixed number of passes over the data, independent of
-its size, and round 2 only reads the k * n_parts weighted centers per group.
-Where the number of parts may grow with the data, coreset_kmedian_by_worker
-clusters each part in one task and passes over the points three times only.
+Round 1 splits each group's points into ``n_parts`` parts by a keyed hash and
+clusters every part on its own; each local center is weighted by the points
+nearest it.  Round 2 clusters the weighted local centers into k final ones.
+Round 3 scores every point against these.
+
+Rounds 1 and 2 are the same tree.  A group, be it a part of the points or a
+set's local centers, is cut into pieces that fit a task.  Each piece is
+reduced to some weighted centers; the centers of many pieces make a new piece,
+and so on until one is left, which gets the group's centers.  Most groups
+consist of one piece, so that the first level is the last.  Whatever the number
+of points, each point is moved once, to the task that holds its piece.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -27,13 +26,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from quarry.functions.random import keyed_uniform
 from quarry.operators import kernels
-from quarry.operators.clustering import final_stats, lloyd, weighted_clustering
-from quarry.operators.sampling import assign_parts, seed_centers
-from quarry.session import collect_small, stable
+from quarry.operators.clustering import final_stats
+from quarry.operators.sampling import assign_parts
+from quarry.operators.vectors import CenterSet
+from quarry.session import stable
 
 log = logging.getLogger(__name__)
 
+# Rows that one task clusters at once.
+PIECE_ROWS = 1 << 16
+# Centers that a piece of several keeps, for each center wanted in the end.
+SPARE = 16
+
 
 def _check(k: int, n_parts: int, iters: int) -> None:
     if k < 1:
@@ -44,51 +50,81 @@ def _check(k: int, n_parts: int, iters: int) -> None:
         raise ValueError("iters must be at least 0")
 
 
-def build_coreset(points: DataFrame, k: int, n_parts: int, iters: int, seed: int = 42,
+def cluster_groups(rows: DataFrame, keys: Sequence[str], ks: Sequence[int], iters: int, seed: int,
+                   own_k: str | None = None, carry_previous: bool = False, idle: bool = False,
+                   piece_rows: int = PIECE_ROWS) -> DataFrame:
+    """Cluster the weighted rows of each group: seeding by weight times distance, then ``iters`` means.
+
+    ``rows`` has the keys, row_id (long, telling a group's rows apart), vec and
+    weight.  Each group is clustered once for every number of centers in ``ks``,
+    or into as many as its key column ``own_k`` says (at most max(ks)).  Returns
+    keys, k, center_id, vec and weight, the total weight nearest the center.
+    Centers without weight are left out unless ``idle``.  A group's weights sum to
+    those of its rows at every level of the tree.
+    """
+    keys = list(keys)
+    spare = SPARE * max(ks)
+    if piece_rows < 2 * spare:
+        raise ValueError(f"piece_rows must be at least {2 * spare}, to merge two pieces or more")
+    pieces = F.ceil(F.count(F.lit(1)) / piece_rows).cast("int").alias("left")
+    sizes = rows.groupBy(*keys).agg(pieces)
+    most = sizes.agg(F.max("left")).first()[0] or 1
+    sized = rows.join(sizes, keys) if keys else rows.crossJoin(sizes)
+    piece = F.floor(keyed_uniform(seed, "piece", 0, "row_id") * F.col("left")).cast("int")
+    k_column = [] if own_k else [F.lit(0).alias("k")]
+    level = sized.select(*keys, *k_column, piece.alias("piece"), "left", F.col("row_id").cast("long").alias("row_id"),
+                         "vec", F.col("weight").cast("long").alias("weight"))
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in level.schema])
+    level = level.to(schema)
+    body = kernels.cluster_groups(keys, list(ks), own_k, spare, iters, seed, carry_previous, idle, to_arrow_schema(schema))
+    merged = piece_rows // spare
+    while True:
+        level = level.groupBy(*keys, "piece").applyInArrow(body, schema)
+        if most == 1:
+            return level.select(*keys, *([] if own_k else ["k"]), F.col("row_id").cast("int").alias("center_id"), "vec", "weight")
+        most = math.ceil(most / merged)
+        number = F.when(F.col("left") > 0, F.pmod("piece", F.lit(merged)) * spare).otherwise(0) + F.col("row_id")
+        level = level.withColumns({
+            "row_id": number.cast("long"),
+            "piece": F.floor(F.col("piece") / merged).cast("int"),
+            "left": F.ceil(F.col("left") / merged).cast("int"),
+        }).to(schema)
+
+
+def build_coreset(points: DataFrame, k: int, n_parts: "int | str", iters: int, seed: int = 42,
                   keys: Sequence[str] = ("set_id",), id_col: str = "point_id", vec_col: str = "vec",
-                  carry_previous: bool = False, checkpoint: bool = True,
-                  weight_col: str | None = None) -> DataFrame:
+                  carry_previous: bool = False, weight_col: str | None = None) -> DataFrame:
     """Round 1: cluster each part alone and weight its centers by what they serve.
 
-    With unit weights (``weight_col`` None) a center's weight is the number
-    of part points nearest it; with ``weight_col`` (re-coresetting weighted
-    rows) it is their total weight.  Returns keys, part, center_id, vec,
-    weight; zero-weight centers and empty parts give no rows, and the
-    weights of a group sum to its point count (or total weight).
+    ``n_parts`` is a number or the name of a column holding each group's.  With
+    unit weights (``weight_col`` None) a center's weight is the number of part
+    points nearest it; with ``weight_col`` (re-coresetting weighted rows) it is
+    their total weight.  Returns keys, part, center_id, vec, weight; zero-weight
+    centers and empty parts give no rows, and the weights of a group sum to its
+    point count (or total weight).
     """
-    _check(k, n_parts, iters)
-    cols = [*keys, id_col, vec_col] + ([weight_col] if weight_col else [])
-    parted = assign_parts(points.select(*cols), id_col, n_parts, seed)
-    local = weighted_clustering(parted, k, iters, [*keys, "part"], weight_col, seed, id_col, vec_col,
-                                carry_previous, stream="local", checkpoint=checkpoint)
-    weight = F.col("mass") if weight_col else F.col("n")
-    return local.filter(weight > 0).select(
-        *keys, "part", "center_id", F.col("center").alias("vec"), weight.alias("weight")
-    )
+    _check(k, 1 if isinstance(n_parts, str) else n_parts, iters)
+    weight = F.col(weight_col) if weight_col else F.lit(1)
+    parted = assign_parts(points, id_col, n_parts, seed)
+    rows = parted.select(*keys, "part", F.col(id_col).alias("row_id"), F.col(vec_col).alias("vec"), weight.alias("weight"))
+    return cluster_groups(rows, [*keys, "part"], [k], iters, seed, carry_previous=carry_previous).drop("k")
 
 
-def coreset_rows(coreset: DataFrame, k: "int | str") -> DataFrame:
-    """Give each coreset row a unique long id (part * k + center_id) for keyed draws.
-
-    ``k`` is the number of local centers per part, or the name of a column
-    holding it.
-    """
-    kc = F.col(k) if isinstance(k, str) else F.lit(k)
-    return coreset.withColumn("row_id", (F.col("part").cast("long") * kc + F.col("center_id")).cast("long"))
+def coreset_rows(coreset: DataFrame, k: int) -> DataFrame:
+    """Give each coreset row a long id that is unique in its group (part * k + center_id) for keyed draws."""
+    return coreset.withColumn("row_id", F.col("part").cast("long") * k + F.col("center_id"))
 
 
 def cluster_coreset(coreset: DataFrame, k: int, iters: int, seed: int = 42, keys: Sequence[str] = ("set_id",),
-                    local_k: "int | str | None" = None, carry_previous: bool = False,
-                    k_col: str | None = None) -> DataFrame:
+                    local_k: int | None = None, carry_previous: bool = False, own_k: str | None = None) -> DataFrame:
     """Round 2: weighted clustering of the coreset rows into at most k centers per group.
 
-    ``k_col`` names a column with each group's own k (at most ``k``).  Returns keys, center_id, center, weight (total coreset
-    weight nearest it), n and the group's coreset objective.
+    ``local_k`` is the most centers that a part has (by default k).  ``own_k``
+    names a key column with each group's own k (at most ``k``).  Returns keys,
+    center_id, center and weight, the total coreset weight nearest it.
     """
-    rows = coreset_rows(coreset, local_k or k)
-    out = weighted_clustering(rows, k, iters, keys, "weight", seed, "row_id", "vec", carry_previous,
-                              stream="coreset", checkpoint=False, k_col=k_col)
-    return out.withColumn("weight", F.col("mass"))
+    out = cluster_groups(coreset_rows(coreset, local_k or k), keys, [k], iters, seed, own_k, carry_previous, idle=True)
+    return out.select(*keys, "center_id", F.col("vec").alias("center"), "weight")
 
 
 @dataclass
@@ -100,6 +136,21 @@ class CoresetResult:
     timings: dict[str, float] = field(default_factory=dict)
 
 
+def _three_rounds(points: DataFrame, k: int, n_parts: "int | str", iters: int, seed: int, keys: Sequence[str],
+                  id_col: str, vec_col: str, carry_previous: bool) -> CoresetResult:
+    t0 = time.perf_counter()
+    coreset = stable(build_coreset(points, k, n_parts, iters, seed, keys, id_col, vec_col, carry_previous))
+    t1 = time.perf_counter()
+    final = CenterSet.from_df(cluster_coreset(coreset, k, iters, seed, keys, k, carry_previous).drop("weight"))
+    if not final.rows:
+        raise ValueError("there are no points to cluster")
+    t2 = time.perf_counter()
+    stats = final_stats(points, final, keys, None, vec_col)
+    timings = {"round1": t1 - t0, "round2": t2 - t1, "round3": time.perf_counter() - t2}
+    log.info("coreset k-median rounds (s): %s", timings)
+    return CoresetResult(stats.select(*keys, "center_id", "center", F.col("n").alias("n_served"), "objective"), coreset, timings)
+
+
 def coreset_kmedian(points: DataFrame, k: int, n_parts: int, iters: int, seed: int = 42,
                     keys: Sequence[str] = ("set_id",), id_col: str = "point_id", vec_col: str = "vec",
                     carry_previous: bool = False) -> CoresetResult:
@@ -111,64 +162,29 @@ def coreset_kmedian(points: DataFrame, k: int, n_parts: int, iters: int, seed: i
     without any points, for then there is no mean distance.
     """
     _check(k, n_parts, iters)
-    timings: dict[str, float] = {}
     pts = stable(points.select(*keys, id_col, vec_col))
-    if pts.isEmpty():
-        raise ValueError("there are no points to cluster")
-    t0 = time.perf_counter()
-    coreset = stable(build_coreset(pts, k, n_parts, iters, seed, keys, id_col, vec_col, carry_previous,
-                                   checkpoint=False))
-    t1 = time.perf_counter()
-    final = cluster_coreset(coreset, k, iters, seed, keys, k, carry_previous)
-    t2 = time.perf_counter()
-    stats = final_stats(pts, final.select(*keys, "center_id", "center"), keys, None, vec_col)
-    t3 = time.perf_counter()
-    timings.update(round1=t1 - t0, round2=t2 - t1, round3=t3 - t2)
-    log.info("coreset k-median rounds (s): %s", timings)
-    centers = stats.select(*keys, "center_id", "center", F.col("n").alias("n_served"), "objective")
-    return CoresetResult(centers, coreset, timings)
+    return _three_rounds(pts, k, n_parts, iters, seed, keys, id_col, vec_col, carry_previous)
 
 
 def coreset_kmedian_by_worker(points: DataFrame, k: int, rows_per_part: int, iters: int, seed: int = 42,
                               keys: Sequence[str] = ("set_id",), id_col: str = "point_id",
                               vec_col: str = "vec") -> CoresetResult:
-    """Coreset k-median in three passes over the points, whatever ``k`` and ``iters`` are.
-
-    Each group is split into parts of about ``rows_per_part`` points, and each
-    part is clustered within one task: choose a size that fits a worker's
-    memory.  The weighted local centers grow with the points, so the
-    distributed clustering of :func:`cluster_coreset` makes the final ones.
-    ``points`` is read three times and should be a table or checkpoint.
+    """Coreset k-median with parts of about ``rows_per_part`` points, as many as each group needs.
 
+    ``points`` should be a table or checkpoint, for it is read a few times.
     ``centers`` has the columns of :func:`coreset_kmedian` and ``n_parts``.
     """
     _check(k, 1, iters)
     if rows_per_part < 1:
         raise ValueError("rows_per_part must be at least 1")
-    t0 = time.perf_counter()
     n_parts = F.ceil(F.count(F.lit(1)) / rows_per_part).cast("int").alias("n_parts")
-    sizes = collect_small(points.groupBy(*keys).agg(n_parts))  # one row per group
-    if sizes.isEmpty():
-        raise ValueError("there are no points to cluster")
-    sized = points.select(*keys, id_col, vec_col).join(F.broadcast(sizes), list(keys))
-    parted = assign_parts(sized, id_col, "n_parts", seed)
-    part_keys = [*keys, "part"]
-    schema = T.StructType(
-        [parted.schema[c] for c in part_keys]
-        + [T.StructField("center_id", T.IntegerType()), T.StructField("vec", T.ArrayType(T.DoubleType())),
-           T.StructField("weight", T.LongType())]
-    )
-    body = kernels.cluster_parts(part_keys, id_col, vec_col, k, iters, seed, to_arrow_schema(schema))
-    coreset = stable(parted.drop("n_parts").groupBy(*part_keys).applyInArrow(body, schema))
-    t1 = time.perf_counter()
-    final = cluster_coreset(coreset, k, iters, seed, keys, k)
-    t2 = time.perf_counter()
-    stats = final_stats(points, final.select(*keys, "center_id", "center"), keys, None, vec_col)
-    timings = {"round1": t1 - t0, "round2": t2 - t1, "round3": time.perf_counter() - t2}
-    centers = stats.join(sizes, list(keys)).select(
-        *keys, "center_id", "center", F.col("n").alias("n_served"), "n_parts", "objective"
-    )
-    return CoresetResult(centers, coreset, timings)
+    sizes = points.groupBy(*keys).agg(n_parts)
+    sized = points.select(*keys, id_col, vec_col)
+    sized = sized.join(sizes, list(keys)) if keys else sized.crossJoin(sizes)
+    res = _three_rounds(sized, k, "n_parts", iters, seed, keys, id_col, vec_col, False)
+    res.centers = res.centers.join(sizes, list(keys)) if keys else res.centers.crossJoin(sizes)
+    res.centers = res.centers.select(*keys, "center_id", "center", "n_served", "n_parts", "objective")
+    return res
 
 
 def coreset_kmedian_sweep(points: DataFrame, ks: Sequence[int], n_parts: int, iters: int, seed: int = 42,
@@ -176,30 +192,19 @@ def coreset_kmedian_sweep(points: DataFrame, ks: Sequence[int], n_parts: int, it
                           vec_col: str = "vec") -> DataFrame:
     """Coreset k-median for several k at once, sharing every pass over the data.
 
-    Keyed draws make the seeding for a smaller k the prefix of the seeding for
-    the largest, so round 1 seeds once with max(ks) and refines all k
-    together, with ``k`` as an extra center key; round 2 clusters each
-    (group, k) coreset.  Returns keys, k, center_id, center, n_served, objective.
+    A smaller k has the first seeds of a larger one, so each part is seeded once
+    and refined for all k together; round 2 clusters each (group, k) coreset.
+    Returns keys, k, center_id, center, n_served, objective, equal to those of
+    :func:`coreset_kmedian` for each k.
     """
     ks = sorted(set(ks))
     if not ks:
         raise ValueError("ks must not be empty")
     _check(ks[0], n_parts, iters)
-    kmax = ks[-1]
-    spark = points.sparkSession
     pts = stable(points.select(*keys, id_col, vec_col))
     parted = assign_parts(pts, id_col, n_parts, seed)
-    pkeys = [*keys, "part"]
-    seeds = seed_centers(parted, kmax, pkeys, None, seed, id_col, vec_col, "local", checkpoint=False)
-    kdf = spark.createDataFrame([(k,) for k in ks], "k int")
-    start = seeds.crossJoin(kdf).filter(F.col("center_id") < F.col("k")).select(*pkeys, "k", "center_id", "center")
-    local = lloyd(parted, start, iters, pkeys, None, checkpoint=False).centers
-    stats = final_stats(parted, local, pkeys, None, vec_col)
-    coreset = stable(
-        stats.filter(F.col("n") > 0).select(*pkeys, "k", "center_id", F.col("center").alias("vec"),
-                                            F.col("n").alias("weight"))
-    )
-    gkeys = [*keys, "k"]
-    final = collect_small(cluster_coreset(coreset, kmax, iters, seed, gkeys, "k", k_col="k"))
-    scored = final_stats(pts, final.select(*gkeys, "center_id", "center"), keys, None, vec_col)
+    rows = parted.select(*keys, "part", F.col(id_col).alias("row_id"), F.col(vec_col).alias("vec"), F.lit(1).alias("weight"))
+    coreset = stable(cluster_groups(rows, [*keys, "part"], ks, iters, seed))
+    final = cluster_coreset(coreset, ks[-1], iters, seed, [*keys, "k"], own_k="k")
+    scored = final_stats(pts, final.drop("weight"), keys, None, vec_col)
     return scored.select(*keys, "k", "center_id", "center", F.col("n").alias("n_served"), "objective")

@@ -12,6 +12,7 @@ first minimum.
 from __future__ import annotations
 
 import sys
+import zlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -229,35 +230,111 @@ def race_batches(lookup: CenterLookup | None, keys: Sequence[str], id_col: str,
     return run
 
 
-def cluster_rows(x: np.ndarray, k: int, iters: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Cluster the rows of ``x``: centers that serve any row, and how many rows each serves.
+def candidate_batches(lookup: CenterLookup, starts: dict[tuple, int], keys: Sequence[str], id_col: str, vec_col: str,
+                      weight_col: str | None, u_col: str, first: int, keep: int, schema: pa.Schema):
+    """mapInArrow body: per task, group and coming step, the ``keep`` rows with the smallest race keys.
 
-    The first center is a row drawn uniformly, each next one by distance to the
-    nearest center so far; then come ``iters`` steps to the means.
+    ``u_col`` holds a row's uniforms for the steps from ``first`` on; ``starts``
+    gives the step that each group has reached.  The race key of every step is
+    -ln(u) / (w * d) with d the distance to the nearest center chosen so far.
+    Emits keys, step, race key, id, d and vec.
     """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[tuple, list[np.ndarray]] = {}
+        for batch in batches:
+            us = batch.column(u_col)
+            us = us.flatten().to_numpy().reshape(len(us), -1)
+            ids = batch.column(id_col).to_numpy(zero_copy_only=False)
+            weights = (batch.column(weight_col).to_numpy(zero_copy_only=False).astype(np.float64)
+                       if weight_col else None)
+            for key, idx in _groups(batch, keys):
+                if key not in starts:
+                    continue
+                cmat = lookup[key][1]
+                x = _matrix(batch.column(vec_col), idx, cmat.shape[1])
+                d = nearest(x, cmat)[1]
+                mass = d if weights is None else weights[idx] * d
+                some = mass > 0
+                x, d, mass, idx = x[some], d[some], mass[some], idx[some]
+                for step in range(starts[key], first + us.shape[1]):
+                    score = -np.log(us[idx, step - first]) / mass
+                    top = np.lexsort((ids[idx], score))[:keep] if len(score) <= keep else np.argpartition(score, keep - 1)[:keep]
+                    found = [score[top], ids[idx[top]], d[top], x[top]]
+                    if (key, step) in best:
+                        found = [np.concatenate(pair) for pair in zip(best[key, step], found)]
+                        order = np.lexsort((found[1], found[0]))[:keep]
+                        found = [part[order] for part in found]
+                    best[key, step] = found
+        counts = [len(found[0]) for found in best.values()]
+        out = {c: [key[i] for (key, _), n in zip(best, counts) for _ in range(n)] for i, c in enumerate(keys)}
+        out["step"] = [step for (_, step), n in zip(best, counts) for _ in range(n)]
+        for i, name in enumerate(("_key", id_col, "_d", vec_col)):
+            out[name] = [value for found in best.values() for value in found[i].tolist()]
+        yield pa.RecordBatch.from_pydict(out, schema=schema)
+
+    return run
+
+
+def seed_rows(x: np.ndarray, w: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """Up to ``k`` rows of ``x`` as centers: one uniformly, each next by weight times distance to the nearest so far."""
     centers = x[[rng.integers(len(x))]]
     dist = nearest(x, centers)[1]
-    while len(centers) < k and (total := dist.sum()) > 0:
-        centers = np.vstack([centers, x[rng.choice(len(x), p=dist / total)]])
+    while len(centers) < k and (total := (w * dist).sum()) > 0:
+        centers = np.vstack([centers, x[rng.choice(len(x), p=w * dist / total)]])
         dist = np.minimum(dist, nearest(x, centers[-1:])[1])
-    for _ in range(iters):
-        served = nearest(x, centers)[0]
-        for j in np.unique(served):  # a center that serves no row keeps its place
-            centers[j] = x[served == j].mean(axis=0)
-    n = np.bincount(nearest(x, centers)[0], minlength=len(centers))
-    return centers[n > 0], n[n > 0]
-
-
-def cluster_parts(keys: Sequence[str], id_col: str, vec_col: str, k: int, iters: int, seed: int, schema: pa.Schema):
-    """applyInArrow body: the weighted centers of one part (``keys`` end with the part's number)."""
-
-    def run(part: pa.Table) -> pa.Table:
-        part = part.sort_by(id_col)  # draws do not depend on the order of arrival
-        vecs = part.column(vec_col).combine_chunks()
-        x = _matrix(vecs, np.arange(len(part)), len(vecs[0]))
-        key = [part.column(c)[0].as_py() for c in keys]
-        centers, n = cluster_rows(x, k, iters, np.random.default_rng([seed, key[-1]]))
-        columns = [[v] * len(n) for v in key] + [range(len(n)), centers.tolist(), n.tolist()]
-        return pa.table([pa.array(c, field.type) for c, field in zip(columns, schema)], schema=schema)
+    return centers
+
+
+def refine_rows(x: np.ndarray, w: np.ndarray, centers: np.ndarray, iters: int, carry: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Move ``centers`` to weighted means ``iters`` times; returns them with the weight that each serves.
+
+    A center that serves no weight stays.  ``carry`` adds the previous center to
+    the sum from the second step on.
+    """
+    centers = centers.copy()
+    for step in range(iters):
+        served = np.zeros((len(x), len(centers)))
+        served[np.arange(len(x)), nearest(x, centers)[0]] = w
+        mass, sums = served.sum(axis=0), served.T @ x
+        moved = mass > 0
+        before = centers[moved] if carry and step else 0.0
+        centers[moved] = (before + sums[moved]) / mass[moved, None]
+    return centers, np.bincount(nearest(x, centers)[0], w, len(centers))
+
+
+def cluster_groups(keys: Sequence[str], ks: Sequence[int], own_k: str | None, spare: int, iters: int, seed: int,
+                   carry: bool, idle: bool, schema: pa.Schema):
+    """applyInArrow body: the centers of one group's weighted rows, or of one piece of a group.
+
+    A group with ``left`` = 1 piece gets its final centers, once per number in
+    ``ks`` or as many as its key ``own_k`` says; 0 marks one that has them already.
+    A piece of several is reduced to ``spare`` centers.  ``idle`` keeps final
+    centers that serve nothing.
+    """
+
+    def run(group: pa.Table) -> pa.Table:
+        left = group["left"][0].as_py()
+        if left == 0:
+            return group.select(schema.names)
+        group = group.sort_by("row_id")  # draws do not depend on the order of arrival
+        vecs = group["vec"].combine_chunks()
+        x, w = _matrix(vecs, np.arange(len(group)), len(vecs[0])), group["weight"].to_numpy().astype(np.float64)
+        if (w < 0).any():
+            raise ValueError("weights must not be negative")
+        key = {c: group[c][0].as_py() for c in keys}
+        piece = group["piece"][0].as_py()
+        wanted = [spare] if left > 1 else [key[own_k]] if own_k else ks
+        drawn_by = repr(([v for c, v in key.items() if c != own_k], piece, left))  # the same draws for every k
+        rng = np.random.default_rng([seed, zlib.crc32(drawn_by.encode())])
+        seeds = seed_rows(x, w, max(wanted), rng)
+        tables = []
+        for k in wanted:
+            centers, mass = refine_rows(x, w, seeds[:k], iters, carry)
+            kept = np.flatnonzero((mass > 0) | (idle and left == 1))
+            columns = {c: [v] * len(kept) for c, v in key.items()} | {"piece": [piece] * len(kept), "left": [left if left > 1 else 0] * len(kept)}
+            columns |= {"row_id": kept, "vec": centers[kept].tolist(), "weight": mass[kept].round().astype(np.int64)}
+            tables.append(pa.table(({"k": [k] * len(kept)} | columns), schema=schema))
+        return pa.concat_tables(tables)
 
     return run

@@ -360,13 +360,12 @@ def _unit_points(spark: SparkSession, root: str) -> DataFrame:
 
 def build_coreset(spark: SparkSession, root: str) -> DataFrame:
     """Round 1: local centers of every part with the number of points they serve."""
-    return coreset.build_coreset(stable(_unit_points(spark, root)), K, N_PARTS, ITERS, SEED, checkpoint=False)
+    return coreset.build_coreset(stable(_unit_points(spark, root)), K, N_PARTS, ITERS, SEED)
 
 
 def cluster_coreset(spark: SparkSession, root: str) -> DataFrame:
     """Round 2: the weighted coreset of each set clustered into eight centers."""
-    cs = stable(coreset.build_coreset(stable(_unit_points(spark, root)), K, N_PARTS, ITERS, SEED,
-                                      checkpoint=False))
+    cs = stable(build_coreset(spark, root))
     out = coreset.cluster_coreset(cs, K, ITERS, SEED)
     return out.select("set_id", "center_id", "center", "weight")
 

@@ -153,3 +153,21 @@ def test_next_center_has_mass(spark, sf001):
     for r in drawn:
         assert pts[r["point_id"]]["weight"] > 0
         assert min(np.linalg.norm(np.array(r["vec"]) - c) for c in centers[r["set_id"]]) > 0
+
+
+def test_groups_of_many_pieces_keep_their_weight(spark):
+    """A tree of several levels against a single piece, over two uneven groups."""
+    rng = np.random.default_rng(3)
+    rows = [(g, i, (rng.normal(size=2) * 0.3 + 9 * (i % 3)).tolist(), 1 + i % 4) for g, n in ((1, 4000), (2, 30)) for i in range(n)]
+    df = spark.createDataFrame(rows, "set_id int, row_id long, vec array<double>, weight long")
+    for piece_rows in (300, 1 << 16):
+        got = coreset.cluster_groups(df, ["set_id"], [8], 3, 7, piece_rows=piece_rows).collect()
+        for g in (1, 2):
+            own = [r for r in got if r["set_id"] == g]
+            assert sum(r["weight"] for r in own) == sum(r[3] for r in rows if r[0] == g)
+            assert len(own) <= 8
+            xs = np.array([r[2] for r in rows if r[0] == g])
+            dist = np.sqrt(((xs[:, None] - np.array([r["vec"] for r in own])[None]) ** 2).sum(-1)).min(1)
+            assert dist.mean() < 0.6
+    with pytest.raises(ValueError, match="piece_rows"):
+        coreset.cluster_groups(df, ["set_id"], [8], 3, 7, piece_rows=200)

@@ -141,7 +141,7 @@ def identify(rows: DataFrame, model: TrigramModel, strength: float = 5.0) -> Dat
     declared = F.regexp_extract(F.lower("declared"), "^[a-z]{2,3}", 0)
     checkpoint_dir(rows.sparkSession)
     scored = rows.select(
-        *kept,
+        F.struct(*kept).alias("_row"),  # as one column, so that no name of theirs can clash
         F.when(declared != "", declared).alias("_declared"),
         F.lower("suffix").alias("_suffix"),
         F.lower("host").alias("_host"),
@@ -174,10 +174,10 @@ def identify(rows: DataFrame, model: TrigramModel, strength: float = 5.0) -> Dat
     evidence = F.transform(F.coalesce("prior", overall), lambda x: F.log(x))
     for part in ("_text", "_declared_ratio", "_suffix_ratio"):
         evidence = F.zip_with(evidence, F.coalesce(part, silent), lambda a, b: a + b)
-    fused = joined.select(*kept, shares(evidence).alias("_p"))
+    fused = joined.select("_row", shares(evidence).alias("_p"))
     best = F.array_position("_p", F.array_max("_p")).cast("int") - 1
     names = F.array(*map(F.lit, languages))
-    return fused.select(*kept, names[best].alias("language"), F.array_max("_p").alias("confidence"))
+    return fused.select("_row.*", names[best].alias("language"), F.array_max("_p").alias("confidence"))
 
 
 def visible_text(html: Column) -> Column:

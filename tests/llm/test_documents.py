@@ -144,3 +144,41 @@ def test_visible_text(spark):
     html = "<p>one</p><script>var t='</p>';</script><!-- two --><STYLE>x</STYLE>three"
     row = spark.createDataFrame([(html,)], "html string").select(language.visible_text(F.col("html"))).first()
     assert row[0].split() == ["one", "three"]
+
+
+def test_checksums_are_no_secrets(spark):
+    """Invented commits, checksums and credentials; no two share a form of words."""
+    from hashlib import md5, sha1, sha256
+
+    names = ["commit {}", "fixed in {} last week", "sha256:{}", "see {} .", "checksum {} ok"]
+    digests = [(md5, sha1, sha256)[i % 3](str(i).encode()).hexdigest() for i in range(200)]
+    rows = [(i, names[i % 5].format(x), "src") for i, x in enumerate(digests)]
+    keys = ["password={}", "api_key: '{}'", "export TOKEN={}", "secret = {} # keep"]
+    draw = random.Random(4)
+    rows += [(1000 + i, keys[i % 4].format("".join(draw.choices("abcdefgXYZQRS0123456789", k=20 + i % 20))), "src") for i in range(200)]
+    found = secret_scan.scan(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sum(r["is_secret"] for r in found if r["doc_id"] < 1000) <= 2
+    assert sum(r["is_secret"] for r in found if r["doc_id"] >= 1000) >= 190
+
+
+def test_every_place_of_a_value_counts(spark):
+    """An invented number that is an order's first and a password later, and a key whose digits come late."""
+    late = "k" * 300 + "7Ab"
+    rows = [(1, "order ab12cd34ef56gh and then password=ab12cd34ef56gh", "s"), (2, f"at {late} so", "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = secret_scan.candidates(docs).collect()
+    assert sorted((r["doc_id"], r["value"], r["before"]) for r in found) == [
+        (1, "ab12cd34ef56gh", " and then password="), (1, "ab12cd34ef56gh", "order "), (2, late, "at ")
+    ]
+    scored = {r["value"]: r["is_secret"] for r in secret_scan.scan(docs.where("doc_id = 1")).collect()}
+    assert scored == {"ab12cd34ef56gh": True}
+
+
+def test_clashing_names_stay(spark):
+    docs = spark.createDataFrame([(1, "so password=hunter42", "x", "y")], "doc_id long, text string, _id string, values string")
+    secrets = spark.createDataFrame([(1, "hunter42")], "doc_id long, value string")
+    assert [tuple(r) for r in secret_scan.redact(docs, secrets).collect()] == [(1, "so password=[secret]", "x", "y")]
+    model = language.TrigramModel.fit(spark.createDataFrame([("the thing and the other", "en")] * 3, "text string, lang string"))
+    rows = spark.createDataFrame([(1, "the thing", None, None, None, "kept")], "id int, text string, declared string, suffix string, host string, _text string")
+    assert language.identify(rows, model).columns == ["id", "_text", "language", "confidence"]
+    assert language.identify(rows, model).first()["_text"] == "kept"

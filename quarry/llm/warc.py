@@ -99,7 +99,9 @@ def write_archives(
 
     columns = pages.select("id", "url", "payload", "sha1", "size", "refers_to")
     made = columns.mapInArrow(frames, "frame binary").select(F.col("frame").cast("string"))
-    made.write.option("lineSep", EMPTY_FRAME.decode("latin-1")).text(folder)
+    # One file per task, for only the first file of a task would start with its dictionary.
+    whole = {"lineSep": EMPTY_FRAME.decode("latin-1"), "maxRecordsPerFile": 0, "compression": "none"}
+    made.write.options(**whole).text(folder)
 
 
 def _slices(batch: pa.RecordBatch, rows: int = 64) -> Iterator[pa.RecordBatch]:
@@ -141,18 +143,41 @@ def read_frames(archive: memoryview) -> Iterator[tuple[int, bytes]]:
         yield start, b"".join(parts)
 
 
+def read_digest(stated: str) -> tuple[str | None, str | None]:
+    """Hexadecimal digest and algorithm of a labelled digest such as ``sha1:``, in base 32 or 16.
+
+    Null digest: malformed.  Null algorithm: none that can be checked here.
+    """
+    algorithm, _, value = stated.rpartition(":")
+    algorithm = algorithm.lower().replace("-", "") or "sha1"
+    if algorithm not in {"md5", "sha1", "sha256", "sha512"}:
+        return value.lower() or None, None
+    size = hashlib.new(algorithm).digest_size
+    try:
+        raw = bytes.fromhex(value) if len(value) == 2 * size else base64.b32decode(value.upper() + "=" * (-len(value) % 8))
+    except ValueError:
+        return None, None
+    return (raw.hex(), algorithm) if len(raw) == size else (None, None)
+
+
 def parse_record(content: bytes) -> dict:
-    """Fields of one record, its payload, and what is wrong with it (``problem``, else null)."""
+    """Fields of one record, its payload, and what is wrong with it (``problem``, else null).
+
+    The payload is what follows the HTTP headers in a record of HTTP traffic, and the
+    whole block in any other, such as a ``conversion`` or ``resource``.
+    """
     head, _, rest = content.partition(b"\r\n\r\n")
     version, *lines = head.decode("utf-8", "replace").split("\r\n")
     fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
     length = fields.get("content-length", "")
     body = rest[: int(length)] if length.isdecimal() else rest
-    http, _, payload = body.partition(b"\r\n\r\n")
+    http, payload = b"", body
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        http, _, payload = body.partition(b"\r\n\r\n")
     sizes = [x.split(b":")[1].strip() for x in http.split(b"\r\n")[1:] if x.lower().startswith(b"content-length:")]
     kind = fields.get("warc-type")
-    digest = fields.get("warc-payload-digest", "").removeprefix("sha1:")
-    digest = base64.b32decode(digest).hex() if len(digest) == 32 else digest.lower()
+    stated = fields.get("warc-payload-digest", "")
+    digest, known = read_digest(stated)
     size = int(sizes[0]) if sizes and sizes[0].isdigit() else None
     problem = None
     if not version.startswith("WARC/1.") or not {"warc-type", "warc-record-id", "warc-date", "content-length"} <= fields.keys():
@@ -161,7 +186,7 @@ def parse_record(content: bytes) -> dict:
         problem = "record length"
     elif kind == "response" and size is not None and size != len(payload):
         problem = "payload length"
-    elif kind == "response" and digest and digest != hashlib.sha1(payload).hexdigest():
+    elif stated and digest is None or known and kind != "revisit" and digest != hashlib.new(known, payload).hexdigest():
         problem = "payload digest"
     return {
         "record_type": kind,
@@ -169,7 +194,7 @@ def parse_record(content: bytes) -> dict:
         "refers_to": fields.get("warc-refers-to"),
         "target_uri": fields.get("warc-target-uri"),
         "payload_bytes": size if size is not None else len(payload),
-        "payload_digest": digest or None,
+        "payload_digest": digest,
         "payload": None if kind == "revisit" else payload,
         "problem": problem,
     }

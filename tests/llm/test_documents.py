@@ -35,6 +35,47 @@ def test_damage_is_reported():
             list(warc.read_frames(memoryview(broken)))
 
 
+def foreign_record(kind: str, body: bytes, **fields: str) -> bytes:
+    head = {"WARC-Type": kind, "WARC-Record-ID": "<urn:x>", "WARC-Date": "2026-01-01T00:00:00Z", "Content-Length": str(len(body))}
+    head |= {name.replace("_", "-"): value for name, value in fields.items()}
+    return b"WARC/1.0\r\n" + "".join(f"{k}: {v}\r\n" for k, v in head.items()).encode() + b"\r\n" + body + b"\r\n\r\n"
+
+
+def test_records_of_other_writers():
+    """Made-up records without HTTP headers, with several digests, one of them malformed."""
+    from base64 import b32encode
+    from hashlib import sha1, sha256
+
+    text = b"First part.\r\n\r\nSecond part."
+    read = warc.parse_record(foreign_record("conversion", text, Content_Type="text/plain"))
+    assert (read["payload"], read["payload_bytes"], read["problem"], read["payload_digest"]) == (text, len(text), None, None)
+    for digest in (f"sha1:{b32encode(sha1(text).digest()).decode()}", f"sha256:{sha256(text).hexdigest()}", "other:0f"):
+        assert warc.parse_record(foreign_record("resource", text, WARC_Payload_Digest=digest))["problem"] is None
+    for digest in ("sha1:" + "1" * 32, "sha1:abc", "sha1:", f"sha1:{'0' * 40}", f"md5:{'0' * 32}"):
+        assert warc.parse_record(foreign_record("resource", text, WARC_Payload_Digest=digest))["problem"] == "payload digest"
+    http = foreign_record("response", b"HTTP/1.1 200 OK\r\nContent-Length: 2\r\n\r\nok", Content_Type="application/http; msgtype=response")
+    assert (warc.parse_record(http)["payload"], warc.parse_record(http)["problem"]) == (b"ok", None)
+
+
+def test_compressed_dictionary_frame():
+    record = foreign_record("resource", b"some text that the dictionary knows")
+    dictionary = warc.zstandard.ZstdCompressionDict(b"some text that the dictionary knows" * 4)
+    content = warc.zstandard.ZstdCompressor().compress(dictionary.as_bytes())
+    archive = warc.DICTIONARY_FRAME + len(content).to_bytes(4, "little") + content
+    archive += warc.zstandard.ZstdCompressor(dict_data=dictionary).compress(record)
+    assert [found for _, found in warc.read_frames(memoryview(archive))] == [record]
+
+
+def test_archives_are_whole_whatever_the_session_says(spark, tmp_path):
+    pages = spark.createDataFrame([(i, "u", f"<p>page {i} ".encode() * 9) for i in range(900)], "id long, url string, payload binary")
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "100")
+    try:
+        warc.write_archives(warc.mark_revisits(pages), f"{tmp_path}/archives")
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert warc.read_archives(spark, f"{tmp_path}/archives").where("problem is null").count() == 900
+
+
 def test_licences_by_dice(spark):
     rows = [
         (1, "Copyright 2020\n" + MIT_TEXT), (2, "code\nReleased under the MIT license\nmore"), (3, "licensed to no one"),

@@ -8,6 +8,22 @@ from pyspark.sql import functions as F
 from quarry.session import checkpoint_dir
 
 
+# A key held by more than this share of all rows is broadcast: there are at most 10,000 of them.
+FREQUENT = 1e-4
+
+
+def join_counted(rows: DataFrame, facts: DataFrame, key: str, total: int) -> DataFrame:
+    """Inner join of ``rows`` with ``facts``, which has one row per ``key`` and in ``n`` how many ``rows`` hold it.
+
+    ``total`` is the number of ``rows``, or more.  Facts of frequent keys are
+    broadcast, so that their rows stay where they are; the others are few per key.
+    """
+    frequent = F.col("n") > total * FREQUENT
+    often, seldom = facts.where(frequent).drop("n"), facts.where(~frequent).drop("n")
+    rest = rows.join(F.broadcast(often.select(key)), key, "left_anti").join(seldom, key)
+    return rows.join(F.broadcast(often), key).unionByName(rest)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each node of ``links`` (a, b) with the smallest node of its component.
 
@@ -20,19 +36,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     checkpoint_dir(links.sparkSession)
     edges = links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
     edges = edges.distinct().checkpoint()
-    mark = None
+    mark, total = None, edges.count()
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        least = both.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n")).withColumn("m", F.least("u", "m"))
         # Large star: larger neighbours move to the smallest node around.
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = join_counted(both, least, "u", 2 * total).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         # Small star: smaller neighbours and the node itself move there, too.
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        least = large.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
+        small = join_counted(large, least, "u", total).where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = small.unionByName(least.select("u", F.col("m").alias("v"))).distinct().checkpoint()
         row = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if row == mark:
             break
-        mark = row
+        mark, total = row, row[0]
     stars = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return stars.unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from quarry.llm.components import connected_components
+from quarry.llm.components import connected_components, join_counted
 from quarry.session import checkpoint_dir
 
 SEED = 42
@@ -145,12 +145,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, blocks
     """
     checkpoint_dir(docs.sparkSession)
     prints = fingerprints(docs.select("doc_id", "text"), shingle).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
+    total = prints.count()
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"), F.count("*").alias("copies"))
     links = link_fingerprints(distinct.select("fingerprint"), distance, blocks)
     parts = connected_components(links).withColumnRenamed("node", "fingerprint")
     classes = distinct.join(parts, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    smallest = classes.groupBy("component").agg(F.min("least").alias("component_id"))
-    classes = classes.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(classes, "fingerprint").select(
+    smallest = classes.groupBy("component").agg(F.min("least").alias("component_id"), F.count("*").alias("n"))
+    classes = join_counted(classes, smallest, "component", total)
+    classes = classes.select("fingerprint", "component_id", F.col("copies").alias("n"))
+    return join_counted(prints, classes, "fingerprint", total).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )

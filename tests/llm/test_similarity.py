@@ -117,3 +117,25 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark):
         hits += len({r["vec_id"] for r in own} & set(np.lexsort((np.arange(3000), -scores))[:10].tolist()))
     assert len(found) == 1500 and hits >= 0.9 * 1500
     assert permutation_index.nearest_neighbours(table.where("false"), table).count() == 0
+
+
+def test_one_large_group_equals_all_pairs(spark):
+    """10,000 fingerprints on a path of single-bit changes and some far ones; few shuffled keys may be frequent."""
+    draw = random.Random(8)
+    at, prints = draw.getrandbits(64), set()
+    while len(prints) < 10_000:
+        at ^= 1 << draw.randrange(64)
+        prints.add(at)
+    far = {draw.getrandbits(64) for _ in range(50)}
+    rows = spark.createDataFrame([(x - (1 << 64) if x >> 63 else x,) for x in prints | far], "fingerprint long")
+    parts = components.connected_components(simhash.link_fingerprints(rows)).collect()
+    assert {r["node"] % (1 << 64) for r in parts} == prints
+    assert len({r["component"] for r in parts}) == 1
+
+
+def test_counted_join_finds_frequent_and_rare_keys(spark):
+    rows = spark.createDataFrame([(i % 7 if i < 30_000 else i, i) for i in range(30_100)], "u long, v long")
+    facts = rows.groupBy("u").agg(F.max("v").alias("m"), F.count("*").alias("n"))
+    joined = components.join_counted(rows, facts, "u", 30_100)
+    assert joined.count() == 30_100
+    assert {tuple(r) for r in joined.select("u", "m").distinct().collect()} == {tuple(r) for r in facts.select("u", "m").collect()}

@@ -182,6 +182,39 @@ def partial_sum_batches(lookup: CenterLookup, keys: Sequence[str], vec_col: str,
     return run
 
 
+def pull_batches(lookup: CenterLookup, reach: dict[tuple, float], keys: Sequence[str], vec_col: str, schema: pa.Schema):
+    """mapInArrow body: per task, group and center, what its points contribute to their geometric median.
+
+    Emits keys, center_id, n, n_at (points at the center, or within its ``reach``),
+    d (total distance), and over the other points w (sum of 1/d) and s (sum of x/d).
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[tuple, np.ndarray] = {}
+        for batch in batches:
+            for key, idx in _groups(batch, keys):
+                if key not in lookup:
+                    continue
+                cmat = lookup[key][1]
+                x = _matrix(batch.column(vec_col), idx, cmat.shape[1])
+                arg, d = nearest(x, cmat)
+                beyond = d > np.array([reach.get((key, i), 0.0) for i in lookup[key][0].tolist()])[arg]
+                inverse = np.divide(1.0, d, out=np.zeros_like(d), where=beyond)
+                parts = np.column_stack([np.ones_like(d), ~beyond, d, inverse, inverse[:, None] * x])
+                served = np.zeros((len(x), len(cmat)))
+                served[np.arange(len(x)), arg] = 1.0
+                sums[key] = sums.get(key, 0.0) + served.T @ parts
+        out: dict[str, list] = {name: [] for name in schema.names}
+        for key, total in sums.items():
+            for center_id, row in zip(lookup[key][0].tolist(), total):
+                values = (*key, center_id, int(row[0]), int(row[1]), *row[2:4].tolist(), row[4:].tolist())
+                for name, value in zip(schema.names, values, strict=True):
+                    out[name].append(value)
+        yield pa.RecordBatch.from_pydict(out, schema=schema)
+
+    return run
+
+
 def race_batches(lookup: CenterLookup | None, keys: Sequence[str], id_col: str, vec_col: str,
                  weight_col: str | None, u_col: str, k_col: str | None, step: int, schema: pa.Schema):
     """mapInArrow body: per task and group, the row with the smallest (race key, id).
@@ -338,3 +371,38 @@ def cluster_groups(keys: Sequence[str], ks: Sequence[int], own_k: str | None, sp
         return pa.concat_tables(tables)
 
     return run
+
+
+def trim(w: np.ndarray, dist: np.ndarray, share: float) -> np.ndarray:
+    """The weights left once the farthest ``share`` of all weight is taken away."""
+    order = np.argsort(-dist, kind="stable")
+    before = np.cumsum(w[order]) - w[order]
+    left = w.astype(np.float64)
+    left[order] -= np.clip(share * w.sum() - before, 0.0, w[order])
+    return left
+
+
+def cluster_inliers(keys: Sequence[str], k: int, share: float, iters: int, tries: int, seed: int, schema: pa.Schema):
+    """applyInArrow body: centers of one group's weighted rows, without the farthest ``share`` of their weight.
+
+    Each step leaves out what lies farthest at the moment and moves the centers to
+    the means of the rest.  The best of several ``tries`` counts.
+    """
+
+    def run(group: pa.Table) -> pa.Table:
+        group = group.sort_by("row_id")
+        vecs = group["vec"].combine_chunks()
+        x, w = _matrix(vecs, np.arange(len(group)), len(vecs[0])), group["weight"].to_numpy().astype(np.float64)
+        key = {c: group[c][0].as_py() for c in keys}
+        rng = np.random.default_rng([seed, zlib.crc32(repr(list(key.values())).encode())])
+        best = (np.inf, x[:1])
+        for _ in range(tries):
+            centers = seed_rows(x, w, k, rng)
+            for _ in range(iters):
+                centers, _ = refine_rows(x, trim(w, nearest(x, centers)[1], share), centers, 1, False)
+            dist = nearest(x, centers)[1]
+            best = min(best, ((trim(w, dist, share) * dist).sum(), centers), key=lambda found: found[0])
+        columns = {c: [v] * len(best[1]) for c, v in key.items()} | {"center_id": range(len(best[1])), "center": best[1].tolist()}
+        return pa.table(columns, schema=schema)
+
+    return run

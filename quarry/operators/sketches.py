@@ -59,3 +59,24 @@ def heavy_hitters(tokens: DataFrame, support: float = 0.001, tolerance: float =
     )
     found = sketch.select("_t", F.inline("_top").alias("word", "n_est"))
     return found.filter(F.col("n_est") >= F.lit(support) * F.col("_t")).select("word", F.col("n_est").cast("long"))
+
+
+# HyperLogLog sketches with 2^14 registers: a standard error of 0.8%.
+REGISTERS = 14
+
+
+def day_sketches(words: DataFrame, day_col: str, word_col: str) -> DataFrame:
+    """One mergeable summary per day of the distinct words seen: day, sketch."""
+    return words.groupBy(F.col(day_col).alias("day")).agg(F.hll_sketch_agg(word_col, REGISTERS).alias("sketch"))
+
+
+def rolling_distinct(sketches: DataFrame, periods: dict[str, int]) -> DataFrame:
+    """Estimated distinct words per day over the periods (column: days, up to and with that day).
+
+    Counts calendar days, with or without a sketch; each day of ``sketches`` has a row.
+    """
+    back = F.explode(F.sequence(F.lit(0), F.lit(max(periods.values()) - 1))).alias("back")
+    spread = sketches.select("day", "sketch", back).select(F.date_add("day", F.col("back")).alias("day"), "back", "sketch")
+    within = lambda days: F.hll_union_agg(F.when(F.col("back") < days, F.col("sketch")))
+    counts = [F.hll_sketch_estimate(within(days)).alias(name) for name, days in periods.items()]
+    return spread.join(sketches.select("day"), "day", "left_semi").groupBy("day").agg(*counts)

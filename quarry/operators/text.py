@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import space_tokens, utf16_length
+from quarry.operators.joins import join_counted
+from quarry.session import checkpoint_dir
 
 
 def tokenize(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -133,11 +135,39 @@ def document_keywords(docs: DataFrame, id_col: str, text_col: str, n: int = 5) -
     word that comes first by code points.  ``docs`` has one row per document.
     Returns ``id_col``, rank (from 1), word, n, df and score.
     """
-    counts = doc_term_counts(docs, id_col, text_col).where(F.col("word") != "")
+    checkpoint_dir(docs.sparkSession)
+    counts = doc_term_counts(docs, id_col, text_col).where(F.col("word") != "").checkpoint()
     held = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     documents = docs.agg(F.count(F.lit(1))).scalar()
     score = F.round(F.col("n") * F.ln(documents / F.col("df")), 6)
-    scored = counts.join(held, "word").withColumn("score", score).where("score > 0")
+    total = counts.count()
+    scored = join_counted(counts, held, "word", total, "df").withColumn("score", score).where("score > 0")
     best = Window.partitionBy(id_col).orderBy(F.desc("score"), "word")
     ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
     return ranked.select(id_col, "rank", "word", "n", "df", "score")
+
+
+def collocations(docs: DataFrame, text_col: str, n: int = 100) -> DataFrame:
+    """The ``n`` word pairs that stand side by side most strikingly more often than by chance.
+
+    Words are the pieces between spaces, empty ones left out; a pair is a word and
+    the next one of its document.  The score is count * ln(count * pairs / (pairs
+    with this first word * pairs with this second word)), rounded to 6 decimals;
+    only pairs above 0 count.  Ties go by first, then second word, in code-point
+    order.  Returns rank (from 1), first_word, second_word, n and score.
+    """
+    words = F.filter(F.split(text_col, " ", -1), lambda word: word != "")
+    pair = lambda a, b: F.struct(a.alias("first_word"), b.alias("second_word"))
+    pairs = F.zip_with(F.slice("_words", 1, F.greatest(F.size("_words") - 1, F.lit(0))), F.slice("_words", 2, F.size("_words")), pair)
+    checkpoint_dir(docs.sparkSession)
+    rows = docs.select(words.alias("_words")).select(F.inline(pairs))
+    counts = rows.groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    sizes = counts.agg(F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("total")).first()
+    for word, total in (("first_word", "_a"), ("second_word", "_b")):
+        facts = counts.groupBy(word).agg(F.sum("n").alias(total), F.count(F.lit(1)).alias("_kinds"))
+        rows = join_counted(counts if total == "_a" else rows, facts, word, sizes["kinds"], "_kinds").drop("_kinds")
+    score = F.round(F.col("n") * F.ln(F.col("n") * float(sizes["total"] or 0) / (F.col("_a") * F.col("_b").cast("double"))), 6)
+    order = [F.desc("score"), "first_word", "second_word"]
+    best = rows.withColumn("score", score).where("score > 0").orderBy(*order).limit(n)
+    rank = F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank")
+    return best.select(rank, "first_word", "second_word", "n", "score")

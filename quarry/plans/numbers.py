@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import is_finite, parse_number_token, parse_plain_decimal
-from quarry.operators import numeric, sketches
+from quarry.operators import numeric, ranking, sketches
 from quarry.sources.numbers import number_tokens
 from quarry.sources.tables import read_table
 
@@ -257,3 +257,30 @@ def number_file_profile_by_kind(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("sum_sq", F.lit(0.0)).alias("sum_sq"),
         F.coalesce("n_distinct", F.lit(0)).cast("long").alias("n_distinct"),
     )
+
+
+def unusual_readings(spark: SparkSession, root: str, limit: float = 6.0) -> DataFrame:
+    """Readings far outside the usual range of their series.
+
+    The score is a value's distance from the series' median, in units of the median
+    such distance; above ``limit`` a reading is reported.  Where that unit is 0,
+    all values but the median are, without a score.
+    """
+    r = _readings(spark, root).filter(is_finite("value")).select("measure_id", "series", "value").checkpoint()
+    middle = ranking.medians(r, ["series"], "value", "median")
+    away = r.join(middle, "series").withColumn("_away", F.abs(F.col("value") - F.col("median"))).checkpoint()
+    usual = ranking.medians(away, ["series"], "_away", "mad")
+    score = F.round(F.try_divide("_away", "mad"), 6)
+    found = away.join(usual, "series").withColumn("score", score)
+    found = found.where((F.col("score") > limit) | ((F.col("mad") == 0) & (F.col("_away") > 0)))
+    return found.select("measure_id", "series", "value", "median", "mad", "score")
+
+
+UNUSUAL_READINGS_SQL = """
+WITH r AS (SELECT DISTINCT ON (measure_id) measure_id, series, value FROM measurements
+           WHERE value IS NOT NULL AND NOT isnan(value) AND NOT isinf(value)),
+     m AS (SELECT *, median(value) OVER (PARTITION BY series) AS median FROM r),
+     d AS (SELECT *, median(abs(value - median)) OVER (PARTITION BY series) AS mad FROM m)
+SELECT measure_id, series, value, median, mad, CASE WHEN mad > 0 THEN round(abs(value - median) / mad, 6) END AS score
+FROM d WHERE CASE WHEN mad > 0 THEN round(abs(value - median) / mad, 6) > 6 ELSE value <> median END
+"""

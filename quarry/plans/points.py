@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.random import keyed_uniform
 from quarry.functions.vectors import vector_problem
-from quarry.operators import clustering, coreset, sampling, vectors
+from quarry.operators import clustering, coreset, nearest, robust, sampling, vectors
 from quarry.plans.sql import valid_points_sql
 from quarry.session import collect_small, stable, table_dir
 from quarry.sources.points import classify_points, earliest, valid_point_rows, valid_points
@@ -26,6 +26,7 @@ K = 8
 N_PARTS = 16
 ITERS = 3
 SEED = 42
+CORESET_SIZE = 4000
 LLOYD_ITERS = 5
 SAMPLE_FRACTION = 0.01
 SAMPLE_MIN_SET = 20_000
@@ -417,6 +418,33 @@ def embedding_cluster_labels(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def kmedian_with_outliers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Clusters of each set without its farthest 1% of points, which go to the table ``outliers`` under ``out``."""
+    centers, far = robust.clustering_with_outliers(_unit_points(spark, root), K, 0.01, n_parts=N_PARTS, seed=SEED)
+    write_table(far, f"{out or table_dir(spark, 'kmedian_with_outliers', root)}/outliers")
+    return centers
+
+
+def kmedian_true_medians(spark: SparkSession, root: str) -> DataFrame:
+    """Coreset k-median centers moved on to the geometric medians of their points."""
+    pts = stable(_unit_points(spark, root))
+    start = coreset.coreset_kmedian(pts, K, N_PARTS, ITERS, SEED).centers
+    return robust.refine_to_medians(pts, start.select("set_id", "center_id", "center"))
+
+
+def importance_coreset(spark: SparkSession, root: str) -> DataFrame:
+    """At most 4,000 weighted points per set that estimate its mean distance to any centers."""
+    return robust.importance_coreset(_unit_points(spark, root), CORESET_SIZE, K, N_PARTS, ITERS, SEED)
+
+
+def novel_points(spark: SparkSession, root: str, since: dt.datetime = CUTOFF) -> DataFrame:
+    """Every point observed from ``since`` on, with the nearest earlier point of its set."""
+    pts = points(spark, root).select("point_id", "set_id", "vec", "observed_at")
+    recent = F.col("observed_at") >= F.lit(since)
+    found = nearest.nearest_rows(pts.where(recent), pts.where(~recent))
+    return found.select("point_id", "set_id", "nearest_id", "dist")
+
+
 def kmedian_k_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Coreset k-median objective for k = 1..12 per set, sharing passes across k."""
     res = coreset.coreset_kmedian_sweep(_unit_points(spark, root), range(1, 13), N_PARTS, ITERS, SEED)

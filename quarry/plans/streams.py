@@ -47,6 +47,11 @@ def streaming_series_window_stats(spark: SparkSession, root: str) -> DataFrame:
                                         _out(spark, "streaming_series_window_stats", root))
 
 
+def streaming_silent_series(spark: SparkSession, root: str) -> DataFrame:
+    """Spans of more than an hour in which a series had no reading."""
+    return jobs.run_silent_series(spark, table_path(root, "measurements"), _out(spark, "streaming_silent_series", root))
+
+
 def streaming_measurement_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Readings appended once each to a clean table."""
     return jobs.run_measurement_ingest(spark, table_path(root, "measurements"),
@@ -103,3 +108,11 @@ SELECT series, time_bucket(INTERVAL 10 MINUTE, measured_at) AS window_start, cou
        max(v) AS max_value, coalesce(sum(v * v), 0.0) AS sum_sq
 FROM r GROUP BY 1, 2
 """
+
+STREAMING_SILENT_SERIES_SQL = """
+WITH r AS (SELECT series, measured_at AS silent_from,
+                  lead(measured_at) OVER (PARTITION BY series ORDER BY measured_at) AS silent_until,
+                  max(measured_at) OVER () AS latest FROM measurements),
+     s AS (SELECT *, epoch_us(coalesce(silent_until, latest)) - epoch_us(silent_from) AS micros FROM r)
+SELECT series, silent_from, silent_until, micros / 1e6 AS seconds FROM s WHERE micros > 3600000000
+"""

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from quarry.operators import sketches, text
 from quarry.plans.sql import tokens_sql, utf16_length_sql
-from quarry.session import spread
+from quarry.functions.text import space_tokens
+from quarry.plans.numbers import utc_day
+from quarry.session import spread, table_dir
 from quarry.sources.corpus import corpus_documents
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, table_exists
 
 SALT_BUCKETS = 8
 PARTS = 8
@@ -243,3 +245,43 @@ SELECT line_id, CAST(row_number() OVER (PARTITION BY line_id ORDER BY score DESC
        word, n, df, score
 FROM s WHERE score > 0 QUALIFY rank <= 5
 """
+
+
+def word_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 pairs of neighbouring words that most exceed what chance would bring together."""
+    return text.collocations(corpus(spark, root), "text")
+
+
+WORD_COLLOCATIONS_SQL = """
+WITH d AS (SELECT list_filter(string_split(text, ' '), lambda w: w <> '') AS w FROM (SELECT DISTINCT ON (line_id) * FROM corpus_lines)),
+     p AS (SELECT w[i] AS first_word, w[i + 1] AS second_word FROM (SELECT w, unnest(range(1, len(w))) AS i FROM d)),
+     n AS (SELECT first_word, second_word, count(*) AS n FROM p GROUP BY ALL),
+     s AS (SELECT *, sum(n) OVER () AS t, sum(n) OVER (PARTITION BY first_word) AS a, sum(n) OVER (PARTITION BY second_word) AS b FROM n),
+     r AS (SELECT first_word, second_word, n, round(n * ln(n * CAST(t AS DOUBLE) / (CAST(a AS DOUBLE) * CAST(b AS DOUBLE))), 6) AS score FROM s)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, first_word, second_word) AS INTEGER) AS rank, first_word, second_word, n, score
+FROM r WHERE score > 0 QUALIFY rank <= 100
+"""
+
+
+def keep_vocabulary(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Distinct words per day and in the 7 and 28 days up to it, from one stored summary per day.
+
+    Days later than the last one stored are read from the corpus and their
+    summaries added under ``out``; older text is not read again and older
+    summaries stay as they are.  Run it once a day is over.
+    """
+    path = f"{out}/day_sketches"
+    lines = corpus_lines(spark, root)
+    if table_exists(spark, path):
+        last = spark.read.parquet(path).agg(F.max("day")).first()[0]
+        if last is not None:
+            lines = lines.where(F.col("loaded_at") >= F.timestamp_micros(F.unix_date(F.date_add(F.lit(last), 1)).cast("bigint") * 86_400_000_000))
+    words = lines.select(utc_day("loaded_at").alias("day"), F.explode(space_tokens("text")).alias("word"))
+    sketches.day_sketches(words, "day", "word").write.mode("append").parquet(path)
+    stored = spark.read.parquet(path)
+    return sketches.rolling_distinct(stored, {"n_words_1d": 1, "n_words_7d": 7, "n_words_28d": 28})
+
+
+def rolling_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    """How many different words the corpus used per day, week and four weeks (see :func:`keep_vocabulary`)."""
+    return keep_vocabulary(spark, root, table_dir(spark, "rolling_vocabulary", root))

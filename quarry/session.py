@@ -34,7 +34,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 # Raised only when saved tables or stream state change their layout.
-STATE_LAYOUT = 2
+STATE_LAYOUT = 3
 
 
 def table_dir(spark: SparkSession, name: str, source: str) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,52 +40,27 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None =
     w.start().awaitTermination()
 
 
-def finished_batches(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of the completely written folders ``batch=<number>`` in ``path``."""
-    p, fs = file_system(spark, path)
-    if not fs.exists(p):
-        return []
-    folders = [s.getPath() for s in fs.listStatus(p) if s.getPath().getName().startswith("batch=")]
-    return sorted(int(f.getName()[len("batch="):]) for f in folders if fs.exists(f.suffix("/_SUCCESS")))
+def keep_current(result: DataFrame, folder: str, checkpoint: str) -> None:
+    """Write the groups of a streaming aggregate that each micro-batch changes, one ``batch`` partition each.
 
+    A batch written again replaces its own partition and changes nothing else.
+    """
 
-@dataclass
-class ChangeTable:
-    """A table kept as changes: each micro-batch writes just the rows that it changed.
+    def write(changed: DataFrame, batch: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{folder}/batch={batch}")
 
-    Of the rows with equal ``keys`` that of the latest batch counts.  Every
-    ``snapshot_every`` batches the whole table is written once more, and readers
-    start from there, so neither a batch nor a read goes back to the beginning.
-    A batch written again replaces its own folder and changes nothing else.
-    """
+    run_available(result.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
-    path: str
-    keys: tuple[str, ...]
-    snapshot_every: int = 50
-
-    def write(self, changed: DataFrame, batch: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{self.path}/changes/batch={batch}")
-        if batch % self.snapshot_every == self.snapshot_every - 1:
-            whole = self.read(changed.sparkSession, batch)
-            whole.write.mode("overwrite").parquet(f"{self.path}/snapshots/batch={batch}")
-
-    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
-        """The rows in force (as of batch ``upto``); None before the first batch."""
-        # A snapshot of the batch being written is that of an earlier attempt.
-        snapshots = [b for b in finished_batches(spark, f"{self.path}/snapshots") if upto is None or b < upto]
-        start = max(snapshots, default=-1)
-        changes = [b for b in finished_batches(spark, f"{self.path}/changes") if b > start and (upto is None or b <= upto)]
-        rows = None
-        for kind, batches in (("snapshots", snapshots[-1:]), ("changes", changes)):
-            if batches:
-                folder = f"{self.path}/{kind}"
-                found = spark.read.option("basePath", folder).parquet(*[f"{folder}/batch={b}" for b in batches])
-                rows = found if rows is None else rows.unionByName(found)
-        if rows is None:
-            return None
-        values = [c for c in rows.columns if c not in {*self.keys, "batch"}]
-        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch").alias("_row"))
-        return latest.select(*self.keys, "_row.*")
+
+def latest_rows(spark: SparkSession, folder: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """The latest row per ``keys`` of a table that :func:`keep_current` writes; empty before its first batch."""
+    path, fs = file_system(spark, folder)
+    if not fs.exists(path):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(f"{schema}, batch bigint").parquet(folder)
+    values = [c for c in rows.columns if c not in {*keys, "batch"}]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_row"))
+    return latest.select(*keys, "_row.*")
 
 
 @dataclass

@@ -5,7 +5,7 @@ after a crash) continues from the checkpoint without losing or repeating rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import is_finite
@@ -15,17 +15,7 @@ from quarry.operators.numeric import sum_sq_of
 from quarry.plans.numbers import utc_day
 from quarry.sources.points import with_set_dim
 from quarry.functions.vectors import vector_problem
-from quarry.streaming.common import ChangeTable, VersionedTable, file_system, run_available, stream_source
-
-
-def _keep_current(result: DataFrame, table: ChangeTable, checkpoint: str) -> None:
-    """Write the groups of a streaming aggregate that each batch changes."""
-    run_available(result.writeStream.outputMode("update").foreachBatch(table.write), checkpoint)
-
-
-def _read(spark: SparkSession, table: "ChangeTable | VersionedTable", schema: str) -> DataFrame:
-    out = table.read(spark)
-    return out if out is not None else spark.createDataFrame([], schema)
+from quarry.streaming.common import VersionedTable, file_system, keep_current, latest_rows, run_available, stream_source
 
 
 # ------------------------------------------------------------------ words
@@ -37,21 +27,19 @@ def _stream_words(spark: SparkSession, source: str, max_files: int | None, *keep
 
 def run_word_count(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
     """Corpus word counts kept current as lines arrive; repeated line_ids count once."""
-    table = ChangeTable(f"{out}/word_counts", ("word",))
     counts = _stream_words(spark, source, max_files).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    _keep_current(counts, table, f"{out}/checkpoint")
-    return _read(spark, table, "word string, n bigint")
+    keep_current(counts, f"{out}/word_counts", f"{out}/checkpoint")
+    return latest_rows(spark, f"{out}/word_counts", ["word"], "word string, n bigint")
 
 
 def run_hourly_word_count(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
     """Word counts per UTC hour of arrival (loaded_at)."""
-    table = ChangeTable(f"{out}/hourly_word_counts", ("window_start", "word"))
     w = _stream_words(spark, source, max_files, "loaded_at")
     counts = w.groupBy(F.window("loaded_at", "1 hour").start.alias("window_start"), "word").agg(
         F.count(F.lit(1)).alias("n")
     )
-    _keep_current(counts, table, f"{out}/checkpoint")
-    return _read(spark, table, "window_start timestamp, word string, n bigint")
+    keep_current(counts, f"{out}/hourly_word_counts", f"{out}/checkpoint")
+    return latest_rows(spark, f"{out}/hourly_word_counts", ["window_start", "word"], "window_start timestamp, word string, n bigint")
 
 
 def _new_words(state: DataFrame) -> DataFrame:
@@ -67,11 +55,10 @@ def run_new_words_by_day(spark: SparkSession, source: str, out: str, max_files:
     The table kept is that of (word, day) pairs; the figures per day are
     counted from it when they are read.
     """
-    table = ChangeTable(f"{out}/words_by_day", ("word", "day"))
     w = _stream_words(spark, source, max_files, "loaded_at")
     pairs = w.groupBy("word", utc_day("loaded_at").alias("day")).agg(F.count(F.lit(1)).alias("n"))
-    _keep_current(pairs, table, f"{out}/checkpoint")
-    return _new_words(_read(spark, table, "word string, day date, n bigint"))
+    keep_current(pairs, f"{out}/words_by_day", f"{out}/checkpoint")
+    return _new_words(latest_rows(spark, f"{out}/words_by_day", ["word", "day"], "word string, day date, n bigint"))
 
 
 # ------------------------------------------------------------- readings
@@ -82,27 +69,47 @@ def _stream_readings(spark: SparkSession, source: str, max_files: int | None) ->
 
 def run_series_max(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
     """Running maximum, reading count and latest arrival of each series."""
-    table = ChangeTable(f"{out}/series_max", ("series",))
     r = _stream_readings(spark, source, max_files).filter(F.col("value").isNotNull())
     agg = r.groupBy("series").agg(
         F.max("value").alias("max_value"), F.count(F.lit(1)).alias("n"), F.max("received_at").alias("last_received")
     )
-    _keep_current(agg, table, f"{out}/checkpoint")
-    return _read(spark, table, "series string, max_value double, n bigint, last_received timestamp")
+    keep_current(agg, f"{out}/series_max", f"{out}/checkpoint")
+    return latest_rows(spark, f"{out}/series_max", ["series"], "series string, max_value double, n bigint, last_received timestamp")
 
 
 def run_series_window_stats(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
     """Ten-minute statistics per series by measurement time; late readings update their window."""
-    table = ChangeTable(f"{out}/series_window_stats", ("series", "window_start"))
     r = _stream_readings(spark, source, max_files)
     fin = F.when(is_finite("value"), F.col("value"))
     agg = r.groupBy("series", F.window("measured_at", "10 minutes").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("n"), F.count(fin).alias("n_finite"), F.max(fin).alias("max_value"),
         sum_sq_of(fin).alias("sum_sq"),
     )
-    _keep_current(agg, table, f"{out}/checkpoint")
-    return _read(spark, table,
-                 "series string, window_start timestamp, n bigint, n_finite bigint, max_value double, sum_sq double")
+    keep_current(agg, f"{out}/series_window_stats", f"{out}/checkpoint")
+    return latest_rows(spark, f"{out}/series_window_stats", ["series", "window_start"], "series string, window_start timestamp, n bigint, n_finite bigint, max_value double, sum_sq double")
+
+
+def run_silent_series(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
+    """Spans of more than an hour without a reading, per series by measurement time.
+
+    The table kept has the first and last reading of each series and hour.  No
+    silence fits within an hour, so all of them lie between its rows, and a late
+    or repeated reading just updates a row.  Returns series, silent_from,
+    silent_until and seconds; a silence that still lasts at the latest reading of
+    all series has no end, and its length counts up to there.
+    """
+    readings = stream_source(spark, source, max_files)
+    hours = readings.groupBy("series", F.window("measured_at", "1 hour").start.alias("hour")).agg(
+        F.min("measured_at").alias("first"), F.max("measured_at").alias("last")
+    )
+    keep_current(hours, f"{out}/series_hours", f"{out}/checkpoint")
+    schema = "series string, hour timestamp, first timestamp, last timestamp"
+    kept = latest_rows(spark, f"{out}/series_hours", ["series", "hour"], schema)
+    until = F.lead("first").over(Window.partitionBy("series").orderBy("hour"))
+    now = kept.agg(F.max("last").alias("now"))
+    spans = kept.select("series", F.col("last").alias("silent_from"), until.alias("silent_until")).crossJoin(F.broadcast(now))
+    micros = F.unix_micros(F.coalesce("silent_until", "now")) - F.unix_micros("silent_from")
+    return spans.where(micros > 3_600_000_000).select("series", "silent_from", "silent_until", (micros / 1e6).alias("seconds"))
 
 
 def run_measurement_ingest(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
@@ -162,14 +169,13 @@ def run_daily_objective(spark: SparkSession, source: str, point_sets: DataFrame,
                         out: str, max_files: int | None = None) -> DataFrame:
     """Per set and UTC observation day: points and their mean distance to the nearest center."""
     cs = vectors.CenterSet.from_df(centers)
-    table = ChangeTable(f"{out}/daily_objective", ("set_id", "day"))
     pts = _stream_valid_points(spark, source, point_sets, max_files)
     lab = vectors.assign_nearest(pts.select("point_id", "set_id", "vec", "observed_at"), cs)
     agg = lab.groupBy("set_id", utc_day("observed_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.avg("dist").alias("objective")
     )
-    _keep_current(agg, table, f"{out}/checkpoint")
-    return _read(spark, table, "set_id int, day date, n bigint, objective double")
+    keep_current(agg, f"{out}/daily_objective", f"{out}/checkpoint")
+    return latest_rows(spark, f"{out}/daily_objective", ["set_id", "day"], "set_id int, day date, n bigint, objective double")
 
 
 def run_coreset_maintenance(spark: SparkSession, source: str, point_sets: DataFrame, out: str, k: int = 8,
@@ -212,7 +218,9 @@ def run_coreset_maintenance(spark: SparkSession, source: str, point_sets: DataFr
 
     pts = _stream_valid_points(spark, source, point_sets, max_files)
     run_available(pts.writeStream.foreachBatch(write), f"{out}/checkpoint")
-    return _read(spark, table, "set_id int, gen bigint, part int, center_id int, vec array<double>, weight bigint")
+    kept = table.read(spark)
+    schema = "set_id int, gen bigint, part int, center_id int, vec array<double>, weight bigint"
+    return spark.createDataFrame([], schema) if kept is None else kept
 
 
 def recluster(coreset_table: DataFrame, k: int = 8, iters: int = 3, seed: int = 42, n_parts: int = 16) -> DataFrame:

@@ -11,7 +11,7 @@ from quarry.plans import loads, points, streams, words
 from quarry.sources.tables import read_table
 from quarry.session import table_dir
 from quarry.streaming import jobs
-from quarry.streaming.common import ChangeTable
+from quarry.streaming.common import latest_rows
 from tests.compare import assert_same_rows, duck_rows, duckdb_over, spark_rows
 
 
@@ -34,6 +34,7 @@ CASES = [
     ("corpus_lines", "loaded_at", jobs.run_new_words_by_day, streams.STREAMING_NEW_WORDS_BY_DAY_SQL),
     ("measurements", "received_at", jobs.run_series_max, streams.STREAMING_SERIES_MAX_SQL),
     ("measurements", "received_at", jobs.run_series_window_stats, streams.STREAMING_SERIES_WINDOW_STATS_SQL),
+    ("measurements", "received_at", jobs.run_silent_series, streams.STREAMING_SILENT_SERIES_SQL),
     ("measurements", "received_at", jobs.run_measurement_ingest, loads.MEASUREMENT_LOAD_SQL),
 ]
 
@@ -124,17 +125,12 @@ def test_state_folder_depends_on_the_input_only(spark, monkeypatch, tmp_path):
     assert table_dir(spark, "counts", "s3a://bucket/other") != before
 
 
-def test_change_table_reads_the_latest_rows(spark):
-    """Made-up counts: snapshots, replayed batches and untouched folders."""
-    table = ChangeTable(tempfile.mkdtemp(prefix="quarry-changes-"), ("word",), snapshot_every=2)
-    assert table.read(spark) is None
-    current = lambda: {r["word"]: r["n"] for r in table.read(spark).collect()}
-    write = lambda rows, batch: table.write(spark.createDataFrame(rows, "word string, n long"), batch)
-    write([("a", 1), ("b", 1)], 0)
-    write([("a", 2), ("c", None)], 1)
-    assert current() == {"a": 2, "b": 1, "c": None}
-    first = {name: os.stat(f"{table.path}/changes/batch=0/{name}").st_mtime_ns for name in os.listdir(f"{table.path}/changes/batch=0")}
-    write([("a", 2), ("c", None)], 1)
-    write([("b", 5)], 2)
+def test_latest_rows_of_a_changing_table(spark):
+    """Made-up counts of three batches, one of them written again."""
+    folder = tempfile.mkdtemp(prefix="quarry-changes-")
+    schema = "word string, n long"
+    current = lambda: {r["word"]: r["n"] for r in latest_rows(spark, folder, ["word"], schema).collect()}
+    assert latest_rows(spark, f"{folder}/none", ["word"], schema).count() == 0
+    for batch, rows in ((0, [("a", 1), ("b", 1)]), (1, [("a", 2), ("c", None)]), (1, [("a", 2), ("c", None)]), (2, [("b", 5)])):
+        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{folder}/batch={batch}")
     assert current() == {"a": 2, "b": 5, "c": None}
-    assert first == {name: os.stat(f"{table.path}/changes/batch=0/{name}").st_mtime_ns for name in os.listdir(f"{table.path}/changes/batch=0")}

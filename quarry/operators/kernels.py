@@ -309,12 +309,15 @@ def candidate_batches(lookup: CenterLookup, starts: dict[tuple, int], keys: Sequ
     return run
 
 
-def seed_rows(x: np.ndarray, w: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """Up to ``k`` rows of ``x`` as centers: one uniformly, each next by weight times distance to the nearest so far."""
+def seed_rows(x: np.ndarray, w: np.ndarray, k: int, rng: np.random.Generator, share: float = 0.0) -> np.ndarray:
+    """Up to ``k`` rows of ``x`` as centers: one uniformly, each next by weight times distance to the nearest so far.
+
+    The farthest ``share`` of the weight is never drawn from.
+    """
     centers = x[[rng.integers(len(x))]]
     dist = nearest(x, centers)[1]
-    while len(centers) < k and (total := (w * dist).sum()) > 0:
-        centers = np.vstack([centers, x[rng.choice(len(x), p=w * dist / total)]])
+    while len(centers) < k and (total := (mass := trim(w, dist, share) * dist).sum()) > 0:
+        centers = np.vstack([centers, x[rng.choice(len(x), p=mass / total)]])
         dist = np.minimum(dist, nearest(x, centers[-1:])[1])
     return centers
 
@@ -375,6 +378,8 @@ def cluster_groups(keys: Sequence[str], ks: Sequence[int], own_k: str | None, sp
 
 def trim(w: np.ndarray, dist: np.ndarray, share: float) -> np.ndarray:
     """The weights left once the farthest ``share`` of all weight is taken away."""
+    if share == 0:
+        return w
     order = np.argsort(-dist, kind="stable")
     before = np.cumsum(w[order]) - w[order]
     left = w.astype(np.float64)
@@ -397,7 +402,7 @@ def cluster_inliers(keys: Sequence[str], k: int, share: float, iters: int, tries
         rng = np.random.default_rng([seed, zlib.crc32(repr(list(key.values())).encode())])
         best = (np.inf, x[:1])
         for _ in range(tries):
-            centers = seed_rows(x, w, k, rng)
+            centers = seed_rows(x, w, k, rng, share)
             for _ in range(iters):
                 centers, _ = refine_rows(x, trim(w, nearest(x, centers)[1], share), centers, 1, False)
             dist = nearest(x, centers)[1]

@@ -32,6 +32,8 @@ CASES = [
     (words.corpus_file_vocabulary, words.CORPUS_FILE_VOCABULARY_SQL),
     (words.corpus_vocabulary_report, words.CORPUS_VOCABULARY_REPORT_SQL),
     (words.document_keywords, words.DOCUMENT_KEYWORDS_SQL),
+    (words.word_collocations, words.WORD_COLLOCATIONS_SQL),
+    (numbers.unusual_readings, numbers.UNUSUAL_READINGS_SQL),
     (points.center_distances, points.CENTER_DISTANCES_SQL),
     (points.assign_nearest, points.ASSIGN_NEAREST_SQL),
     (points.cluster_weights, points.CLUSTER_WEIGHTS_SQL),

@@ -22,6 +22,18 @@ def test_approx_distinct_words(spark, root):
     assert abs(est - exact) <= 0.05 * exact
 
 
+def test_rolling_vocabulary_reads_new_days_only(spark, tmp_path):
+    """Invented lines of three days; the third arrives after the first run."""
+    lines = lambda rows: spark.createDataFrame([(i, text, f"2026-01-0{day} 12:00:00") for i, (day, text) in enumerate(rows)],
+                                               "line_id long, text string, loaded_at string").withColumn("loaded_at", F.to_timestamp("loaded_at"))
+    first = [(1, "a b c"), (1, "a a"), (3, "c d")]
+    run = lambda: {r["day"].day: tuple(r)[1:] for r in words.keep_vocabulary(spark, str(tmp_path), f"{tmp_path}/out").collect()}
+    lines(first).write.parquet(f"{tmp_path}/corpus_lines.parquet")
+    assert run() == {1: (3, 3, 3), 3: (2, 4, 4)}
+    lines([(1, "late words are not read"), (9, "c e")]).write.mode("overwrite").parquet(f"{tmp_path}/corpus_lines.parquet")
+    assert run() == {1: (3, 3, 3), 3: (2, 4, 4), 9: (2, 3, 5)}
+
+
 def test_approx_heavy_words(spark, root):
     exact = {r["word"]: r["n"] for r in words.corpus_word_counts(spark, root).collect()}
     total = sum(exact.values())

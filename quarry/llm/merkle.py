@@ -14,10 +14,11 @@ from __future__ import annotations
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarry.operators.ranking import numbered
 from quarry.session import checkpoint_dir
 
 HEX = 64  # characters of a digest
@@ -43,25 +44,6 @@ def fold(node: Column | str, proof: Column | str) -> Column:
     return F.aggregate(proof, node, parent)
 
 
-def numbered(rows: DataFrame, group: str, *order: str) -> DataFrame:
-    """Add ``place``, from 0 by ``order`` within the ``group``, and ``size``, the group's number of rows.
-
-    Sorts over the cluster in slices and counts within each, so a group of any
-    size is spread.  ``group`` must not be null.  Equal rows are numbered in any order.
-    """
-    checkpoint_dir(rows.sparkSession)
-    # Written once, a row keeps its slice even if executors are lost; the row's number splits equal rows.
-    rows = rows.withColumn("_tie", F.monotonically_increasing_id()).checkpoint()
-    rows = rows.repartitionByRange(group, *order, "_tie").withColumn("_slice", F.spark_partition_id()).checkpoint()
-    slices = rows.groupBy(group, "_slice").agg(F.count("*").alias("_n"))
-    whole = Window.partitionBy(group)
-    upto = whole.orderBy("_slice").rowsBetween(Window.unboundedPreceding, 0)
-    slices = slices.select(group, "_slice", (F.sum("_n").over(upto) - F.col("_n")).alias("_before"), F.sum("_n").over(whole).alias("size"))
-    within = F.row_number().over(Window.partitionBy(group, "_slice").orderBy(*order, "_tie"))
-    placed = rows.withColumn("_within", within).join(slices, [group, "_slice"])
-    return placed.withColumn("place", F.col("_before") + F.col("_within") - 1).drop("_tie", "_slice", "_before", "_within")
-
-
 def exchange(parts: DataFrame, fanout: int) -> DataFrame:
     """Give each part of a tree its whole way to the root, by a butterfly exchange.
 
@@ -151,7 +133,7 @@ def prove(leaves: DataFrame, fanout: int = 16, levels: int = 3) -> DataFrame:
         F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.struct("source").alias("tree"), "doc_id", F.col("leaf").alias("node")
     )
     size = fanout**levels
-    rows = numbered(rows, "tree", "doc_id", "node").select(
+    rows = numbered(rows, ["tree"], ["doc_id", "node"]).select(
         "tree", F.expr(f"place div {size}").alias("part"), F.expr(f"(size + {size - 1}) div {size}").alias("parts"),
         F.when(F.col("size") > size, levels).otherwise(0).alias("height"),  # a lone part ends where one node is left
         F.expr(f"place % {size}").cast("int").alias("place"), "node", "row",
@@ -159,7 +141,7 @@ def prove(leaves: DataFrame, fanout: int = 16, levels: int = 3) -> DataFrame:
     parts = exchange(part_roots(rows, fanout).drop("height"), fanout)
 
     sources = parts.where("part = 0").select("tree", "node", F.lit(0).alias("all"))
-    sources = numbered(sources, "all", "tree").select(
+    sources = numbered(sources, ["all"], ["tree"]).select(
         F.col("tree").alias("source"), F.struct("all").alias("tree"), F.col("place").alias("part"), F.col("size").alias("parts"), "node"
     )
     named = sources.select("source", "part").withColumnRenamed("part", "number")

@@ -21,22 +21,57 @@ from pyspark.sql import functions as F
 from quarry.session import checkpoint_dir
 
 
+# Vectors that the index is fitted to.
+SAMPLE = 2048
+
+
+class PivotSpace:
+    """Where vectors and queries meet the pivots, so that near means a large inner product.
+
+    Shifting all vectors by their mean changes a query's products alike.  One more
+    coordinate brings the shifted vectors to a common length, and queries, whose
+    own length orders nothing, are given the same.  The few vectors beyond the
+    common length just keep theirs.
+    """
+
+    def __init__(self, sample: np.ndarray, pivots: int):
+        """Fit to a ``sample`` of the vectors, the first ``pivots`` of which serve as pivots."""
+        if not len(sample):  # then there is nothing to search, either
+            return
+        self._mean = sample.mean(axis=0)
+        self._square = np.quantile(((sample - self._mean) ** 2).sum(axis=1), 0.95)
+        self.pivots = self.place(sample[:pivots])
+
+    def place(self, vectors: np.ndarray) -> np.ndarray:
+        shifted = vectors - self._mean
+        rest = np.maximum(self._square - (shifted**2).sum(axis=1), 0.0)
+        return np.column_stack([shifted, np.sqrt(rest)])
+
+    def ask(self, queries: np.ndarray) -> np.ndarray:
+        # Largest components first come to 1, for squares of huge numbers overflow.
+        scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
+        scaled *= np.sqrt(self._square) / np.linalg.norm(scaled, axis=1, keepdims=True)
+        return np.column_stack([scaled, np.zeros(len(queries))])
+
+    def nearest(self, placed: np.ndarray, count: int) -> np.ndarray:
+        """The ``count`` pivots nearest to each place, nearest first."""
+        away = (self.pivots**2).sum(axis=1) - 2 * placed @ self.pivots.T
+        return np.argsort(away, axis=1, kind="stable")[:, :count]
+
+
 class InvertedFiles:
     """Pivot files over one block of vectors, which come in order of their ids."""
 
-    def __init__(self, vectors: np.ndarray, pivots: np.ndarray, posted: int):
-        self._vectors, self._pivots, self._posted = vectors, pivots, min(posted, len(pivots))
-        order = self.nearest(vectors, self._posted)
+    def __init__(self, vectors: np.ndarray, space: PivotSpace, posted: int):
+        pivots = len(space.pivots)
+        self._vectors, self._posted = vectors, min(posted, pivots)
+        order = space.nearest(space.place(vectors), self._posted)
         rows = np.repeat(np.arange(len(vectors)), self._posted)
         ranks = np.tile(np.arange(self._posted, dtype=np.int32), len(vectors))
         by_pivot = np.argsort(order.ravel(), kind="stable")
-        cuts = np.searchsorted(order.ravel()[by_pivot], np.arange(1, len(pivots)))
+        cuts = np.searchsorted(order.ravel()[by_pivot], np.arange(1, pivots))
         self._rows, self._ranks = np.split(rows[by_pivot], cuts), np.split(ranks[by_pivot], cuts)
 
-    def nearest(self, vectors: np.ndarray, count: int) -> np.ndarray:
-        """The ``count`` pivots nearest to each vector, nearest first."""
-        return np.argsort(-(vectors @ self._pivots.T), axis=1, kind="stable")[:, :count]
-
     def search(self, query: np.ndarray, pivots: np.ndarray, share: float, least: int) -> tuple[np.ndarray, np.ndarray]:
         """Rows and inner products of the candidates of smallest footrule distance.
 
@@ -67,8 +102,8 @@ def nearest_neighbours(
     """The ``k`` vectors of largest inner product with each query, nearest first.
 
     Both inputs need vec_id and embedding (array of numbers, one length).  The
-    index covers every row of ``vectors``; only the ``pivots`` are a sample of
-    it, chosen by the hash of their ids.  ``posted`` is how many pivots' files a
+    index covers every row of ``vectors``; only its ``pivots``, the mean and the common
+    length come from a sample of 2,048, chosen by the hash of their ids.  ``posted`` is how many pivots' files a
     vector enters, ``visited`` how many a query reads, ``share`` the part of
     each block reranked: more of each means better recall and more work.
 
@@ -86,7 +121,8 @@ def nearest_neighbours(
 
     checkpoint_dir(vectors.sparkSession)
     indexed, asked = usable(vectors).checkpoint(), usable(queries)
-    chosen = np.array([row["v"] for row in indexed.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect()])
+    sample = indexed.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max(pivots, SAMPLE))
+    space = PivotSpace(np.array([row["v"] for row in sample.collect()]), pivots)
 
     def dealt(rows: DataFrame, count: int) -> DataFrame:
         return rows.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int"))
@@ -106,8 +142,8 @@ def nearest_neighbours(
         found = []
         if len(index) and len(asked):
             (ids, block), (query_ids, wanted) = matrix(index), matrix(asked)
-            files = InvertedFiles(block, chosen, posted)
-            for query_id, query, near in zip(query_ids, wanted, files.nearest(wanted, min(visited, posted)), strict=True):
+            files = InvertedFiles(block, space, posted)
+            for query_id, query, near in zip(query_ids, wanted, space.nearest(space.ask(wanted), min(visited, posted)), strict=True):
                 rows, scores = files.search(query, near, share, k + 1)
                 rows, scores = rows[ids[rows] != query_id], scores[ids[rows] != query_id]
                 best = np.lexsort((ids[rows], -scores))[:k]

@@ -50,3 +50,18 @@ def test_secrets_are_replaced_in_their_own_document_only(spark):
     kept = corpus_pipeline.redact_secrets(spark, docs, "")
     assert kept.columns == docs.columns
     assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {(None, "so password=[secret] it is"), (None, texts[1])}
+
+
+def test_checksums_and_clashing_names_stay(spark):
+    """Invented commits next to a made-up password, in a table with a column named like the stages' own."""
+    from hashlib import sha1
+
+    rows = [(i, f"{TEXT} fixed in commit {sha1(str(i).encode()).hexdigest()}", "en", "src", 1, "kept") for i in range(20)]
+    rows.append((99, f"{TEXT} password=Tr0ub4dor3xyz9", "en", "src", 1, "kept"))
+    docs = spark.createDataFrame(rows, SCHEMA + ", key string")
+    kept = corpus_pipeline.redact_secrets(spark, docs, "")
+    assert kept.columns == docs.columns
+    texts = {r["doc_id"]: r["text"] for r in kept.where("key = 'kept'").collect()}
+    assert all(texts[i] == text for i, text, *_ in rows[:20]) and texts[99].endswith("password=[secret]")
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").where("key = 'kept'").count() == 21
+    assert corpus_pipeline.drop_near_duplicates(spark, docs, "").columns == docs.columns

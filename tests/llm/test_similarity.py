@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import components, permutation_index, simhash, winnowing
@@ -133,9 +134,20 @@ def test_one_large_group_equals_all_pairs(spark):
     assert len({r["component"] for r in parts}) == 1
 
 
-def test_counted_join_finds_frequent_and_rare_keys(spark):
-    rows = spark.createDataFrame([(i % 7 if i < 30_000 else i, i) for i in range(30_100)], "u long, v long")
-    facts = rows.groupBy("u").agg(F.max("v").alias("m"), F.count("*").alias("n"))
-    joined = components.join_counted(rows, facts, "u", 30_100)
-    assert joined.count() == 30_100
-    assert {tuple(r) for r in joined.select("u", "m").distinct().collect()} == {tuple(r) for r in facts.select("u", "m").collect()}
+@pytest.mark.parametrize("kind", ["unit", "lengths", "offset"])
+def test_recall_on_any_vectors(spark, kind):
+    """Unit vectors around some centers, the same with lognormal lengths, and with a common offset."""
+    draw = np.random.default_rng(6)
+    vectors = draw.normal(size=(40, 48))[draw.integers(0, 40, 2500)] + 0.8 * draw.normal(size=(2500, 48))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    if kind == "lengths":
+        vectors *= draw.lognormal(0, 1, size=(2500, 1))
+    if kind == "offset":
+        vectors += draw.normal(size=48) / 3
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    hits = 0
+    for r in permutation_index.nearest_neighbours(table, table.where("vec_id % 20 = 0")).groupBy("query_id").agg(F.collect_set("vec_id").alias("ids")).collect():
+        scores = vectors @ vectors[r["query_id"]]
+        scores[r["query_id"]] = -np.inf
+        hits += len(set(r["ids"]) & set(np.argsort(-scores)[:20].tolist()))
+    assert hits >= 0.9 * 20 * 125

@@ -16,11 +16,12 @@ from quarry.session import checkpoint_dir
 
 
 def with_key(docs: DataFrame) -> DataFrame:
-    """Add ``_key``, which tells rows apart even where their doc_id is null or repeated.
+    """Each row as ``row``, with a ``key`` that tells rows apart even where their doc_id is null or repeated.
 
     Keys sort by doc_id, null first; only equal rows share one.
     """
-    return docs.withColumn("_key", F.struct("doc_id", F.xxhash64(*docs.columns).alias("content")))
+    key = F.struct("doc_id", F.xxhash64(*docs.columns).alias("content"))
+    return docs.select(key.alias("key"), F.struct(*docs.columns).alias("row"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -35,10 +36,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
         return docs
     keyed = with_key(docs)
     evidence = keyed.select(
-        "_key", "text", F.col("lang").alias("declared"), F.col("source").alias("host"), F.lit(None).cast("string").alias("suffix")
+        "key", "row.text", F.col("row.lang").alias("declared"), F.col("row.source").alias("host"), F.lit(None).cast("string").alias("suffix")
     )
     known = language.identify(evidence, model).where(F.col("language") != language.UNKNOWN)
-    return keyed.join(known.select("_key").distinct(), "_key", "left_semi").select(*docs.columns)
+    return keyed.join(known.select("key").distinct(), "key", "left_semi").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -47,9 +48,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     A null doc_id comes before all others.  Of equal rows one stays.
     """
     keyed = with_key(docs)
-    groups = simhash.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
-    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    groups = simhash.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "row.text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -57,10 +58,14 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
     Each row is searched for its own secrets only, whatever its doc_id.
     """
-    keyed = with_key(docs).withColumnsRenamed({"doc_id": "_doc_id", "_key": "doc_id"})
+    others = F.struct(*[c for c in docs.columns if c != "text"])
+    keyed = with_key(docs).select(F.col("key").alias("doc_id"), "row.source", "row.text")
     secrets = secret_scan.scan(keyed).where("is_secret")
-    redacted = secret_scan.redact(keyed, secrets).withColumn("doc_id", F.col("_doc_id")).select(*docs.columns)
-    return redacted.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    key = F.struct("doc_id", F.xxhash64(*docs.columns).alias("content"))
+    clean = secret_scan.redact(docs.select(key.alias("doc_id"), others.alias("others"), "text"), secrets)
+    size = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    changed = {"text": F.col("text"), "n_chars": size}
+    return clean.select(*[changed.get(c, F.col("others").getField(c)).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -22,21 +22,33 @@ def approx_distinct(df: DataFrame, col: str, *keys: str, rsd: float = 0.01, out:
     return df.groupBy(*keys).agg(agg) if keys else df.agg(agg)
 
 
+# Summaries of tasks meet in this many places before the last merge, so no merge takes in more than a share of them.
+MERGES = 1024
+
+
+def with_merge(df: DataFrame) -> DataFrame:
+    """Add ``_merge``, the place where the summary of a row's task meets those of other tasks."""
+    return df.withColumn("_merge", F.pmod(F.spark_partition_id(), F.lit(MERGES)))
+
+
 # Ranks asked of the quantile summary, in thousandths.
 GRID = 1000
 
 
-def approx_quantiles(df: DataFrame, col: str, probs: list[float], *keys: str, accuracy: int = 10_000) -> DataFrame:
-    """Exact count ``n`` and quantiles ``q0..`` of ``col`` per group, with rank error at most 1%.
+def approx_quantiles(df: DataFrame, col: str, probs: list[float], *keys: str, accuracy: int = 4000) -> DataFrame:
+    """Exact count ``n`` and quantiles ``q0..`` of the doubles ``col`` per group, with rank error at most 1%.
 
-    One mergeable summary per group answers a grid of ranks.  A quantile takes
-    the grid entry nearest to the middle of its rank round(q * n), so the same
-    rule holds for groups of any size.
+    KLL summaries of the tasks are merged in two steps.  They are exact for up to
+    ``accuracy`` values and err by about 0.1% of the ranks beyond.  One summary per
+    group answers a grid of ranks; a quantile takes the grid entry nearest to the
+    middle of its rank round(q * n), so the same rule holds for groups of any size.
     """
-    grid = [i / GRID for i in range(GRID + 1)]
-    summary = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx(F.col(col), grid, accuracy).alias("_grid")
+    parts = with_merge(df).groupBy(*keys, "_merge").agg(
+        F.count(F.lit(1)).alias("_n"), F.kll_sketch_agg_double(col, accuracy).alias("_sketch")
     )
+    whole = parts.groupBy(*keys).agg(F.sum("_n").alias("n"), F.kll_merge_agg_double("_sketch", accuracy).alias("_sketch"))
+    grid = F.array(*[F.lit(i / GRID) for i in range(GRID + 1)])
+    summary = whole.select(*keys, "n", F.kll_sketch_get_quantile_double("_sketch", grid).alias("_grid"))
     rank = lambda q: F.greatest(F.round(F.lit(q) * F.col("n")), F.lit(1.0))
     at = lambda q: F.round(F.lit(GRID) * (rank(q) - 0.5) / F.col("n")).cast("int")
     return summary.select(*keys, "n", *[F.get("_grid", at(q)).alias(f"q{i}") for i, q in enumerate(probs)])
@@ -45,19 +57,21 @@ def approx_quantiles(df: DataFrame, col: str, probs: list[float], *keys: str, ac
 def heavy_hitters(tokens: DataFrame, support: float = 0.001, tolerance: float = 0.0005, word_col: str = "word") -> DataFrame:
     """Words making up at least ``support`` of all tokens, with estimated counts.
 
-    One pass with a frequent-items sketch per task.  Its counts never fall below
-    the true ones and exceed them by at most ``tolerance`` of all tokens, so no
-    frequent word is missed and none below (support - tolerance) is reported.
+    One pass with a frequent-items sketch per task, merged in two steps.  Its
+    counts never fall below the true ones and exceed them by at most
+    ``tolerance`` of all tokens, so no frequent word is missed and none below
+    (support - tolerance) is reported.
     """
     if not 0 < tolerance < support:
         raise ValueError("need 0 < tolerance < support")
     # The sketch errs by up to 3.5 / items of all tokens.
     items = math.ceil(4 / tolerance)
     most = math.ceil(1 / (support - tolerance))
-    sketch = tokens.agg(
-        F.count(word_col).alias("_t"), F.expr(f"approx_top_k(`{word_col}`, {most}, {items})").alias("_top")
+    parts = with_merge(tokens).groupBy("_merge").agg(
+        F.count(word_col).alias("_n"), F.expr(f"approx_top_k_accumulate(`{word_col}`, {items})").alias("_sketch")
     )
-    found = sketch.select("_t", F.inline("_top").alias("word", "n_est"))
+    whole = parts.agg(F.sum("_n").alias("_t"), F.expr(f"approx_top_k_combine(_sketch, {items})").alias("_sketch"))
+    found = whole.where("_t > 0").select("_t", F.inline(F.expr(f"approx_top_k_estimate(_sketch, {most})")).alias("word", "n_est"))
     return found.filter(F.col("n_est") >= F.lit(support) * F.col("_t")).select("word", F.col("n_est").cast("long"))
 
 

@@ -172,7 +172,7 @@ def approx_distinct_values(spark: SparkSession, root: str) -> DataFrame:
 def approx_series_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of each series' finite readings."""
     r = _readings(spark, root).filter(is_finite("value"))
-    q = sketches.approx_quantiles(r, "value", [0.5, 0.9, 0.99], "series", accuracy=10_000)
+    q = sketches.approx_quantiles(r, "value", [0.5, 0.9, 0.99], "series")
     return q.select("series", "n", F.col("q0").alias("p50"), F.col("q1").alias("p90"), F.col("q2").alias("p99"))
 
 

@@ -11,17 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators import document_clusters as clusters
 from quarry.operators import sketches, text
 from quarry.plans.sql import tokens_sql, utf16_length_sql
 from quarry.functions.text import space_tokens
 from quarry.plans.numbers import utc_day
 from quarry.session import spread, table_dir
 from quarry.sources.corpus import corpus_documents
-from quarry.sources.tables import read_table, table_exists
+from quarry.sources.tables import read_table, table_exists, write_table
 
 SALT_BUCKETS = 8
 PARTS = 8
 TOP_N = 100
+CLUSTERS = 8
 
 
 def corpus_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -247,6 +249,19 @@ FROM s WHERE score > 0 QUALIFY rank <= 5
 """
 
 
+def write_document_clusters(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Group the documents of the corpus by their words; the ten words that mark each group go to ``out``/cluster_words."""
+    vectors, dictionary = clusters.word_vectors(corpus(spark, root), "line_id", "text")
+    labels, centers = clusters.cluster_documents(vectors, dictionary, CLUSTERS, "line_id")
+    write_table(clusters.marking_words(centers), f"{out}/cluster_words")
+    return labels
+
+
+def document_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The group of each document of the corpus and its distance to the group's center (see :func:`write_document_clusters`)."""
+    return write_document_clusters(spark, root, table_dir(spark, "document_clusters", root))
+
+
 def word_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The 100 pairs of neighbouring words that most exceed what chance would bring together."""
     return text.collocations(corpus(spark, root), "text")

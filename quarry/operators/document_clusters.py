@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.joins import join_counted
 from quarry.operators.text import doc_term_counts
-from quarry.session import checkpoint_dir
+from quarry.session import checkpoint_dir, written
 
 # Distances below this are rounding errors.
 SAME = 1e-6
@@ -43,7 +43,7 @@ def cluster_centers(labelled: DataFrame, k: int) -> tuple[DataFrame, list[float
     sizes = {r["cluster_id"]: r["n"] for r in labelled.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     terms = labelled.where("cluster_id is not null").select("cluster_id", F.inline("vector"))
     means = [F.sum(F.when(F.col("cluster_id") == c, F.col("value")).otherwise(0.0)) / sizes.get(c, 1) for c in range(k)]
-    centers = terms.groupBy("term").agg(F.array(*means).alias("center")).checkpoint()
+    centers = written(terms.groupBy("term").agg(F.array(*means).alias("center")))
     squares = centers.agg(*[F.coalesce(F.sum(F.col("center")[c] ** 2), F.lit(0.0)) for c in range(k)]).first()
     return centers, [squares[c] if c in sizes else None for c in range(k)]
 
@@ -78,8 +78,7 @@ def cluster_documents(vectors: DataFrame, words: DataFrame, k: int, id_col: str,
     Returns (``id_col``, cluster_id, dist to the mean of its cluster) and the
     centers (cluster_id, word, value above 0).
     """
-    checkpoint_dir(vectors.sparkSession)
-    vectors = vectors.checkpoint()
+    vectors = written(vectors)
     documents, total = vectors.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("vector")), F.lit(0))).first()
     different = vectors.groupBy(F.xxhash64("vector").alias("hash")).agg(F.min(id_col).alias(id_col))
     drawn = different.orderBy("hash").select(id_col).limit(k).collect()
@@ -92,7 +91,7 @@ def cluster_documents(vectors: DataFrame, words: DataFrame, k: int, id_col: str,
         dist = F.get("dists", "cluster_id")
         moves = F.coalesce(F.array_min("dists") < dist, F.lit(True))
         scored = center_distances(labelled, words, total, centers, squares, id_col)
-        scored = scored.select(id_col, "vector", "cluster_id", dist.alias("dist"), moves.alias("moves"), nearest.alias("nearest")).checkpoint()
+        scored = written(scored.select(id_col, "vector", "cluster_id", dist.alias("dist"), moves.alias("moves"), nearest.alias("nearest")))
         moved = scored.where("moves").count()
         empty = [c for c, square in enumerate(squares) if square is None]
         far = scored.where(F.col("dist") > SAME).orderBy(F.desc("dist"), id_col).limit(len(empty)).collect() if empty else []

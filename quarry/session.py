@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,6 +54,18 @@ def table_dir(spark: SparkSession, name: str, source: str) -> str:
     return f"{base.rstrip('/')}/quarry-tables-{STATE_LAYOUT}/{name}/{tag}"
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new table in the shared checkpoint folder and read it from there.
+
+    For loops whose steps join their own results.  A checkpoint keeps the
+    estimated size of its plan, and joins multiply estimates, so that they grow
+    beyond all bounds within some ten steps; a table has its true size.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/step-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def stable(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 

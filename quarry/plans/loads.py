@@ -238,18 +238,20 @@ class LoadReport:
 
 
 def load_measurements(spark: SparkSession, root: str, out: str | None = None) -> tuple[DataFrame, LoadReport]:
-    """Write one row per reading, partitioned by UTC day of measurement.
+    """Write one row per reading, partitioned by UTC day of measurement, and the row counts as ``report``.
 
     Copies of a reading share its measure_id and are dropped.  The table is
     replaced on a rerun, so it never holds a reading twice.
     """
-    path = f"{_out(spark, 'measurement_load', root, out)}/readings"
+    base = _out(spark, "measurement_load", root, out)
     m = read_table(spark, root, "measurements")
     # Spread by day and id, a task writes few days and a busy day has many writers.
     clean = m.distinct().withColumn("day", utc_day("measured_at"))
     clean = clean.repartition("day", F.pmod(F.xxhash64("measure_id"), F.lit(16)))
-    table = write_table(clean, path, partition_by=["day"])
+    table = write_table(clean, f"{base}/readings", partition_by=["day"])
     report = LoadReport(m.count(), table.count())
+    counts = [(report.rows_in, report.rows_out, report.repeats_dropped)]
+    write_table(spark.createDataFrame(counts, "rows_in long, rows_out long, repeats_dropped long"), f"{base}/report")
     log.info("readings loaded: %d rows in, %d kept, %d repeats dropped",
              report.rows_in, report.rows_out, report.repeats_dropped)
     return table.select("measure_id", "series", "value", "measured_at", "received_at"), report

@@ -75,3 +75,11 @@ def test_validation_tables(spark, odd):
     late_fix = status.filter("status <> 'ok'").select("point_id").intersect(extra)
     assert extra.count() == late_fix.count()
     assert ok.select("point_id").subtract(points.points(spark, odd).select("point_id")).count() == 0
+
+
+def test_measurement_load_reports_repeats(spark, odd, tmp_path):
+    table, _ = loads.load_measurements(spark, odd, str(tmp_path))
+    rows = read_table(spark, odd, "measurements")
+    kept = rows.select("measure_id").distinct().count()
+    assert table.count() == kept
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/report").collect()] == [(rows.count(), kept, rows.count() - kept)]

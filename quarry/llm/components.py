@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import unbroadcast
 from quarry.session import written
 
 # A node's links are dealt over this many slots, one bit of a long each.
@@ -22,7 +23,8 @@ def with_least(links: DataFrame) -> DataFrame:
     used = F.bit_or(F.expr("shiftleft(1L, slot)"))
     least = links.groupBy("u").agg(F.min("v").alias("m"), used.alias("used"))
     slots = F.filter(F.sequence(F.lit(0), F.lit(SLOTS - 1)), lambda slot: F.getbit("used", slot) == 1)
-    return links.join(least.select("u", "m", F.explode(slots).alias("slot")), ["u", "slot"]).select("u", "v", "m")
+    least = least.select("u", "m", F.explode(slots).alias("slot"))
+    return links.join(unbroadcast(least), ["u", "slot"]).select("u", "v", "m")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from quarry.llm.components import connected_components
-from quarry.operators.joins import join_counted
+from quarry.operators.joins import join_counted, unbroadcast
 from quarry.session import checkpoint_dir
 
 SEED = 42
@@ -99,7 +99,7 @@ def link_fingerprints(distinct: DataFrame, distance: int = 4, blocks: int = 7, g
     keyed = distinct.select("fingerprint", F.explode(keys).alias("key"))
     keyed = keyed.select("fingerprint", F.xxhash64("key.i", "key.bits").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    rows = keyed.join(shared, "key").withColumn("slices", F.ceil(F.col("n") / group_rows).cast("int"))
+    rows = keyed.join(unbroadcast(shared), "key").withColumn("slices", F.ceil(F.col("n") / group_rows).cast("int"))
     own = F.pmod(F.xxhash64("fingerprint"), F.col("slices")).cast("int")
     # A slice meets each other slice once; together with its own rows.
     pairs = F.when(
@@ -150,7 +150,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, blocks
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"), F.count("*").alias("copies"))
     links = link_fingerprints(distinct.select("fingerprint"), distance, blocks)
     parts = connected_components(links).withColumnRenamed("node", "fingerprint")
-    classes = distinct.join(parts, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    classes = distinct.join(unbroadcast(parts), "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     smallest = classes.groupBy("component").agg(F.min("least").alias("component_id"), F.count("*").alias("n"))
     classes = join_counted(classes, smallest, "component", total)
     classes = classes.select("fingerprint", "component_id", F.col("copies").alias("n"))

@@ -151,3 +151,14 @@ def test_recall_on_any_vectors(spark, kind):
         scores[r["query_id"]] = -np.inf
         hits += len(set(r["ids"]) & set(np.argsort(-scores)[:20].tolist()))
     assert hits >= 0.9 * 20 * 125
+
+
+def test_links_and_their_facts_are_never_broadcast(spark):
+    """Small as they look when compressed, they may hold more rows than fit in the memory of Spark's driver."""
+    numbers = spark.range(200)
+    linked = simhash.link_fingerprints(numbers.select(F.col("id").alias("fingerprint")))
+    least = components.with_least(numbers.select(F.col("id").alias("u"), (F.col("id") + 1).alias("v")))
+    for found in (linked, least):
+        assert found.collect()
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan

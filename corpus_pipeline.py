@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import language, packing, secret_scan, simhash
+from quarry.operators.joins import unbroadcast
 from quarry.session import checkpoint_dir
 
 
@@ -39,7 +40,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
         "key", "row.text", F.col("row.lang").alias("declared"), F.col("row.source").alias("host"), F.lit(None).cast("string").alias("suffix")
     )
     known = language.identify(evidence, model).where(F.col("language") != language.UNKNOWN)
-    return keyed.join(known.select("key").distinct(), "key", "left_semi").select("row.*")
+    return keyed.join(unbroadcast(known.select("key").distinct()), "key", "left_semi").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -50,7 +51,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     keyed = with_key(docs)
     groups = simhash.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "row.text"))
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
-    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    return keyed.join(unbroadcast(first), "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

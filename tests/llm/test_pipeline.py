@@ -1,5 +1,7 @@
 """The pipeline on a few documents made up for the test."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -65,3 +67,13 @@ def test_checksums_and_clashing_names_stay(spark):
     assert all(texts[i] == text for i, text, *_ in rows[:20]) and texts[99].endswith("password=[secret]")
     assert corpus_pipeline.keep_known_languages(spark, docs, "").where("key = 'kept'").count() == 21
     assert corpus_pipeline.drop_near_duplicates(spark, docs, "").columns == docs.columns
+
+
+def test_keys_of_kept_documents_are_never_broadcast(spark):
+    """There may be as many as documents."""
+    docs = spark.range(20).select(F.col("id").alias("doc_id"), F.format_string("text number %s of many", "id").alias("text"))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.collect()
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert [line for line in plan.splitlines() if "SortMergeJoin" in line and "LeftSemi" in line]
+    assert not [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "LeftSemi" in line]

@@ -145,7 +145,8 @@ def importance_coreset(points: DataFrame, size: int, k: int = 8, n_parts: int =
     centers = coreset_kmedian(pts, k, n_parts, iters, seed, keys, id_col, vec_col).centers
     placed = assign_nearest(pts, centers.select(*keys, "center_id", "center"), keys, vec_col)
     whole = centers.groupBy(*keys).agg(F.sum("n_served").alias("_n"))
-    facts = centers.join(whole, keys).select(*keys, "center_id", "objective", (F.col("_n") / (k * F.col("n_served"))).alias("_rare"))
+    # A center that serves no point has no share of the set, and no point asks for it.
+    facts = centers.where("n_served > 0").join(whole, keys).select(*keys, "center_id", "objective", (F.col("_n") / (k * F.col("n_served"))).alias("_rare"))
     importance = 1 + F.col("_rare") + F.coalesce(F.try_divide("dist", "objective"), F.lit(0.0))
     scored = placed.join(facts, [*keys, "center_id"]).withColumn("_importance", importance)
     scored = scored.withColumn("_priority", F.col("_importance") / keyed_uniform(seed, "importance", 0, id_col))

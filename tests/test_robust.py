@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators import joins, nearest, ranking, robust
+from quarry.operators import coreset, joins, nearest, ranking, robust
 
 SCHEMA = "point_id long, set_id int, vec array<double>"
 
@@ -111,3 +111,18 @@ def test_counted_join_finds_frequent_and_rare_keys(spark):
     joined = joins.join_counted(rows, facts, "u", 30_100)
     assert joined.count() == 30_100
     assert {tuple(r) for r in joined.select("u", "m").distinct().collect()} == {tuple(r) for r in facts.select("u", "m").collect()}
+
+
+def test_importance_sample_where_a_center_serves_no_point(spark):
+    """The means of these points leave one of the four centers without any."""
+    places = [(9, 10), (6, 2), (2, 10), (8, 11), (8, 3), (4, 9), (3, 7), (1, 11), (8, 10), (10, 1), (11, 3), (6, 3)]
+    pts = spark.createDataFrame([(220_000 + i, 220, [float(v) for v in place]) for i, place in enumerate(places)], SCHEMA)
+    assert coreset.coreset_kmedian(pts, 4, 3, 3).centers.where("n_served = 0").count() == 1
+    # As where there are too many points to broadcast.
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = robust.importance_coreset(pts, 5, k=4, n_parts=3, iters=3).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert len(rows) == 5 and min(r["weight"] for r in rows) >= 1

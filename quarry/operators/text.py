@@ -28,8 +28,19 @@ def words(docs: DataFrame, text_col: str, *keep: str) -> DataFrame:
 
 
 def doc_term_counts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Occurrences of each word in each document: ``id_col``, ``word``, ``n``."""
-    return words(docs, text_col, id_col).groupBy(id_col, "word").agg(F.count(F.lit(1)).alias("n"))
+    """Occurrences of each word in each document: ``id_col``, ``word``, ``n``.
+
+    The sorted words of a document are counted by the places where they change.
+    A task so holds a document's words at a time and no table of all its pairs of
+    document and word, which are too many to fold before a shuffle.
+    """
+    texts = docs.select(id_col, F.col(text_col).alias("_text")).groupBy(id_col).agg(F.collect_list("_text").alias("_texts"))
+    tokens = texts.select(id_col, F.sort_array(F.flatten(F.transform("_texts", space_tokens))).alias("_words"))
+    first = lambda word, i: F.when((i == 0) | (word != F.get("_words", i - 1)), i)
+    runs = tokens.select(id_col, "_words", F.array_compact(F.transform("_words", first)).alias("_starts"))
+    end = lambda i: F.coalesce(F.get("_starts", i + 1), F.size("_words"))
+    run = lambda start, i: F.struct(F.get("_words", start).alias("word"), (end(i) - start).cast("long").alias("n"))
+    return runs.select(id_col, F.inline(F.transform("_starts", run)))
 
 
 def word_count(docs: DataFrame, text_col: str) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.random import keyed_uniform
-from quarry.operators import clustering, coreset, sampling
+from quarry.operators import clustering, coreset, sampling, text
 from quarry.plans import numbers, points, words
 
 
@@ -183,3 +183,12 @@ def test_groups_of_many_pieces_keep_their_weight(spark):
             assert dist.mean() < 0.6
     with pytest.raises(ValueError, match="piece_rows"):
         coreset.cluster_groups(df, ["set_id"], [8], 3, 7, piece_rows=200)
+
+
+def test_words_of_a_document_are_counted_without_a_table_of_pairs(spark):
+    rows = [(1, "b a b  b"), (1, "a"), (2, ""), (3, None), (None, "a a"), (4, "   ")]
+    counts = text.doc_term_counts(spark.createDataFrame(rows, "id long, text string"), "id", "text")
+    want = {(1, "b", 3), (1, "a", 2), (1, "", 1), (2, "", 1), (None, "a", 2)}
+    assert sorted(map(tuple, counts.collect()), key=str) == sorted(want, key=str)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "word" in line.partition("keys=[")[2].partition("]")[0]]

@@ -192,3 +192,11 @@ def test_words_of_a_document_are_counted_without_a_table_of_pairs(spark):
     assert sorted(map(tuple, counts.collect()), key=str) == sorted(want, key=str)
     plan = counts._jdf.queryExecution().executedPlan().toString()
     assert not [line for line in plan.splitlines() if "word" in line.partition("keys=[")[2].partition("]")[0]]
+
+
+def test_document_frequency_groups_by_word_only(spark):
+    docs = spark.createDataFrame([(1, "a b a"), (2, "a"), (3, None)], "id long, text string")
+    found = text.word_document_frequency(docs, "id", "text")
+    assert sorted(map(tuple, found.collect())) == [("a", 2, 3), ("b", 1, 1)]
+    keys = [line.partition("keys=[")[2].partition("]")[0] for line in found._jdf.queryExecution().executedPlan().toString().splitlines()]
+    assert not [key for key in keys if "word" in key and "id#" in key]

@@ -126,3 +126,17 @@ def test_importance_sample_where_a_center_serves_no_point(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
     assert len(rows) == 5 and min(r["weight"] for r in rows) >= 1
+
+
+def test_rows_that_may_be_nearest_hold_the_nearest():
+    """Also far from zero, where products round most, and where squares overflow."""
+    rng = np.random.default_rng(3)
+    for offset, scale in ((0, 1), (1e9, 1), (0, 1e-170), (0, 1e200)):
+        rows, asked = (offset + scale * rng.normal(size=(n, 6)) for n in (400, 50))
+        asked[:5] = rows[:5]
+        found = list(nearest._maybe_nearest(asked, rows))
+        away = np.abs(rows - asked[:, None]).max(axis=2)
+        exact = np.linalg.norm((rows - asked[:, None]) / away.max(), axis=2)
+        assert all(exact[i].argmin() in near for i, near in enumerate(found))
+        if scale == 1:
+            assert np.mean([len(near) for near in found]) < 2

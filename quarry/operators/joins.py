@@ -21,11 +21,17 @@ def unbroadcast(facts: DataFrame) -> DataFrame:
 def join_counted(rows: DataFrame, facts: DataFrame, key: str, total: "int | F.Column", count: str = "n") -> DataFrame:
     """Inner join of ``rows`` with ``facts``, which has one row per ``key`` and in ``count`` how many ``rows`` hold it.
 
-    ``total`` is the number of ``rows``, or more.  Facts of frequent keys are
-    broadcast, so that their rows stay where they are; the others are few per key
-    and always shuffled.
+    ``total`` is the number of ``rows``, or more.  See :func:`join_frequent`.
+    """
+    return join_frequent(rows, facts, key, F.col(count) > total * FREQUENT)
+
+
+def join_frequent(rows: DataFrame, facts: DataFrame, key: str, frequent: "F.Column") -> DataFrame:
+    """Inner join of ``rows`` with ``facts``, which has one row per ``key``.
+
+    Facts that are ``frequent`` are broadcast, so that their rows stay where they
+    are; the others have few rows per key and are always shuffled.
     """
-    frequent = F.col(count) > total * FREQUENT
     often, seldom = facts.where(frequent), facts.where(~frequent)
     rest = rows.join(F.broadcast(often.select(key)), key, "left_anti").join(unbroadcast(seldom), key)
     return rows.join(F.broadcast(often), key).unionByName(rest)

@@ -411,3 +411,70 @@ def cluster_inliers(keys: Sequence[str], k: int, share: float, iters: int, tries
         return pa.table(columns, schema=schema)
 
     return run
+
+
+def _sparse(vectors: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, term and value of all entries with a term below ``size``."""
+    lengths = pc.list_value_length(vectors).to_numpy(zero_copy_only=False)
+    entries = vectors.flatten()
+    terms = pc.struct_field(entries, "term").to_numpy(zero_copy_only=False)
+    used = terms < size
+    values = pc.struct_field(entries, "value").to_numpy(zero_copy_only=False)
+    return np.repeat(np.arange(len(vectors)), lengths)[used], terms[used], values[used]
+
+
+def _sparse_far(centers: np.ndarray):
+    """Function of (vectors, rows, terms, values): per vector and center, the squared distance less the vector's own squared length.
+
+    It is infinite for a center that is not a number.
+    """
+    squares = np.einsum("ij,ij->j", centers, centers)
+    gone = np.isnan(squares)
+
+    def far(n: int, rows: np.ndarray, terms: np.ndarray, values: np.ndarray) -> np.ndarray:
+        products = np.take(centers, terms, axis=0) * values[:, None]
+        # Entries are added one by one, so a vector gets the same result in any batch.
+        dots = np.stack([np.bincount(rows, column, n) for column in products.T], axis=1)
+        return np.where(gone, np.inf, squares - 2 * dots)
+
+    return far
+
+
+def sparse_nearest(centers: np.ndarray):
+    """Body of an Arrow function: the nearest column of ``centers`` for each vector, by the terms below its length."""
+    size, far = len(centers), _sparse_far(centers)
+
+    def run(vectors: pa.Array) -> pa.Array:
+        return pa.array(far(len(vectors), *_sparse(vectors, size)).argmin(1).astype(np.int32))
+
+    return run
+
+
+def sparse_sum_batches(before: np.ndarray | None, centers: np.ndarray):
+    """mapInArrow body: per task and term, the sums of the vectors nearest to each column of ``centers``.
+
+    Two more rows follow the terms: the vectors nearest to each center, and (first
+    place) those that lie nearer to another of ``centers`` than to the one that was
+    nearest ``before``.
+    """
+    size, k = centers.shape
+    now, then = _sparse_far(centers), None if before is None else _sparse_far(before)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((size + 2) * k)
+        for batch in batches:
+            n = batch.num_rows
+            rows, terms, values = _sparse(batch.column("vector"), size)
+            far = now(n, rows, terms, values)
+            near = far.argmin(1)
+            sums[: size * k] += np.bincount(terms * k + near[rows], values, size * k)
+            sums[size * k : size * k + k] += np.bincount(near, minlength=k)
+            if then is not None:
+                was = then(n, rows, terms, values).argmin(1)
+                sums[size * k + k] += np.sum(far.min(1) < far[np.arange(n), was])
+        sums = sums.reshape(-1, k)
+        used = np.flatnonzero(sums.any(1))
+        lists = pa.ListArray.from_arrays(np.arange(len(used) + 1, dtype=np.int32) * k, pa.array(sums[used].ravel()))
+        yield pa.RecordBatch.from_arrays([pa.array(used), lists], ["term", "sums"])
+
+    return run

@@ -56,10 +56,10 @@ def test_corpus_clusters(spark, tmp_path, folder):
         assert np.allclose([center[dictionary.index(r["word"])] for r in found], best[best > 0])
 
 
-def cluster(spark, texts, k):
+def cluster(spark, texts, k, common=clusters.COMMON):
     docs = spark.createDataFrame(list(enumerate(texts)), "line_id long, text string")
-    vectors, dictionary = clusters.word_vectors(docs, "line_id", "text")
-    return clusters.cluster_documents(vectors, dictionary, k, "line_id")[0].collect()
+    vectors, dictionary = clusters.word_vectors(docs, "line_id", "text", common)
+    return clusters.cluster_documents(vectors, dictionary, k, "line_id", common=common)[0].collect()
 
 
 def test_topics_are_told_apart(spark):
@@ -77,3 +77,22 @@ def test_few_different_documents(spark):
     check(cluster(spark, texts, 8), dict(enumerate(texts)), 8)
     assert cluster(spark, ["same words", "words same"], 8) == []
     assert cluster(spark, [], 8) == []
+
+
+def test_steps_leave_documents_in_place(spark, monkeypatch):
+    """Made-up texts without clear groups take several steps, yet their words are written only once."""
+    tables = []
+    monkeypatch.setattr(clusters, "written", lambda df, write=clusters.written: tables.append(df.columns) or write(df))
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"w{w}" for w in rng.zipf(1.4, 12) % 90) for _ in range(150)]
+    check(cluster(spark, texts, 4), dict(enumerate(texts)), 4)
+    assert sum("vector" in columns for columns in tables) == 1
+
+
+def test_words_beyond_the_common_ones_count(spark):
+    """The made-up topics differ only in words that are too rare to be common."""
+    rng = np.random.default_rng(3)
+    texts = [" ".join([f"all{i % 7}"] + [f"{topic}{w}" for w in rng.integers(0, 12, 9)]) for topic in "abc" for i in range(20)]
+    for common in (0, 5):
+        mean, single, *_ = check(cluster(spark, texts, 3, common), dict(enumerate(texts)), 3)
+        assert mean < single

@@ -17,7 +17,7 @@ from quarry.plans.sql import tokens_sql, utf16_length_sql
 from quarry.functions.text import space_tokens
 from quarry.plans.numbers import utc_day
 from quarry.session import spread, table_dir
-from quarry.sources.corpus import corpus_documents
+from quarry.sources.corpus import corpus_documents, corpus_documents_by_id
 from quarry.sources.tables import read_table, table_exists, write_table
 
 SALT_BUCKETS = 8
@@ -39,6 +39,11 @@ def corpus(spark: SparkSession, root: str) -> DataFrame:
     return corpus_documents(read_table(spark, root, "corpus_lines"))
 
 
+def corpus_by_id(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of :func:`corpus`, dealt out by line_id."""
+    return corpus_documents_by_id(read_table(spark, root, "corpus_lines"))
+
+
 _TOKENS = tokens_sql("text")
 _CORPUS = "(SELECT DISTINCT ON (line_id) * FROM corpus_lines)"
 
@@ -57,7 +62,7 @@ FROM (SELECT line_id, {_TOKENS} AS t FROM {_CORPUS})
 
 def doc_term_counts(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences of each word within each document."""
-    return text.doc_term_counts(corpus(spark, root), "line_id", "text")
+    return text.doc_term_counts(corpus_by_id(spark, root), "line_id", "text")
 
 
 DOC_TERM_COUNTS_SQL = f"""
@@ -154,7 +159,7 @@ FROM ({WORD_COUNT_SQL}) GROUP BY 1
 
 def word_document_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Per word: documents containing it and total occurrences."""
-    return text.word_document_frequency(corpus(spark, root), "line_id", "text")
+    return text.word_document_frequency(corpus_by_id(spark, root), "line_id", "text")
 
 
 WORD_DOCUMENT_FREQUENCY_SQL = f"""
@@ -235,7 +240,7 @@ def approx_heavy_words(spark: SparkSession, root: str) -> DataFrame:
 
 def document_keywords(spark: SparkSession, root: str) -> DataFrame:
     """For every document of the corpus, the five words that most set it apart."""
-    return text.document_keywords(corpus(spark, root), "line_id", "text")
+    return text.document_keywords(corpus_by_id(spark, root), "line_id", "text")
 
 
 DOCUMENT_KEYWORDS_SQL = f"""
@@ -251,7 +256,7 @@ FROM s WHERE score > 0 QUALIFY rank <= 5
 
 def write_document_clusters(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Group the documents of the corpus by their words; the ten words that mark each group go to ``out``/cluster_words."""
-    vectors, dictionary = clusters.word_vectors(corpus(spark, root), "line_id", "text")
+    vectors, dictionary = clusters.word_vectors(corpus_by_id(spark, root), "line_id", "text")
     labels, centers = clusters.cluster_documents(vectors, dictionary, CLUSTERS, "line_id")
     write_table(clusters.marking_words(centers), f"{out}/cluster_words")
     return labels

@@ -1,6 +1,6 @@
 """Readers for raw text inputs and cleaning rules for the typed tables."""
 
-from quarry.sources.corpus import corpus_documents, read_documents
+from quarry.sources.corpus import corpus_documents, corpus_documents_by_id, read_documents
 from quarry.sources.numbers import number_tokens, read_numbers
 from quarry.sources.points import (
     classify_points,
@@ -15,6 +15,7 @@ from quarry.sources.tables import read_table
 __all__ = [
     "classify_points",
     "corpus_documents",
+    "corpus_documents_by_id",
     "number_tokens",
     "parse_point_line",
     "point_line_problem",

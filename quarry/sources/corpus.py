@@ -23,6 +23,15 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 def corpus_documents(corpus_lines: DataFrame) -> DataFrame:
     """One row per document: lines delivered twice are exact copies of one line.
 
+    Because copies are exact, whole-row ``distinct`` removes them with a hash
+    aggregate (partial before the shuffle) instead of a sort by id.
+    """
+    return corpus_lines.distinct()
+
+
+def corpus_documents_by_id(corpus_lines: DataFrame) -> DataFrame:
+    """As :func:`corpus_documents`, for work that groups the documents by id.
+
     Lines are dealt out by id before the copies are removed, so that no task
     holds the texts of all lines it has read, and later groupings by id need no
     shuffle of their own.  The number of parts follows the size of the table,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from quarry.functions.random import keyed_uniform
 from quarry.operators import clustering, coreset, sampling, text
 from quarry.plans import numbers, points, words
-from quarry.sources import corpus_documents
+from quarry.sources import corpus_documents_by_id
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -206,7 +206,7 @@ def test_document_frequency_groups_by_word_only(spark):
 def test_copies_of_lines_are_removed_part_by_part(spark):
     """No task holds the texts it reads, and one shuffle of the texts serves both copies and documents."""
     rows = [(1, "a b a"), (1, "a b a"), (2, "a"), (3, None), (3, None)]
-    docs = corpus_documents(spark.createDataFrame(rows, "line_id long, text string"))
+    docs = corpus_documents_by_id(spark.createDataFrame(rows, "line_id long, text string"))
     assert sorted(map(tuple, docs.collect()), key=str) == [(1, "a b a"), (2, "a"), (3, None)]
     found = text.word_document_frequency(docs, "line_id", "text")
     assert sorted(map(tuple, found.collect())) == [("a", 2, 3), ("b", 1, 1)]
